@@ -130,6 +130,8 @@ def reconstruct(spark: SparkSession, factors: DataFrame, row_ids: list[int] | No
     """
     import numpy as np
 
+    from kestrel.config import ship_package
+    ship_package(spark)
     rows = factors.where(F.col("side") == "row").select("id", "vec")
     if row_ids is not None:
         if len(row_ids) == 0:
