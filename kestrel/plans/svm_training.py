@@ -86,15 +86,21 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
              abs_tol: float = 1e-4, rel_tol: float = 1e-2, start_iter: int = 0,
              X: np.ndarray | None = None, U: np.ndarray | None = None,
              z: np.ndarray | None = None, state_path: str | None = None, run_id: int = 0,
-             save_every: int = 1) -> AdmmResult:
+             save_every: int = 10) -> AdmmResult:
     """Run ADMM rounds from the given state (zeros by default) until the stop
-    test passes or ``max_iter`` rounds have run."""
+    test passes or ``max_iter`` rounds have run.
+
+    Every round's state is appended to ``state_path``; rows are buffered and
+    written every ``save_every`` rounds and at the end, so a crash loses at
+    most the rounds since the last write and the run resumes from there.
+    """
     N = len(block_ids)
     X = np.zeros((N, width)) if X is None else X
     U = np.zeros((N, width)) if U is None else U
     z = np.zeros(width) if z is None else z
     pos = {b: i for i, b in enumerate(block_ids)}
     history = []
+    pending: list[tuple] = []
     it = start_iter
     for _ in range(max_iter):
         it += 1
@@ -111,19 +117,28 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
         obj = hinge + float(z @ z) / (2.0 * lam)
         history.append((it, obj, res["r_norm"], res["s_norm"], res["eps_pri"],
                         res["eps_dual"], res["converged"]))
-        if state_path and (res["converged"] or (it - start_iter) % save_every == 0):
-            save_state(spark, state_path, run_id, it, block_ids, X, U, z)
+        if state_path:
+            pending.extend(state_rows(run_id, it, block_ids, X, U, z))
+            if res["converged"] or (it - start_iter) % save_every == 0:
+                save_state(spark, state_path, pending)
+                pending = []
         if res["converged"]:
             break
+    if state_path and pending:
+        save_state(spark, state_path, pending)
     return AdmmResult(z=z, block_ids=block_ids, X=X, U=U, iterations=it, history=history)
 
 
-def save_state(spark: SparkSession, path: str, run_id: int, iteration: int,
-               block_ids: list[int], X: np.ndarray, U: np.ndarray, z: np.ndarray) -> None:
-    """Append one round's state (N rows) to the checkpoint table."""
+def state_rows(run_id: int, iteration: int, block_ids: list[int], X: np.ndarray,
+               U: np.ndarray, z: np.ndarray) -> list[tuple]:
+    """One round's state as checkpoint rows (N rows)."""
     now = _dt.datetime.now(_dt.timezone.utc)
-    rows = [(int(run_id), int(iteration), int(b), X[i].tolist(), U[i].tolist(), z.tolist(), now)
+    return [(int(run_id), int(iteration), int(b), X[i].tolist(), U[i].tolist(), z.tolist(), now)
             for i, b in enumerate(block_ids)]
+
+
+def save_state(spark: SparkSession, path: str, rows: list[tuple]) -> None:
+    """Append buffered state rows to the checkpoint table."""
     spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
 
@@ -142,7 +157,7 @@ def model_frame(spark: SparkSession, weights: np.ndarray, extra: dict | None = N
 def fit_svm(spark: SparkSession, points: DataFrame, lam: float = 1.0, rho: float = 1.0,
             alpha: float = 1.4, max_iter: int = 1000, abs_tol: float = 1e-4,
             rel_tol: float = 1e-2, n_shards: int = 5, state_path: str | None = None,
-            run_id: int = 0, save_every: int = 1, layout: str = "shard") -> AdmmResult:
+            run_id: int = 0, save_every: int = 10, layout: str = "shard") -> AdmmResult:
     """Train from ``u = z = 0`` on valid, de-duplicated points ``(point_id, features, label)``."""
     n = points.count()
     blocks, ids, width = prepare_blocks(points, auto_shards(n, n_shards), layout)
