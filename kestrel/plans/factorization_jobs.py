@@ -178,6 +178,7 @@ def write_factors_transposed(spark: SparkSession, tables_dir: str, run_id: int =
     """The transposed text layout of one snapshot, also written as one file per side."""
     out_dir = out_dir or new_work_dir(spark, "write_factors_transposed")
     snap = FX.snapshot_factors(read_table(spark, tables_dir, "factor_snapshots"), run_id, iteration)
-    lines = factor_store.transposed_lines(snap)
+    factor_store.transposed_lines(snap).write.mode("overwrite").parquet(f"{out_dir}/lines")
+    lines = spark.read.parquet(f"{out_dir}/lines")
     factor_store.write_transposed(lines, f"{out_dir}/text")
     return lines
