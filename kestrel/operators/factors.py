@@ -120,17 +120,21 @@ def ordered_factors(factors: DataFrame, side: str) -> DataFrame:
 
 
 def reconstruct(spark: SparkSession, factors: DataFrame, row_ids: list[int] | None = None,
-                max_rows: int = 100_000) -> DataFrame:
+                max_rows: int = 50_000) -> DataFrame:
     """Predicted value ``w.h`` for the chosen rows against every column vector.
 
-    The chosen row vectors (bounded by ``max_rows``, checked) are broadcast
-    and each partition of column vectors multiplies them with one BLAS call,
-    so the completed rows are produced in parallel without a join.
-    ``row_ids=None`` chooses every row that has a vector.
+    The chosen row vectors are split by hash into chunks of at most about
+    ``max_rows``; each chunk is broadcast in turn and every partition of
+    column vectors multiplies it with one BLAS call, so completed rows are
+    produced in parallel without a join and the driver never holds more
+    than one chunk.  ``row_ids=None`` chooses every row that has a vector.
     """
+    import math
+
     import numpy as np
 
     from kestrel.config import ship_package
+    from kestrel.functions.hashing import bucket
     ship_package(spark)
     rows = factors.where(F.col("side") == "row").select("id", "vec")
     if row_ids is not None:
@@ -139,28 +143,34 @@ def reconstruct(spark: SparkSession, factors: DataFrame, row_ids: list[int] | No
         ids = spark.createDataFrame([(int(i),) for i in set(row_ids)], "id bigint")
         rows = rows.join(F.broadcast(ids), "id", "left_semi")
     n = rows.count()
-    if n > max_rows:
-        raise ValueError(f"{n} row vectors chosen; reconstruct at most {max_rows} at a time")
-    got = rows.collect()
-    w_ids = np.array([r["id"] for r in got], dtype=np.int64)
-    w_mat = np.array([r["vec"] for r in got], dtype=np.float64).reshape(len(got), -1)
-    bc = spark.sparkContext.broadcast((w_ids, w_mat))
-
-    def multiply(batches):
-        import pandas as pd
-        ids, mat = bc.value
-        for pdf in batches:
-            if len(pdf) == 0 or len(ids) == 0:
-                continue
-            h = np.stack(pdf["vec"].to_numpy())
-            pred = mat @ h.T                       # rows x cols
-            yield pd.DataFrame({
-                "row_id": np.repeat(ids, len(pdf)),
-                "col_id": np.tile(pdf["id"].to_numpy(np.int64), len(ids)),
-                "prediction": pred.reshape(-1)})
-
+    n_chunks = max(1, math.ceil(n / max_rows))
     cols = factors.where(F.col("side") == "col").select("id", "vec")
-    return cols.mapInPandas(multiply, "row_id bigint, col_id bigint, prediction double")
+
+    def chunk_product(bc):
+        def multiply(batches):
+            import pandas as pd
+            ids, mat = bc.value
+            for pdf in batches:
+                if len(pdf) == 0 or len(ids) == 0:
+                    continue
+                h = np.stack(pdf["vec"].to_numpy())
+                pred = mat @ h.T                       # rows x cols
+                yield pd.DataFrame({
+                    "row_id": np.repeat(ids, len(pdf)),
+                    "col_id": np.tile(pdf["id"].to_numpy(np.int64), len(ids)),
+                    "prediction": pred.reshape(-1)})
+        return multiply
+
+    out = None
+    for c in range(n_chunks):
+        got = rows.where(bucket(n_chunks, F.col("id")) == c).collect() if n_chunks > 1 \
+            else rows.collect()
+        w_ids = np.array([r["id"] for r in got], dtype=np.int64)
+        w_mat = np.array([r["vec"] for r in got], dtype=np.float64).reshape(len(got), -1)
+        bc = spark.sparkContext.broadcast((w_ids, w_mat))
+        part = cols.mapInPandas(chunk_product(bc), "row_id bigint, col_id bigint, prediction double")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def scored_cells(ratings: DataFrame, factors: DataFrame) -> DataFrame:

@@ -38,6 +38,16 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+# Ratings per DSGD/SGD block the automatic block count aims for: a block's
+# ratings and vectors are held by one Pandas group.
+TARGET_BLOCK_RATINGS = 4_000_000
+
+
+def auto_blocks(n_ratings: int, minimum: int = 4) -> int:
+    """Blocks per axis so that a block (1/B^2 of the ratings) stays bounded."""
+    return max(minimum, math.ceil(math.sqrt(n_ratings / TARGET_BLOCK_RATINGS)))
+
+
 def stratum_seed(seed: int, iteration: int) -> int:
     """Seed of iteration ``t``'s random stratum: a fresh, repeatable value."""
     return (int(seed) * 1_000_003 + int(iteration)) % (2 ** 31 - 1)
@@ -57,7 +67,7 @@ def dsgd_iteration(ratings: DataFrame, factors: DataFrame, n_blocks: int, key: i
 
 
 def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations: int = 5,
-             n_blocks: int = 4, rank: int = 8, decay: float = 0.6, lam: float = 0.1,
+             n_blocks: int | None = None, rank: int = 8, decay: float = 0.6, lam: float = 0.1,
              seed: int = 1, schedule: str = "random", start: DataFrame | None = None,
              start_iter: int = 0, n_done: int | None = None) -> FitResult:
     """Distributed stratified SGD.
@@ -67,10 +77,13 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
     iteration t trains stratum ``t mod B`` of a fixed layout, so B
     iterations visit every rating once.  The observed squared error is
     reported after every iteration; a non-finite error stops the run.
-    ``start``/``start_iter`` resume from saved factors.
+    ``start``/``start_iter`` resume from saved factors.  ``n_blocks=None``
+    picks ``B`` from the data size (``auto_blocks``).
     """
     v = valid_ratings(ratings).select("row_id", "col_id", "rating").persist(
         StorageLevel.MEMORY_AND_DISK)
+    if n_blocks is None:
+        n_blocks = auto_blocks(v.count())
     counts = rating_counts(v)
     if start is None:
         n_rows, n_cols = shape_of(v)
@@ -118,7 +131,7 @@ def range_index(c, bounds: list[float]):
 
 
 def sgd_sweep(spark: SparkSession, cells: DataFrame, factors: DataFrame, work_dir: str,
-              lr: float = 0.0002, reg: float = 0.02, n_blocks: int = 4) -> DataFrame:
+              lr: float = 0.0002, reg: float = 0.02, n_blocks: int | None = None) -> DataFrame:
     """One constant-step sweep over ``cells`` in row-major order, exactly.
 
     Rows and columns are cut into ``B`` contiguous id ranges; block (i, j)
@@ -127,6 +140,8 @@ def sgd_sweep(spark: SparkSession, cells: DataFrame, factors: DataFrame, work_di
     while the blocks of a round (no shared row or column) run in parallel.
     ``2B - 1`` rounds make one sweep; each round's factors are written out.
     """
+    if n_blocks is None:
+        n_blocks = auto_blocks(cells.count())
     rb = range_bounds(cells, "row_id", n_blocks)
     cb = range_bounds(cells, "col_id", n_blocks)
     nb_r, nb_c = len(rb) + 1, len(cb) + 1
@@ -154,10 +169,12 @@ def sgd_sweep(spark: SparkSession, cells: DataFrame, factors: DataFrame, work_di
 
 def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int = 20,
             steps: int = 5000, lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3,
-            n_blocks: int = 4, seed: int = 0, start: DataFrame | None = None) -> FitResult:
+            n_blocks: int | None = None, seed: int = 0, start: DataFrame | None = None) -> FitResult:
     """Constant-step SGD sweeps over the positive cells until the penalized
     loss falls below ``tol`` or ``steps`` sweeps have run."""
     cells = observed_cells(build_cells(ratings), "positive").persist(StorageLevel.MEMORY_AND_DISK)
+    if n_blocks is None:
+        n_blocks = auto_blocks(cells.count())
     if start is None:
         n_rows, n_cols = shape_of(ratings)
         start = FX.init_factors(spark, n_rows, n_cols, rank, seed)

@@ -48,7 +48,7 @@ def _fit_dsgd(spark, tables_dir, out_dir, **kw) -> MF.FitResult:
     return MF.fit_dsgd(spark, _ratings(spark, tables_dir), out_dir, **kw)
 
 
-def fit_dsgd(spark: SparkSession, tables_dir: str, iterations: int = 5, n_blocks: int = 4,
+def fit_dsgd(spark: SparkSession, tables_dir: str, iterations: int = 5, n_blocks: int | None = None,
              rank: int = 8, decay: float = 0.6, lam: float = 0.1, seed: int = 1,
              out_dir: str | None = None) -> DataFrame:
     """Factors ``(side, id, vec)`` after ``iterations`` random DSGD strata."""
@@ -60,7 +60,7 @@ def fit_dsgd(spark: SparkSession, tables_dir: str, iterations: int = 5, n_blocks
 
 
 def dsgd_error_history(spark: SparkSession, tables_dir: str, iterations: int = 5,
-                       n_blocks: int = 4, rank: int = 8, decay: float = 0.6, lam: float = 0.1,
+                       n_blocks: int | None = None, rank: int = 8, decay: float = 0.6, lam: float = 0.1,
                        seed: int = 1, out_dir: str | None = None) -> DataFrame:
     """``(iter, n_updates, sse, n_cells)`` after every DSGD iteration."""
     out_dir = out_dir or new_work_dir(spark, "dsgd_error_history")
@@ -70,7 +70,7 @@ def dsgd_error_history(spark: SparkSession, tables_dir: str, iterations: int = 5
 
 
 def resume_dsgd_from_snapshot(spark: SparkSession, tables_dir: str, run_id: int = 7102,
-                              total_iterations: int = 5, n_blocks: int = 4, decay: float = 0.6,
+                              total_iterations: int = 5, n_blocks: int | None = None, decay: float = 0.6,
                               lam: float = 0.1, seed: int = 1,
                               out_dir: str | None = None) -> DataFrame:
     """Continue a DSGD run from its latest complete snapshot to ``total_iterations``.
@@ -103,7 +103,7 @@ def resume_dsgd_from_snapshot(spark: SparkSession, tables_dir: str, run_id: int
 
 
 def train_dsgd_from_rating_files(spark: SparkSession, tables_dir: str, iterations: int = 5,
-                                 n_blocks: int = 4, rank: int = 8, decay: float = 0.6,
+                                 n_blocks: int | None = None, rank: int = 8, decay: float = 0.6,
                                  lam: float = 0.1, seed: int = 1,
                                  out_dir: str | None = None) -> DataFrame:
     """Parse the rating files, run DSGD, report the error per iteration and
@@ -122,7 +122,7 @@ def train_dsgd_from_rating_files(spark: SparkSession, tables_dir: str, iteration
 # -- constant-step SGD ----------------------------------------------------
 
 def sgd_one_sweep(spark: SparkSession, tables_dir: str, lr: float = 0.0002, reg: float = 0.02,
-                  n_blocks: int = 4, run_id: int = 7101, iteration: int = 5,
+                  n_blocks: int | None = None, run_id: int = 7101, iteration: int = 5,
                   out_dir: str | None = None) -> DataFrame:
     """One exact row-major constant-step sweep from a saved snapshot."""
     out_dir = out_dir or new_work_dir(spark, "sgd_one_sweep")
@@ -132,7 +132,7 @@ def sgd_one_sweep(spark: SparkSession, tables_dir: str, lr: float = 0.0002, reg:
 
 
 def fit_sgd(spark: SparkSession, tables_dir: str, steps: int = 3, rank: int = 20,
-            lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3, n_blocks: int = 4,
+            lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3, n_blocks: int | None = None,
             seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """Factors after constant-step sweeps (stop below ``tol`` or after ``steps``)."""
     out_dir = out_dir or new_work_dir(spark, "fit_sgd")
@@ -145,7 +145,7 @@ def fit_sgd(spark: SparkSession, tables_dir: str, steps: int = 3, rank: int = 20
 
 def train_sgd_from_rating_files(spark: SparkSession, tables_dir: str, steps: int = 3,
                                 rank: int = 20, lr: float = 0.0002, reg: float = 0.02,
-                                tol: float = 1e-3, n_blocks: int = 4, seed: int = 0,
+                                tol: float = 1e-3, n_blocks: int | None = None, seed: int = 0,
                                 out_dir: str | None = None) -> DataFrame:
     """Parse the rating files and run constant-step SGD; returns the loss per sweep."""
     out_dir = out_dir or new_work_dir(spark, "train_sgd_from_rating_files")
