@@ -39,13 +39,21 @@ def _polish(A, v, rho, g, mu, s0):
     """Exact minimizer for the active set read off a smoothed solution, or None.
 
     Rows with ``g >= mu`` are taken as strictly violated (dual at its cap),
-    rows with ``0 < g < mu`` as lying on the margin; the margin duals solve a
-    small linear system, started from the smoothed duals ``s0``.  The result
-    is accepted only if it satisfies the optimality conditions.
+    rows with ``0 < g < mu`` as lying on the margin.
     """
-    cap = 1.0 / rho
     upper = g >= mu
     free = (g > 0.0) & ~upper
+    return _solve_active_set(A, v, rho, upper, free, s0)
+
+
+def _solve_active_set(A, v, rho, upper, free, s0):
+    """Minimizer for a guessed partition into violated (``upper``), margin
+    (``free``) and satisfied rows, or None when the guess is wrong.
+
+    The margin duals solve a small linear system, started from ``s0``; the
+    result is accepted only if it satisfies the optimality conditions.
+    """
+    cap = 1.0 / rho
     if int(free.sum()) > 4 * A.shape[1]:
         return None            # not yet settled: smooth further first
     c = v - cap * A[upper].sum(axis=0)
@@ -70,7 +78,7 @@ def _polish(A, v, rho, g, mu, s0):
 
 
 def solve_prox_hinge(A: np.ndarray, v: np.ndarray, rho: float,
-                     max_stages: int = 14) -> np.ndarray:
+                     max_stages: int = 14, x0: np.ndarray | None = None) -> np.ndarray:
     """``argmin_x sum max(0, 1 + A x) + (rho/2)|x - v|^2``, exactly.
 
     Newton's method on a smoothed hinge (quadratic within ``mu`` of the kink)
@@ -79,6 +87,10 @@ def solve_prox_hinge(A: np.ndarray, v: np.ndarray, rho: float,
     active set is solved exactly and accepted once it satisfies the
     optimality conditions, so the result is the true minimizer, not an
     approximation.  Deterministic for given inputs.
+
+    ``x0`` (the block's previous solution, in ADMM) is a warm start: its
+    active set is tried first, and the continuation starts near it with a
+    small ``mu``.  The answer is the same exact minimizer either way.
     """
     n, d = A.shape if A.ndim == 2 else (0, len(v))
     x = v.astype(np.float64).copy()
@@ -86,6 +98,15 @@ def solve_prox_hinge(A: np.ndarray, v: np.ndarray, rho: float,
         return x
     eye = np.eye(d)
     mu = 1.0
+    if x0 is not None and len(x0) == d:
+        g0 = 1.0 + A @ x0
+        tol0 = 1e-7 * max(1.0, float(np.abs(x0).max()))
+        exact = _solve_active_set(A, v, rho, g0 >= tol0, np.abs(g0) < tol0,
+                                  np.full(n, 0.5 / rho))
+        if exact is not None:
+            return exact
+        x = np.asarray(x0, dtype=np.float64).copy()
+        mu = 1e-3
     for _ in range(max_stages):
         for _ in range(100):
             g = 1.0 + A @ x
@@ -120,17 +141,20 @@ def block_hinge(A: np.ndarray, x: np.ndarray) -> float:
     return float(np.maximum(0.0, 1.0 + A @ x).sum()) if len(A) else 0.0
 
 
-def local_update(blocks: DataFrame, v_by_block: dict[int, np.ndarray], rho: float) -> DataFrame:
+def local_update(blocks: DataFrame, v_by_block: dict[int, np.ndarray], rho: float,
+                 x0_by_block: dict[int, np.ndarray] | None = None) -> DataFrame:
     """S1 for every block in parallel: ``(block_id, x, hinge at x, n_points)``.
 
     ``blocks`` holds margin rows ``(block_id, a)``; ``v_by_block[b] = z - u_b``
-    is shipped in the task closure (N small vectors).  Blocks absent from
+    and the optional warm starts ``x0_by_block`` are shipped in the task
+    closure (N small vectors).  Blocks absent from
     ``blocks`` have no points; the caller sets their ``x = z - u_b``.
     """
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         b = int(pdf["block_id"].iloc[0])
         A = np.stack(pdf["a"].to_numpy()).astype(np.float64)
-        x = solve_prox_hinge(A, np.asarray(v_by_block[b], dtype=np.float64), rho)
+        x0 = None if x0_by_block is None else x0_by_block.get(b)
+        x = solve_prox_hinge(A, np.asarray(v_by_block[b], dtype=np.float64), rho, x0=x0)
         return pd.DataFrame({"block_id": [b], "x": [x.tolist()],
                              "hinge": [block_hinge(A, x)], "n_points": [len(A)]})
 

@@ -102,10 +102,13 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
     history = []
     pending: list[tuple] = []
     it = start_iter
+    warm = X is not None and np.any(X)
     for _ in range(max_iter):
         it += 1
         v = {b: (z - U[pos[b]]) for b in block_ids}
-        solved = admm.local_update(blocks, v, rho).collect()
+        x0 = {b: X[pos[b]] for b in block_ids} if warm else None
+        solved = admm.local_update(blocks, v, rho, x0).collect()
+        warm = True
         X = np.array([v[b] for b in block_ids])          # blocks without points
         hinge = 0.0
         for r in solved:

@@ -88,3 +88,17 @@ def test_valid_points_filters_and_dedupes(spark):
             (6, [2.0] * 16, -1.0)]
     pts = spark.createDataFrame(rows, "point_id bigint, features array<double>, label double")
     assert sorted(r["point_id"] for r in valid_points(pts).collect()) == [1, 6]
+
+
+def test_warm_start_gives_the_same_minimizer():
+    rng = np.random.default_rng(4)
+    n, d = 300, 6
+    X = rng.normal(size=(n, d - 1))
+    y = np.where(X[:, 0] + 0.5 * rng.normal(size=n) > 0, 1.0, -1.0)
+    A = -y[:, None] * np.hstack([X, np.ones((n, 1))])
+    v1, v2 = rng.normal(size=d), rng.normal(size=d)
+    x1 = admm.solve_prox_hinge(A, v1, 1.0)
+    for v, start in [(v2, x1), (v1 + 1e-3, x1), (v2, np.zeros(d)), (v2, 10 * np.ones(d))]:
+        cold = admm.solve_prox_hinge(A, v, 1.0)
+        assert np.abs(admm.solve_prox_hinge(A, v, 1.0, x0=start) - cold).max() < 1e-9
+        assert np.abs(cold - _brute(A, v, 1.0)).max() < 1e-8
