@@ -23,20 +23,27 @@ FACTOR_SCHEMA = "side string, id bigint, vec array<double>"
 BROADCAST_VECTOR_LIMIT = 2_000_000
 
 
+def seeded_vectors(ids: DataFrame, k: int, seed: int) -> DataFrame:
+    """Uniform [0, 1) vectors for the ``(side, id)`` rows of ``ids``."""
+    return ids.select("side", "id", F.transform(
+        F.sequence(F.lit(0), F.lit(k - 1)),
+        lambda i: uniform(F.lit(int(seed)), F.col("side"), F.col("id"), i)).alias("vec"))
+
+
 def init_factors(spark: SparkSession, n_rows: int, n_cols: int, k: int = 8,
-                 seed: int = 1) -> DataFrame:
+                 seed: int = 1, observed: DataFrame | None = None) -> DataFrame:
     """Uniform [0, 1) vectors for ids 1..n_rows and 1..n_cols, rated or not.
 
     Each value hashes (seed, side, id, position), so the same (seed, k,
-    shape) gives the same table on any run or partitioning.
+    shape) gives the same table on any run or partitioning.  With
+    ``observed`` (a ``(side, id)`` table, e.g. the rated ids) only those ids
+    get vectors; a given id's vector is the same either way.
     """
-    def side(name: str, n: int) -> DataFrame:
-        return spark.range(1, n + 1).select(
-            F.lit(name).alias("side"), F.col("id"),
-            F.transform(F.sequence(F.lit(0), F.lit(k - 1)),
-                        lambda i: uniform(F.lit(int(seed)), F.lit(name), F.col("id"), i)
-                        ).alias("vec"))
-    return side("row", n_rows).unionByName(side("col", n_cols))
+    if observed is not None:
+        return seeded_vectors(observed.select("side", "id").distinct(), k, seed)
+    ids = (spark.range(1, n_rows + 1).select(F.lit("row").alias("side"), "id")
+           .unionByName(spark.range(1, n_cols + 1).select(F.lit("col").alias("side"), "id")))
+    return seeded_vectors(ids, k, seed)
 
 
 def side_vectors(factors: DataFrame, side: str, id_name: str, vec_name: str) -> DataFrame:

@@ -169,10 +169,24 @@ def sgd_sweep(spark: SparkSession, cells: DataFrame, factors: DataFrame, work_di
 
 def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int = 20,
             steps: int = 5000, lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3,
-            n_blocks: int | None = None, seed: int = 0, start: DataFrame | None = None) -> FitResult:
+            n_blocks: int | None = None, seed: int = 0, start: DataFrame | None = None,
+            solver: str = "sgd") -> FitResult:
     """Constant-step SGD sweeps over the positive cells until the penalized
-    loss falls below ``tol`` or ``steps`` sweeps have run."""
+    loss falls below ``tol`` or ``steps`` sweeps have run.
+
+    ``solver='als'`` minimizes the same objective (penalty charged per cell,
+    ``regParam = reg / 2``) by alternating least squares for ``steps``
+    iterations, which converges where constant-step sweeps would need
+    thousands of passes.
+    """
     cells = observed_cells(build_cells(ratings), "positive").persist(StorageLevel.MEMORY_AND_DISK)
+    if solver == "als":
+        f = fit_als(spark, cells, rank, reg / 2.0, min(steps, 50), seed)
+        loss = FX.regularized_loss(cells, f, reg).first()
+        cells.unpersist()
+        return FitResult(f, [(1, float(loss["loss"]), int(loss["n_cells"]))], work_dir)
+    if solver != "sgd":
+        raise ValueError(f"unknown solver {solver!r}")
     if n_blocks is None:
         n_blocks = auto_blocks(cells.count())
     if start is None:

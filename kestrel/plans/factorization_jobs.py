@@ -90,10 +90,7 @@ def resume_dsgd_from_snapshot(spark: SparkSession, tables_dir: str, run_id: int
     rated = valid_ratings(ratings)
     from kestrel.operators.ratings import id_sides
     new_ids = id_sides(rated).distinct().join(saved.select("side", "id"), ["side", "id"], "left_anti")
-    from kestrel.functions.hashing import uniform
-    fresh = new_ids.select("side", "id", F.transform(
-        F.sequence(F.lit(0), F.lit(rank - 1)),
-        lambda i: uniform(F.lit(int(seed)), F.col("side"), F.col("id"), i)).alias("vec"))
+    fresh = FX.seeded_vectors(new_ids, rank, seed)
     start = saved.unionByName(fresh)
     remaining = max(total_iterations - it, 0)
     r = MF.fit_dsgd(spark, ratings, out_dir, iterations=remaining, n_blocks=n_blocks, rank=rank,

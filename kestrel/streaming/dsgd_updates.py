@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.functions.hashing import uniform
+from kestrel.operators.factors import seeded_vectors
 from kestrel.operators.ratings import id_sides, rating_counts, valid_ratings
 from kestrel.operators import sgd
 from kestrel.plans.factorization import dsgd_iteration
@@ -57,9 +57,7 @@ def refine_stream(spark: SparkSession, ratings: DataFrame, start: DataFrame, out
         new_counts = spark.read.parquet(f"{out_dir}/counts/epoch={epoch}")
         fresh = id_sides(v).distinct().join(factors.select("side", "id"), ["side", "id"],
                                             "left_anti")
-        fresh = fresh.select("side", "id", F.transform(
-            F.sequence(F.lit(0), F.lit(rank - 1)),
-            lambda i: uniform(F.lit(int(seed)), F.col("side"), F.col("id"), i)).alias("vec"))
+        fresh = seeded_vectors(fresh, rank, seed)
         f = sgd.with_counts(factors.unionByName(fresh), new_counts)
         for s in range(n_blocks):
             stratum, f = dsgd_iteration(v, f, n_blocks, s, "modular", n_done, decay, lam)

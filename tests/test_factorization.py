@@ -162,3 +162,19 @@ def test_g6_duplicates_zeros_and_gaps(spark):
     assert (sse["sse"], sse["n_cells"]) == (29.0, 3)
     loss = FX.regularized_loss(R.build_cells(df), ones, 0.02).first()
     assert abs(loss["loss"] - 25.04) < 1e-9 and loss["n_cells"] == 2
+
+
+def test_observed_init_matches_dense_vectors(spark):
+    from kestrel.operators.ratings import id_sides
+    df = spark.createDataFrame([(2, 5, 1.0), (7, 1, 2.0)], "row_id bigint, col_id bigint, rating double")
+    dense = {(r[0], r[1]): r[2] for r in FX.init_factors(spark, 7, 5, 3, 9).collect()}
+    obs = {(r[0], r[1]): r[2] for r in FX.init_factors(spark, 7, 5, 3, 9, observed=id_sides(df)).collect()}
+    assert set(obs) == {("row", 2), ("row", 7), ("col", 5), ("col", 1)}
+    assert all(dense[k] == v for k, v in obs.items())
+
+
+def test_als_solver_lowers_the_constant_step_objective(spark, sf_small, tmp_out):
+    ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    sgd = MF.fit_sgd(spark, ratings, f"{tmp_out}/s", rank=4, steps=1)
+    als = MF.fit_sgd(spark, ratings, f"{tmp_out}/a", rank=4, steps=10, solver="als")
+    assert als.history[-1][1] < sgd.history[-1][1]

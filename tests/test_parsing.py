@@ -90,3 +90,12 @@ def test_point_lines_match_sql(spark, sf_mid):
     assert got == want
     n_lines = con.sql("SELECT count(*) FROM point_lines").fetchall()[0][0]
     assert len(got) + svm_jobs.rejected_point_lines(spark, sf_mid).count() == n_lines
+
+
+def test_wider_point_lines(spark):
+    # made-up three-feature lines
+    lines = spark.createDataFrame([("w", 1, "1 2 3 -1"), ("w", 2, "1 2 -1")],
+                                  "file_name string, line_no bigint, line string")
+    good, bad = parse_point_lines(lines, n_features=3)
+    assert [(list(r["features"]), r["label"]) for r in good.collect()] == [([1.0, 2.0, 3.0], -1.0)]
+    assert [r["reason"] for r in bad.collect()] == ["field_count"]
