@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kestrel.functions.hashing import uniform
 from kestrel.functions.vectors import all_finite, dot, sq_norm
