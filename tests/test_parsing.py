@@ -27,6 +27,7 @@ RATING_LINES = [
     ("f1.csv", 18, "1,2,3.5"),
 ]
 
+# Made-up point lines: good, header, CR, doubled space, tab, decimal comma, bad labels.
 POINT_LINES = [
     ("p.txt", 1, "x1 x2 label"),
     ("p.txt", 2, "1.5 2.5 1"),
