@@ -56,18 +56,22 @@ def _bounded_broadcast(df: DataFrame, limit: int) -> DataFrame:
 
 
 def attach_vectors(cells: DataFrame, factors: DataFrame, how: str = "inner",
-                   check_broadcast: bool = True) -> DataFrame:
+                   broadcast: bool | None = None) -> DataFrame:
     """Cells with their row vector ``w`` and column vector ``h``.
 
     The movie side is the hot one (one movie may hold a large share of all
     ratings); when the side is provably small it is broadcast, otherwise the
-    sort-merge join relies on AQE's skew-join split.
+    sort-merge join relies on AQE's skew-join split.  ``broadcast=None``
+    counts the sides to decide; callers that already know the sizes pass
+    True or False.
     """
     w = side_vectors(factors, "row", "row_id", "w")
     h = side_vectors(factors, "col", "col_id", "h")
-    if check_broadcast:
+    if broadcast is None:
         w = _bounded_broadcast(w, BROADCAST_VECTOR_LIMIT)
         h = _bounded_broadcast(h, BROADCAST_VECTOR_LIMIT)
+    elif broadcast:
+        w, h = F.broadcast(w), F.broadcast(h)
     return cells.join(w, "row_id", how).join(h, "col_id", how)
 
 
@@ -79,12 +83,12 @@ def predict_cells(cells: DataFrame, factors: DataFrame) -> DataFrame:
                     (F.col("rating") - pred).alias("residual"))
 
 
-def observed_sse(cells: DataFrame, factors: DataFrame) -> DataFrame:
+def observed_sse(cells: DataFrame, factors: DataFrame, broadcast: bool | None = None) -> DataFrame:
     """Sum of squared residuals over non-zero cells (no mean, root or penalty).
 
     ``n_missing`` counts non-zero cells left out because a vector is missing.
     """
-    c = attach_vectors(observed_cells(cells, "nonzero"), factors, how="left")
+    c = attach_vectors(observed_cells(cells, "nonzero"), factors, how="left", broadcast=broadcast)
     have = F.col("w").isNotNull() & F.col("h").isNotNull()
     r = F.col("rating") - dot("w", "h")
     return c.agg(F.coalesce(F.sum(F.when(have, r * r)), F.lit(0.0)).alias("sse"),
@@ -92,13 +96,14 @@ def observed_sse(cells: DataFrame, factors: DataFrame) -> DataFrame:
                  F.count(F.when(~have, 1)).alias("n_missing"))
 
 
-def regularized_loss(cells: DataFrame, factors: DataFrame, reg: float = 0.02) -> DataFrame:
+def regularized_loss(cells: DataFrame, factors: DataFrame, reg: float = 0.02,
+                     broadcast: bool | None = None) -> DataFrame:
     """Constant-step SGD objective over positive cells.
 
     ``sum (v - p.q)^2 + (reg/2)(|p|^2 + |q|^2)``, the penalty charged once
     per cell, so an id's penalty grows with its number of cells.
     """
-    c = attach_vectors(observed_cells(cells, "positive"), factors)
+    c = attach_vectors(observed_cells(cells, "positive"), factors, broadcast=broadcast)
     r = F.col("rating") - dot("w", "h")
     term = r * r + F.lit(reg / 2.0) * (sq_norm("w") + sq_norm("h"))
     return c.agg(F.coalesce(F.sum(term), F.lit(0.0)).alias("loss"),

@@ -90,6 +90,8 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
         start = FX.init_factors(spark, n_rows, n_cols, rank, seed)
     factors = _materialize(sgd.with_counts(start.select("side", "id", "vec"), counts),
                            f"{work_dir}/factors/iter={start_iter}")
+    # the factor table's size is fixed for the run: decide the join strategy once
+    small = factors.count() <= FX.BROADCAST_VECTOR_LIMIT
     cells = observed_cells(build_cells(v), "nonzero").persist(StorageLevel.MEMORY_AND_DISK)
     layout = "hash" if schedule == "random" else "modular"
 
@@ -104,7 +106,7 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
         stratum, updated = dsgd_iteration(v, factors, n_blocks, key(t), layout, n_done, decay, lam)
         n_updates = stratum.count()
         factors = _materialize(updated, f"{work_dir}/factors/iter={t}")
-        err = FX.observed_sse(cells, factors.select("side", "id", "vec")).first()
+        err = FX.observed_sse(cells, factors.select("side", "id", "vec"), broadcast=small).first()
         if err["sse"] is None or not math.isfinite(err["sse"]):
             raise FloatingPointError(f"DSGD diverged at iteration {t}; lower decay's step or rank")
         n_done += n_updates
@@ -194,10 +196,11 @@ def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int =
         start = FX.init_factors(spark, n_rows, n_cols, rank, seed)
     f = _materialize(start.select("side", "id", "vec").withColumn("n", F.lit(0).cast("bigint")),
                      f"{work_dir}/sweep=0")
+    small = f.count() <= FX.BROADCAST_VECTOR_LIMIT
     history = []
     for s in range(1, steps + 1):
         f = sgd_sweep(spark, cells, f, f"{work_dir}/sweep={s}", lr, reg, n_blocks)
-        loss = FX.regularized_loss(cells, f.select("side", "id", "vec"), reg).first()
+        loss = FX.regularized_loss(cells, f.select("side", "id", "vec"), reg, broadcast=small).first()
         history.append((s, float(loss["loss"]), int(loss["n_cells"])))
         if not math.isfinite(loss["loss"]):
             raise FloatingPointError(f"SGD diverged at sweep {s}")
