@@ -43,8 +43,8 @@ def stream_cells_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or new_work_dir(spark, "stream_cells_upsert")
     src = aggregates.rating_stream(spark, tables_dir, "ratings*.parquet")
     _run(aggregates.maintain_cells(src, out_dir, f"{out_dir}/_checkpoint"))
-    return aggregates.current(spark, out_dir, ["row_id", "col_id"]).select(
-        "row_id", "col_id", "rating", "n_ratings")
+    cells = aggregates.compact(spark, out_dir, ["row_id", "col_id"], f"{out_dir}/cells")
+    return cells.select("row_id", "col_id", "rating", "n_ratings")
 
 
 def stream_rating_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,8 @@ def stream_rating_counts(spark: SparkSession, tables_dir: str, out_dir: str | No
     out_dir = out_dir or new_work_dir(spark, "stream_rating_counts")
     src = aggregates.rating_stream(spark, tables_dir, "ratings*.parquet")
     _run(aggregates.maintain_counts(src, out_dir, f"{out_dir}/_checkpoint"))
-    return aggregates.current(spark, out_dir, ["side", "id"]).select("side", "id", "n_ratings")
+    counts = aggregates.compact(spark, out_dir, ["side", "id"], f"{out_dir}/counts")
+    return counts.select("side", "id", "n_ratings")
 
 
 def stream_score_points(spark: SparkSession, tables_dir: str, model_id: int = 310000001,

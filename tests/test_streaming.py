@@ -87,3 +87,34 @@ def test_scores_once_per_point(spark, sf_small, tmp_out):
     from kestrel.operators.points import valid_points
     assert got.count() == valid_points(spark.read.parquet(f"{sf_small}/points.parquet")).count()
 
+
+
+def test_dsgd_updates_apply_each_batch_once(spark, sf_small, tmp_out):
+    from kestrel.operators import factors as FX
+    from kestrel.streaming import dsgd_updates
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    batches = [r[0] for r in duckdb.sql(
+        f"SELECT DISTINCT batch_id FROM '{sf_small}/ratings.parquet' ORDER BY 1").fetchall()]
+    halves = [batches[: len(batches) // 2], batches[len(batches) // 2:]]
+    start = FX.snapshot_factors(spark.read.parquet(f"{sf_small}/factor_snapshots.parquet"), 7101, 5)
+
+    def run(out, ckpt, files):
+        for i, part in enumerate(files):
+            path = f"{landing}-{out[-1]}/ratings-{i}.parquet"
+            os.makedirs(os.path.dirname(path), exist_ok=True)
+            if not os.path.exists(path):
+                _land(f"{sf_small}/ratings.parquet", path, "batch_id", part)
+            src = aggregates.rating_stream(spark, os.path.dirname(path), max_files_per_trigger=1)
+            dsgd_updates.refine_stream(spark, src, start, out, ckpt, rank=8).awaitTermination()
+        return {(r["side"], r["id"]): r["vec"] for r in dsgd_updates.latest_factors(spark, out).collect()}
+
+    # a run stopped and restarted between the two deliveries ...
+    a = run(f"{tmp_out}/a", f"{tmp_out}/ca", halves)
+    # ... gives the same factors as a second, independent run
+    b = run(f"{tmp_out}/b", f"{tmp_out}/cb", halves)
+    assert a == b
+    commits = spark.read.parquet(f"{tmp_out}/a/commits").orderBy("epoch").collect()
+    assert [c["epoch"] for c in commits] == [0, 1]
+    assert commits[-1]["n_done"] == len(duckdb.sql(f"""SELECT 1 FROM '{sf_small}/ratings.parquet'
+        WHERE row_id >= 1 AND col_id >= 1 AND rating IS NOT NULL AND isfinite(rating)""").fetchall())
