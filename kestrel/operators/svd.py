@@ -116,3 +116,49 @@ def svd_error(cells: DataFrame, result: SvdResult) -> DataFrame:
     pred = F.coalesce(dot("w", "h"), F.lit(0.0))       # an id with no vector reconstructs to 0
     r = F.col("rating") - pred
     return j.agg(F.count(F.lit(1)).alias("n_cells"), F.coalesce(F.sum(r * r), F.lit(0.0)).alias("sse"))
+
+
+def approx_singular_values(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: int,
+                           k: int = 5, oversample: int = 15, power_iters: int = 6,
+                           seed: int = 0) -> np.ndarray:
+    """Leading ``k`` singular values by randomized subspace iteration.
+
+    With the short axis as the column space, ``Z = A^T (A Q)`` is formed by
+    two joins and two aggregations over the cells (no matrix is ever
+    materialized), ``Q`` is re-orthonormalized on the driver (it is
+    ``n_short x l``, the same bound as the exact path's vectors), and the
+    final Rayleigh-Ritz step takes the eigenvalues of the ``l x l`` matrix
+    ``Q^T Z``.  Cost: ``power_iters + 1`` rounds of two shuffles each,
+    independent of ``k``'s convergence behaviour in Lanczos.
+    """
+    if k < 1 or k >= min(n_rows, n_cols):
+        raise ValueError(f"k = {k} must be below min(n_rows, n_cols) = {min(n_rows, n_cols)}")
+    rows_short = n_rows <= n_cols
+    short_id, long_id = ("row_id", "col_id") if rows_short else ("col_id", "row_id")
+    n_short = min(n_rows, n_cols)
+    l = min(k + oversample, n_short)
+    c = cells.where(F.col("rating") != 0).select(
+        F.col(short_id).alias("s"), F.col(long_id).alias("t"), F.col("rating").alias("v"))
+    rng = np.random.default_rng(seed)
+    Q, _ = np.linalg.qr(rng.standard_normal((n_short, l)))
+
+    def gram_times(Q: np.ndarray) -> np.ndarray:
+        q = spark.createDataFrame([(i + 1, Q[i].tolist()) for i in range(n_short)],
+                                  "s bigint, q array<double>")
+        # Y = A Q, one row per (long id, position)
+        y = (c.join(F.broadcast(q) if n_short <= 200_000 else q, "s")
+             .select("t", F.posexplode(F.transform("q", lambda x: x * F.col("v"))).alias("p", "y"))
+             .groupBy("t", "p").agg(F.sum("y").alias("y")))
+        # Z = A^T Y, one row per (short id, position)
+        z = (c.join(y, "t").groupBy("s", "p").agg(F.sum(F.col("v") * F.col("y")).alias("z"))
+             .collect())
+        Z = np.zeros((n_short, l))
+        for r in z:
+            Z[int(r["s"]) - 1, int(r["p"])] = r["z"]
+        return Z
+
+    for _ in range(power_iters):
+        Q, _ = np.linalg.qr(gram_times(Q))
+    T = Q.T @ gram_times(Q)
+    evals = np.sort(np.linalg.eigvalsh((T + T.T) / 2.0))[::-1][:k]
+    return np.sqrt(np.clip(evals, 0.0, None))

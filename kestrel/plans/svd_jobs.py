@@ -42,13 +42,18 @@ def svd_error(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
                                  "k int, n_cells bigint, sse double")
 
 
-def approx_truncated_svd(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """The leading ``k`` singular values (Lanczos stops after k converge)."""
+def approx_truncated_svd(spark: SparkSession, tables_dir: str, k: int = 5,
+                         power_iters: int = 4, seed: int = 0) -> DataFrame:
+    """Estimates of the leading ``k`` singular values by randomized subspace
+    iteration (a fixed number of passes, no vectors kept)."""
     ratings = read_table(spark, tables_dir, "ratings")
     n_rows, n_cols = shape_of(ratings)
-    res = SV.truncated_svd(spark, build_cells(ratings), n_rows, n_cols, k)
-    res.release()
-    return res.spectrum(spark)
+    cells = build_cells(ratings).cache()
+    sigma = SV.approx_singular_values(spark, cells, n_rows, n_cols, k, power_iters=power_iters,
+                                      seed=seed)
+    cells.unpersist()
+    return spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(sigma)],
+                                 "component int, sigma double")
 
 
 def svd_error_from_rating_files(spark: SparkSession, tables_dir: str, k: int = 20,
