@@ -274,3 +274,29 @@ def latest_complete_snapshot(snapshots: DataFrame) -> DataFrame:
     return (complete.withColumn("r", F.row_number().over(wl)).where("r = 1")
             .select("run_id", F.col("iteration").cast("int"), "n_row_ids", "n_col_ids",
                     F.col("rank").cast("int")))
+
+
+def snapshot_vector_norms(snapshots: DataFrame) -> DataFrame:
+    """Health of every saved snapshot, per side: vector count, how many have
+    the snapshot's usual length, how many hold a non-finite value, and the
+    mean and largest Euclidean norm of the usable vectors.
+
+    A diverging factorization shows up as a growing ``max_norm`` long
+    before its error turns non-finite.
+    """
+    from pyspark.sql import Window
+    snaps = dedupe_snapshots(snapshots).withColumn("len", F.size("vec"))
+    hist = snaps.groupBy("run_id", "iteration", "len").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("run_id", "iteration").orderBy(F.desc("n"), F.asc("len"))
+    mode = hist.withColumn("r", F.row_number().over(w)).where("r = 1").select(
+        "run_id", "iteration", F.col("len").alias("rank"))
+    finite = all_finite("vec")
+    usable = (F.col("len") == F.col("rank")) & finite
+    norm = F.sqrt(sq_norm("vec"))
+    return (snaps.join(F.broadcast(mode), ["run_id", "iteration"])
+            .groupBy("run_id", "iteration", "side").agg(
+                F.count(F.lit(1)).alias("n_vectors"),
+                F.count(F.when(F.col("len") == F.col("rank"), 1)).alias("n_rank_ok"),
+                F.count(F.when(~finite, 1)).alias("n_non_finite"),
+                F.avg(F.when(usable, norm)).alias("mean_norm"),
+                F.max(F.when(usable, norm)).alias("max_norm")))

@@ -173,3 +173,25 @@ SELECT run_id, max(iteration)::INTEGER AS iteration,
        any_value(rank)::INTEGER AS rank
 FROM ok GROUP BY run_id
 """
+
+
+def snapshot_vector_norms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot and side: vector counts, bad vectors and norm statistics."""
+    return FX.snapshot_vector_norms(read_table(spark, tables_dir, "factor_snapshots"))
+
+
+SNAPSHOT_VECTOR_NORMS_SQL = """
+WITH s AS (SELECT DISTINCT ON (run_id, iteration, side, id) run_id, iteration, side, id, vec
+           FROM factor_snapshots),
+     h AS (SELECT run_id, iteration, len(vec) AS l, count(*) AS n FROM s GROUP BY ALL),
+     m AS (SELECT run_id, iteration, arg_max(l, n * 1000000 - l) AS rank FROM h GROUP BY ALL),
+     f AS (SELECT s.*, m.rank,
+                  list_bool_and(list_transform(s.vec, lambda x: coalesce(isfinite(x), false))) AS fin
+           FROM s JOIN m USING (run_id, iteration))
+SELECT run_id, iteration, side, count(*) AS n_vectors,
+       count(*) FILTER (WHERE len(vec) = rank) AS n_rank_ok,
+       count(*) FILTER (WHERE NOT fin) AS n_non_finite,
+       avg(sqrt(list_dot_product(vec, vec))) FILTER (WHERE len(vec) = rank AND fin) AS mean_norm,
+       max(sqrt(list_dot_product(vec, vec))) FILTER (WHERE len(vec) = rank AND fin) AS max_norm
+FROM f GROUP BY ALL
+"""

@@ -190,6 +190,14 @@ def fit_svm(spark: SparkSession, tables_dir: str, out_dir: str | None = None) ->
     return T.model_frame(spark, r.z)
 
 
+def fit_svm_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The convergence record of a fresh ADMM run with the default settings:
+    one row per round (objective, residuals, tolerances, stop test)."""
+    out_dir = out_dir or new_work_dir(spark, "fit_svm_history")
+    _train(spark, _points(spark, tables_dir), out_dir)
+    return spark.read.parquet(f"{out_dir}/history")
+
+
 def block_mean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean of the final block models, ``(idx, weight)``."""
     out_dir = out_dir or new_work_dir(spark, "block_mean")

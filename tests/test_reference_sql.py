@@ -22,6 +22,7 @@ CASES = [
     (snapshot_jobs.ordered_factors, snapshot_jobs.ORDERED_FACTORS_SQL),
     (snapshot_jobs.snapshot_errors, snapshot_jobs.SNAPSHOT_ERRORS_SQL),
     (snapshot_jobs.row_errors, snapshot_jobs.ROW_ERRORS_SQL),
+    (snapshot_jobs.snapshot_vector_norms, snapshot_jobs.SNAPSHOT_VECTOR_NORMS_SQL),
     (file_jobs.read_ratings, file_jobs.READ_RATINGS_SQL),
     (file_jobs.cells_from_rating_files, file_jobs.CELLS_FROM_RATING_FILES_SQL),
     (svm_jobs.margin_rows, svm_jobs.MARGIN_ROWS_SQL),
