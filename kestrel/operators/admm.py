@@ -21,7 +21,6 @@ solve that lands on the exact minimizer.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -147,21 +146,28 @@ def local_update(blocks: DataFrame, v_by_block: dict[int, np.ndarray], rho: floa
 
     ``blocks`` holds margin rows ``(block_id, a)``; ``v_by_block[b] = z - u_b``
     and the optional warm starts ``x0_by_block`` are shipped in the task
-    closure (N small vectors).  Blocks absent from
-    ``blocks`` have no points; the caller sets their ``x = z - u_b``.
+    closure (N small vectors).  Each group arrives as an Arrow table whose
+    list column is flattened straight into a NumPy matrix.  Blocks absent
+    from ``blocks`` have no points; the caller sets their ``x = z - u_b``.
     """
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        b = int(pdf["block_id"].iloc[0])
-        A = np.stack(pdf["a"].to_numpy()).astype(np.float64)
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    def solve(table: "pa.Table") -> "pa.Table":
+        b = int(table.column("block_id")[0].as_py())
+        col = table.column("a").combine_chunks()
+        A = pc.list_flatten(col).to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(col), -1)
         x0 = None if x0_by_block is None else x0_by_block.get(b)
         x = solve_prox_hinge(A, np.asarray(v_by_block[b], dtype=np.float64), rho, x0=x0)
-        return pd.DataFrame({"block_id": [b], "x": [x.tolist()],
-                             "hinge": [block_hinge(A, x)], "n_points": [len(A)]})
+        return pa.table({"block_id": pa.array([b], pa.int64()),
+                         "x": pa.array([x.tolist()], pa.list_(pa.float64())),
+                         "hinge": pa.array([block_hinge(A, x)], pa.float64()),
+                         "n_points": pa.array([len(A)], pa.int64())})
 
     ship_package(blocks.sparkSession)
     wanted = list(v_by_block)
     return (blocks.where(F.col("block_id").isin(wanted))
-            .groupBy("block_id").applyInPandas(solve, STATE_SCHEMA))
+            .groupBy("block_id").applyInArrow(solve, STATE_SCHEMA))
 
 
 def consensus(X: np.ndarray, U: np.ndarray, z_old: np.ndarray, lam: float, rho: float,
