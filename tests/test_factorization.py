@@ -178,3 +178,22 @@ def test_als_solver_lowers_the_constant_step_objective(spark, sf_small, tmp_out)
     sgd = MF.fit_sgd(spark, ratings, f"{tmp_out}/s", rank=4, steps=1)
     als = MF.fit_sgd(spark, ratings, f"{tmp_out}/a", rank=4, steps=10, solver="als")
     assert als.history[-1][1] < sgd.history[-1][1]
+
+
+def test_transposed_lines_use_exact_decimal_expansion(spark, sf_small):
+    # made-up vectors with values whose 18-digit expansions are not zero-padded
+    f = spark.createDataFrame([("row", 1, [0.1, -0.0025]), ("row", 3, [1.0 / 3, 2.0]),
+                               ("col", 2, [0.217101154, 1e-300])], FX.FACTOR_SCHEMA)
+    from kestrel.sources.factor_store import transposed_lines
+    got = {(r["side"], r["factor"]): r["line"] for r in transposed_lines(f).collect()}
+    assert got[("row", 0)] == "1.000000000000000056e-01,,3.333333333333333148e-01"
+    assert got[("row", 1)] == "-2.500000000000000052e-03,,2.000000000000000000e+00"
+    assert got[("col", 0)] == ",2.171011539999999906e-01"
+    assert got[("col", 1)] == "," + "%.18e" % 1e-300
+    snap = _snapshot(sf_small)
+    lines = {(r["side"], r["factor"]): r["line"] for r in J.write_factors_transposed(spark, sf_small).collect()}
+    for side in ("row", "col"):
+        top = max(i for s, i in snap if s == side)
+        for k in range(8):
+            want = ",".join("%.18e" % snap[(side, i)][k] if (side, i) in snap else "" for i in range(1, top + 1))
+            assert lines[(side, k)] == want
