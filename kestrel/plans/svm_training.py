@@ -86,14 +86,16 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
              abs_tol: float = 1e-4, rel_tol: float = 1e-2, start_iter: int = 0,
              X: np.ndarray | None = None, U: np.ndarray | None = None,
              z: np.ndarray | None = None, state_path: str | None = None, run_id: int = 0,
-             save_every: int = 10) -> AdmmResult:
+             save_every_s: float = 30.0) -> AdmmResult:
     """Run ADMM rounds from the given state (zeros by default) until the stop
     test passes or ``max_iter`` rounds have run.
 
-    Every round's state is appended to ``state_path``; rows are buffered and
-    written every ``save_every`` rounds and at the end, so a crash loses at
-    most the rounds since the last write and the run resumes from there.
+    Every round's state is appended to ``state_path``.  Rows are buffered and
+    written once ``save_every_s`` seconds have passed since the last write
+    (every round when rounds are slow) and at the end, so a crash loses at
+    most that much work and the run resumes from the last written round.
     """
+    import time
     N = len(block_ids)
     X = np.zeros((N, width)) if X is None else X
     U = np.zeros((N, width)) if U is None else U
@@ -101,6 +103,7 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
     pos = {b: i for i, b in enumerate(block_ids)}
     history = []
     pending: list[tuple] = []
+    last_save = time.monotonic()
     it = start_iter
     warm = X is not None and np.any(X)
     for _ in range(max_iter):
@@ -122,9 +125,10 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
                         res["eps_dual"], res["converged"]))
         if state_path:
             pending.extend(state_rows(run_id, it, block_ids, X, U, z))
-            if res["converged"] or (it - start_iter) % save_every == 0:
+            if res["converged"] or time.monotonic() - last_save >= save_every_s:
                 save_state(spark, state_path, pending)
                 pending = []
+                last_save = time.monotonic()
         if res["converged"]:
             break
     if state_path and pending:
@@ -160,12 +164,12 @@ def model_frame(spark: SparkSession, weights: np.ndarray, extra: dict | None = N
 def fit_svm(spark: SparkSession, points: DataFrame, lam: float = 1.0, rho: float = 1.0,
             alpha: float = 1.4, max_iter: int = 1000, abs_tol: float = 1e-4,
             rel_tol: float = 1e-2, n_shards: int = 5, state_path: str | None = None,
-            run_id: int = 0, save_every: int = 10, layout: str = "shard") -> AdmmResult:
+            run_id: int = 0, save_every_s: float = 30.0, layout: str = "shard") -> AdmmResult:
     """Train from ``u = z = 0`` on valid, de-duplicated points ``(point_id, features, label)``."""
     n = points.count()
     blocks, ids, width = prepare_blocks(points, auto_shards(n, n_shards), layout)
     try:
         return run_admm(spark, blocks, ids, width, lam, rho, alpha, max_iter, abs_tol, rel_tol,
-                        state_path=state_path, run_id=run_id, save_every=save_every)
+                        state_path=state_path, run_id=run_id, save_every_s=save_every_s)
     finally:
         blocks.unpersist()

@@ -102,3 +102,14 @@ def test_warm_start_gives_the_same_minimizer():
         cold = admm.solve_prox_hinge(A, v, 1.0)
         assert np.abs(admm.solve_prox_hinge(A, v, 1.0, x0=start) - cold).max() < 1e-9
         assert np.abs(cold - _brute(A, v, 1.0)).max() < 1e-8
+
+
+def test_every_round_state_is_saved(spark, tmp_out):
+    pts, _, _ = _two_clusters(spark, n=120, seed=3)
+    r = T.fit_svm(spark, pts, state_path=f"{tmp_out}/state", run_id=9, save_every_s=0.5)
+    saved = spark.read.parquet(f"{tmp_out}/state")
+    rounds = sorted(x["iteration"] for x in saved.select("iteration").distinct().collect())
+    assert rounds == list(range(1, r.iterations + 1))
+    assert saved.count() == r.iterations * len(r.block_ids)
+    last = {x["block_id"]: x["x"] for x in saved.where(f"iteration = {r.iterations}").collect()}
+    assert np.allclose([last[b] for b in r.block_ids], r.X)
