@@ -184,11 +184,6 @@ def reconstruct(spark: SparkSession, factors: DataFrame, row_ids: list[int] | No
     return out
 
 
-def scored_cells(ratings: DataFrame, factors: DataFrame) -> DataFrame:
-    """Convenience: ratings -> summed cells -> predictions."""
-    return predict_cells(build_cells(ratings), factors)
-
-
 # -- saved snapshots -------------------------------------------------------
 
 def dedupe_snapshots(snapshots: DataFrame) -> DataFrame:
