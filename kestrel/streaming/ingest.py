@@ -1,7 +1,7 @@
 """Exactly-once ingestion of delivered line files.
 
-The source is a landing folder of Parquet files of lines
-``(file_name, line_no, line)``.  Spark's file source records in its offset
+The source is a landing folder of delivered text files, or of Parquet files
+of lines ``(file_name, line_no, line)``.  Spark's file source records in its offset
 log which files make up each micro-batch before the batch runs, so after a
 stop or crash a batch is re-run with exactly the same files.  Each batch
 writes its parsed rows and its rejects into partitions named by the batch
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kestrel.sources.lines import parse_point_lines, parse_rating_lines
+from kestrel.sources.lines import parse_point_lines, parse_rating_lines, text_line_stream
 
 LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -46,19 +46,31 @@ def _start(lines: DataFrame, parse, out_dir: str, checkpoint_dir: str, table: st
     return w.start()
 
 
+def _source(spark, source_dir, pattern, max_files_per_trigger, source_format):
+    if source_format == "parquet":
+        return line_stream(spark, source_dir, pattern, max_files_per_trigger)
+    if source_format == "text":
+        return text_line_stream(spark, source_dir, pattern, max_files_per_trigger)
+    raise ValueError(f"unknown source format {source_format!r}")
+
+
 def ingest_rating_files(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         pattern: str | None = None, max_files_per_trigger: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
-    """Append parsed ratings to ``out_dir/ratings`` and rejects to ``out_dir/rejected``."""
-    lines = line_stream(spark, source_dir, pattern, max_files_per_trigger)
+                        available_now: bool = True, source_format: str = "parquet") -> StreamingQuery:
+    """Append parsed ratings to ``out_dir/ratings`` and rejects to ``out_dir/rejected``.
+
+    ``source_format='text'`` reads the delivered CSV files themselves;
+    ``'parquet'`` reads landed tables of lines.
+    """
+    lines = _source(spark, source_dir, pattern, max_files_per_trigger, source_format)
     return _start(lines, parse_rating_lines, out_dir, checkpoint_dir, "ratings", available_now)
 
 
 def ingest_point_files(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                        pattern: str | None = None, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, source_format: str = "parquet") -> StreamingQuery:
     """Append typed points to ``out_dir/points`` and rejects to ``out_dir/rejected``."""
-    lines = line_stream(spark, source_dir, pattern, max_files_per_trigger)
+    lines = _source(spark, source_dir, pattern, max_files_per_trigger, source_format)
     return _start(lines, parse_point_lines, out_dir, checkpoint_dir, "points", available_now)
 
 

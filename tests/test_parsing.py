@@ -100,3 +100,33 @@ def test_wider_point_lines(spark):
     good, bad = parse_point_lines(lines, n_features=3)
     assert [(list(r["features"]), r["label"]) for r in good.collect()] == [([1.0, 2.0, 3.0], -1.0)]
     assert [r["reason"] for r in bad.collect()] == ["field_count"]
+
+
+def test_raw_text_files_are_numbered_exactly(spark, tmp_out):
+    import os
+    from kestrel.sources.lines import read_text_lines
+    from kestrel.streaming import ingest
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    # made-up delivered files: a header, Windows line ends, a blank line, no final newline
+    files = {"a.csv": "row_id,col_id,rating\r\n1,2,3\r\n\r\n4,5,2.5\r\n",
+             "b.csv": "7,8,1\n9,9,N/A\n3,3,4"}
+    for name, text in files.items():
+        with open(os.path.join(landing, name), "w", newline="") as fh:
+            fh.write(text)
+    got = {(os.path.basename(r["file_name"]), r["line_no"]): r["line"]
+           for r in read_text_lines(spark, landing, "*.csv").collect()}
+    want = {}
+    for name, text in files.items():
+        body = text[:-1] if text.endswith("\n") else text
+        for i, line in enumerate(body.split("\n"), start=1):
+            want[(name, i)] = line
+    assert got == want
+    good, bad = parse_rating_lines(read_text_lines(spark, landing, "*.csv"))
+    assert sorted((r["row_id"], r["col_id"], r["rating"]) for r in good.collect()) == [
+        (1, 2, 3.0), (3, 3, 4.0), (4, 5, 2.5), (7, 8, 1.0)]
+    out = os.path.join(tmp_out, "out")
+    ingest.ingest_rating_files(spark, landing, out, os.path.join(tmp_out, "ckpt"),
+                               pattern="*.csv", source_format="text").awaitTermination()
+    assert ingest.read_ingested(spark, out, "ratings").count() == 4
+    assert ingest.read_ingested(spark, out, "rejected").count() == 3
