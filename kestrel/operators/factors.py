@@ -131,7 +131,7 @@ def ordered_factors(factors: DataFrame, side: str) -> DataFrame:
 
 
 def reconstruct(spark: SparkSession, factors: DataFrame, row_ids: list[int] | None = None,
-                max_rows: int = 50_000) -> DataFrame:
+                max_rows: int = 50_000, spectrum: list[float] | None = None) -> DataFrame:
     """Predicted value ``w.h`` for the chosen rows against every column vector.
 
     The chosen row vectors are split by hash into chunks of at most about
@@ -139,6 +139,7 @@ def reconstruct(spark: SparkSession, factors: DataFrame, row_ids: list[int] | No
     column vectors multiplies it with one BLAS call, so completed rows are
     produced in parallel without a join and the driver never holds more
     than one chunk.  ``row_ids=None`` chooses every row that has a vector.
+    With ``spectrum`` (singular values) the prediction is ``U diag(s) V^T``.
     """
     import math
 
@@ -178,6 +179,8 @@ def reconstruct(spark: SparkSession, factors: DataFrame, row_ids: list[int] | No
             else rows.collect()
         w_ids = np.array([r["id"] for r in got], dtype=np.int64)
         w_mat = np.array([r["vec"] for r in got], dtype=np.float64).reshape(len(got), -1)
+        if spectrum is not None and len(got):
+            w_mat = w_mat * np.asarray(spectrum, dtype=np.float64)[None, :]
         bc = spark.sparkContext.broadcast((w_ids, w_mat))
         part = cols.mapInPandas(chunk_product(bc), "row_id bigint, col_id bigint, prediction double")
         out = part if out is None else out.unionByName(part)

@@ -44,9 +44,17 @@ def ratings_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.ratings_profile(_ratings(spark, tables_dir))
 
 
-def init_factors(spark: SparkSession, tables_dir: str, k: int = 8, seed: int = 1) -> DataFrame:
-    """Seeded uniform starting vectors for every id up to the shape."""
-    n_rows, n_cols = R.shape_of(_ratings(spark, tables_dir))
+def init_factors(spark: SparkSession, tables_dir: str, k: int = 8, seed: int = 1,
+                 ids: str = "dense") -> DataFrame:
+    """Seeded uniform starting vectors for every id up to the shape
+    (``ids='dense'``) or for the rated ids only (``ids='observed'``)."""
+    ratings = _ratings(spark, tables_dir)
+    n_rows, n_cols = R.shape_of(ratings)
+    if ids == "observed":
+        return _init_factors(spark, n_rows, n_cols, k, seed,
+                             observed=R.id_sides(R.valid_ratings(ratings)))
+    if ids != "dense":
+        raise ValueError(f"unknown ids {ids!r}; use 'dense' or 'observed'")
     return _init_factors(spark, n_rows, n_cols, k, seed)
 
 

@@ -144,12 +144,14 @@ def admm_dual_update(spark: SparkSession, tables_dir: str, run_id: int = 5502,
 
 def admm_residuals(spark: SparkSession, tables_dir: str, run_id: int = 5502,
                    iteration: int = 12, lam: float = 1.0, rho: float = 1.0, alpha: float = 1.4,
-                   abs_tol: float = 1e-4, rel_tol: float = 1e-2) -> DataFrame:
+                   abs_tol: float = 1e-4, rel_tol: float = 1e-2,
+                   norm: str = "spectral") -> DataFrame:
     """Residuals, tolerances and stop test of the consensus step on a saved
-    round: X = the saved block models, z_old = the saved consensus."""
+    round: X = the saved block models, z_old = the saved consensus.
+    ``norm='frobenius'`` uses Frobenius instead of spectral matrix norms."""
     ids, X, U, z_old = admm.state_arrays(_state(spark, tables_dir, run_id, iteration))
     _, z, U_new = admm.consensus(X, U, z_old, lam, rho, alpha)
-    res = admm.residuals(X, U_new, z, z_old, rho, abs_tol, rel_tol)
+    res = admm.residuals(X, U_new, z, z_old, rho, abs_tol, rel_tol, norm)
     return spark.createDataFrame(
         [(run_id, iteration, res["r_norm"], res["s_norm"], res["eps_pri"], res["eps_dual"],
           res["converged"])],

@@ -59,3 +59,16 @@ def test_approx_within_one_percent(spark, sf_small):
     got = [r["sigma"] for r in svd_jobs.approx_truncated_svd(spark, sf_small).orderBy("component").collect()]
     assert len(got) == 5
     assert np.all(np.abs(np.array(got) - s[:5]) <= 0.01 * s[:5])
+
+
+def test_reconstruct_with_spectrum_matches_numpy(spark, sf_small):
+    from kestrel.operators.factors import reconstruct
+    M = _dense(sf_small)
+    U, s, Vt = np.linalg.svd(M, full_matrices=False)
+    ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    res = SV.truncated_svd(spark, build_cells(ratings), *shape_of(ratings), 5)
+    R = (U[:, :5] * s[:5]) @ Vt[:5]
+    got = reconstruct(spark, res.factors(), [1, 2, 3], spectrum=res.sigma.tolist()).collect()
+    assert len(got) == 3 * M.shape[1] - sum(1 for j in range(M.shape[1]) if not M[:, j].any())
+    assert max(abs(r["prediction"] - R[r["row_id"] - 1, r["col_id"] - 1]) for r in got) < 1e-8
+    res.release()
