@@ -50,9 +50,23 @@ def side_vectors(factors: DataFrame, side: str, id_name: str, vec_name: str) ->
         F.col("id").alias(id_name), F.col("vec").alias(vec_name))
 
 
-def _bounded_broadcast(df: DataFrame, limit: int) -> DataFrame:
-    """Broadcast ``df`` only when a row count proves it small."""
-    return F.broadcast(df) if df.count() <= limit else df
+# An id holding at least this share of the cells is joined on its own:
+# there are at most 1 / HOT_SHARE such ids, so their vectors broadcast safely.
+HOT_SHARE = 0.01
+
+
+def _skew_split_join(cells: DataFrame, side: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a large vector side: hot ids through a bounded broadcast, the
+    rest by sort-merge, so no reducer receives a hot id's cells."""
+    total = cells.count()
+    hot = [r[0] for r in cells.groupBy(key).count()
+           .where(F.col("count") >= F.lit(max(1, int(total * HOT_SHARE)))).select(key).collect()]
+    if not hot:
+        return cells.join(side, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = cells.where(is_hot).join(F.broadcast(side.where(is_hot)), key, how)
+    cold_part = cells.where(~is_hot | F.col(key).isNull()).join(side, key, how)
+    return hot_part.unionByName(cold_part)
 
 
 def attach_vectors(cells: DataFrame, factors: DataFrame, how: str = "inner",
@@ -60,19 +74,22 @@ def attach_vectors(cells: DataFrame, factors: DataFrame, how: str = "inner",
     """Cells with their row vector ``w`` and column vector ``h``.
 
     The movie side is the hot one (one movie may hold a large share of all
-    ratings); when the side is provably small it is broadcast, otherwise the
-    sort-merge join relies on AQE's skew-join split.  ``broadcast=None``
-    counts the sides to decide; callers that already know the sizes pass
-    True or False.
+    ratings).  A side that a row count proves small is broadcast; a larger
+    side is joined with its hot ids split off (``_skew_split_join``).
+    ``broadcast=None`` counts the sides to decide; callers that already
+    know the sizes pass True or False.
     """
     w = side_vectors(factors, "row", "row_id", "w")
     h = side_vectors(factors, "col", "col_id", "h")
     if broadcast is None:
-        w = _bounded_broadcast(w, BROADCAST_VECTOR_LIMIT)
-        h = _bounded_broadcast(h, BROADCAST_VECTOR_LIMIT)
-    elif broadcast:
-        w, h = F.broadcast(w), F.broadcast(h)
-    return cells.join(w, "row_id", how).join(h, "col_id", how)
+        small_w = w.count() <= BROADCAST_VECTOR_LIMIT
+        small_h = h.count() <= BROADCAST_VECTOR_LIMIT
+    else:
+        small_w = small_h = bool(broadcast)
+    out = (cells.join(F.broadcast(w), "row_id", how) if small_w
+           else _skew_split_join(cells, w, "row_id", how))
+    return (out.join(F.broadcast(h), "col_id", how) if small_h
+            else _skew_split_join(out, h, "col_id", how))
 
 
 def predict_cells(cells: DataFrame, factors: DataFrame) -> DataFrame:

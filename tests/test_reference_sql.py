@@ -56,3 +56,14 @@ def test_job_matches_sql(spark, data_root, job, sql):
         got = sorted_rows(df.collect())
         want = sorted_rows(want_rel.fetchall())
         rows_close(got, want, tol=1e-7)
+
+
+def test_large_side_path_matches_sql(spark, sf_small, monkeypatch):
+    from kestrel.operators import factors as FX
+    monkeypatch.setattr(FX, "BROADCAST_VECTOR_LIMIT", 0)       # force the skew-split join
+    monkeypatch.setattr(FX, "HOT_SHARE", 0.005)
+    for job, sql in [(snapshot_jobs.predict_cells, snapshot_jobs.PREDICT_CELLS_SQL),
+                     (snapshot_jobs.observed_sse, snapshot_jobs.OBSERVED_SSE_SQL)]:
+        got = sorted_rows(job(spark, sf_small).collect())
+        want = sorted_rows(duck(sf_small).sql(sql).fetchall())
+        rows_close(got, want, tol=1e-7)
