@@ -25,6 +25,16 @@ from kestrel.operators.ratings import observed_cells
 # Largest short side for which the Gram matrix (n^2 doubles) is formed on
 # the driver; wider matrices use distributed Lanczos.
 GRAM_LIMIT = 4096
+# Largest number of doubles (short side x basis size) the driver holds for
+# the short side's singular vectors or the randomized basis.
+DRIVER_BASIS_LIMIT = 250_000_000
+
+
+def _check_basis(n_short: int, width: int) -> None:
+    if n_short * width > DRIVER_BASIS_LIMIT:
+        raise ValueError(
+            f"{n_short} x {width} basis exceeds the driver limit of {DRIVER_BASIS_LIMIT} values; "
+            "lower k or decompose a sub-matrix")
 
 
 @dataclass
@@ -61,6 +71,7 @@ def truncated_svd(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: in
     rows_short = n_rows <= n_cols
     long_id, short_id = ("col_id", "row_id") if rows_short else ("row_id", "col_id")
     n_long, n_short = (n_cols, n_rows) if rows_short else (n_rows, n_cols)
+    _check_basis(n_short, 3 * k)        # Lanczos keeps about 2k + 1 basis vectors
     grouped = cells.groupBy(long_id).agg(F.array_sort(F.collect_list(F.struct(
         (F.col(short_id) - 1).cast("int").alias("j"), F.col("rating").alias("v")))).alias("e"))
 
@@ -137,6 +148,7 @@ def approx_singular_values(spark: SparkSession, cells: DataFrame, n_rows: int, n
     short_id, long_id = ("row_id", "col_id") if rows_short else ("col_id", "row_id")
     n_short = min(n_rows, n_cols)
     l = min(k + oversample, n_short)
+    _check_basis(n_short, 2 * l)
     c = cells.where(F.col("rating") != 0).select(
         F.col(short_id).alias("s"), F.col(long_id).alias("t"), F.col("rating").alias("v"))
     rng = np.random.default_rng(seed)
