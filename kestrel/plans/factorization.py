@@ -108,7 +108,7 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
         factors = _materialize(updated, f"{work_dir}/factors/iter={t}")
         err = FX.observed_sse(cells, factors.select("side", "id", "vec"), broadcast=small).first()
         if err["sse"] is None or not math.isfinite(err["sse"]):
-            raise FloatingPointError(f"DSGD diverged at iteration {t}; lower decay's step or rank")
+            raise FloatingPointError(f"DSGD diverged at iteration {t}; use a larger decay or a smaller rank")
         n_done += n_updates
         history.append((t, n_updates, float(err["sse"]), int(err["n_cells"])))
     v.unpersist()
