@@ -248,7 +248,8 @@ def snapshot_errors(cells: DataFrame, snapshots: DataFrame) -> DataFrame:
     h = good.where(F.col("side") == "col").select(
         "run_id", "iteration", F.col("id").alias("col_id"), F.col("vec").alias("h"))
     r = F.col("rating") - dot("w", "h")
-    matched = (nz.join(w, "row_id").join(h, ["run_id", "iteration", "col_id"])
+    # one movie may hold a large share of the cells: split its ids off the join
+    matched = (_skew_split_join(nz, w, "row_id", "inner").join(h, ["run_id", "iteration", "col_id"])
                .groupBy("run_id", "iteration")
                .agg(F.sum(r * r).alias("sse"), F.count(F.lit(1)).alias("n_cells")))
     n_nonzero = nz.count()
