@@ -197,3 +197,15 @@ def test_transposed_lines_use_exact_decimal_expansion(spark, sf_small):
         for k in range(8):
             want = ",".join("%.18e" % snap[(side, i)][k] if (side, i) in snap else "" for i in range(1, top + 1))
             assert lines[(side, k)] == want
+
+
+def test_resumed_dsgd_equals_uninterrupted_run(spark, sf_small, tmp_out):
+    ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    full = MF.fit_dsgd(spark, ratings, f"{tmp_out}/full", iterations=4, n_blocks=3, rank=4, seed=11)
+    half = MF.fit_dsgd(spark, ratings, f"{tmp_out}/half", iterations=2, n_blocks=3, rank=4, seed=11)
+    rest = MF.fit_dsgd(spark, ratings, f"{tmp_out}/rest", iterations=2, n_blocks=3, rank=4, seed=11,
+                       start=half.factors, start_iter=2)
+    a = {(r["side"], r["id"]): r["vec"] for r in full.factors.collect()}
+    b = {(r["side"], r["id"]): r["vec"] for r in rest.factors.collect()}
+    assert a == b
+    assert [h[:2] for h in full.history[2:]] == [h[:2] for h in rest.history]

@@ -113,3 +113,20 @@ def test_every_round_state_is_saved(spark, tmp_out):
     assert saved.count() == r.iterations * len(r.block_ids)
     last = {x["block_id"]: x["x"] for x in saved.where(f"iteration = {r.iterations}").collect()}
     assert np.allclose([last[b] for b in r.block_ids], r.X)
+
+
+def test_resume_from_saved_state_equals_uninterrupted_run(spark, tmp_out):
+    pts, _, _ = _two_clusters(spark, n=150, seed=5)
+    blocks, ids, width = T.prepare_blocks(pts, 3, layout="class")
+    never = dict(abs_tol=0.0, rel_tol=0.0)             # run a fixed number of rounds
+    full = T.run_admm(spark, blocks, ids, width, max_iter=30, **never)
+    T.run_admm(spark, blocks, ids, width, max_iter=15, state_path=f"{tmp_out}/state", run_id=4,
+               save_every_s=0.0, **never)
+    saved = spark.read.parquet(f"{tmp_out}/state")
+    b_ids, X, U, z = admm.state_arrays(admm.saved_state(saved, 4, 15))
+    assert b_ids == ids
+    rest = T.run_admm(spark, blocks, ids, width, max_iter=15, start_iter=15, X=X, U=U, z=z, **never)
+    blocks.unpersist()
+    assert rest.iterations == 30
+    assert np.abs(rest.z - full.z).max() < 1e-9
+    assert np.abs(rest.X - full.X).max() < 1e-9
