@@ -118,3 +118,21 @@ def test_dsgd_updates_apply_each_batch_once(spark, sf_small, tmp_out):
     assert [c["epoch"] for c in commits] == [0, 1]
     assert commits[-1]["n_done"] == len(duckdb.sql(f"""SELECT 1 FROM '{sf_small}/ratings.parquet'
         WHERE row_id >= 1 AND col_id >= 1 AND rating IS NOT NULL AND isfinite(rating)""").fetchall())
+
+
+def test_scores_once_per_point_across_restart(spark, sf_small, tmp_out):
+    landing = os.path.join(tmp_out, "landing")
+    os.makedirs(landing)
+    t = pq.read_table(f"{sf_small}/points.parquet")
+    half = t.num_rows // 2
+    w = [0.05] * 16 + [0.1]
+    out, ckpt = f"{tmp_out}/scores", f"{tmp_out}/ckpt"
+    pq.write_table(t.slice(0, half + 10), f"{landing}/points-0.parquet")
+    scoring.score_stream(scoring.point_stream(spark, landing), w, out, ckpt).awaitTermination()
+    # restart: the second delivery overlaps the first by ten rows
+    pq.write_table(t.slice(half), f"{landing}/points-1.parquet")
+    scoring.score_stream(scoring.point_stream(spark, landing), w, out, ckpt).awaitTermination()
+    got = spark.read.parquet(out)
+    from kestrel.operators.points import valid_points
+    assert got.count() == got.select("point_id").distinct().count()
+    assert got.count() == valid_points(spark.read.parquet(f"{sf_small}/points.parquet")).count()
