@@ -81,9 +81,10 @@ def attach_vectors(cells: DataFrame, factors: DataFrame, how: str = "inner",
     """
     w = side_vectors(factors, "row", "row_id", "w")
     h = side_vectors(factors, "col", "col_id", "h")
-    if broadcast is None:
-        small_w = w.count() <= BROADCAST_VECTOR_LIMIT
-        small_h = h.count() <= BROADCAST_VECTOR_LIMIT
+    if broadcast is None:             # one job sizes both sides
+        sizes = {r[0]: r[1] for r in factors.groupBy("side").count().collect()}
+        small_w = sizes.get("row", 0) <= BROADCAST_VECTOR_LIMIT
+        small_h = sizes.get("col", 0) <= BROADCAST_VECTOR_LIMIT
     else:
         small_w = small_h = bool(broadcast)
     out = (cells.join(F.broadcast(w), "row_id", how) if small_w
