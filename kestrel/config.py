@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,11 +14,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Iterative jobs cut lineage by writing their state under this folder, and
     jobs that produce tables write them here unless given a path.  On a
     cluster it must be a shared file system (HDFS, S3, ...), which is why it
-    is read from the session rather than invented here.
+    is read from the session rather than invented here.  Only a session with a
+    local master, which has a single machine, gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="kestrel-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
@@ -42,7 +47,6 @@ def ship_package(spark: SparkSession) -> None:
     executor, including ones started later.
     """
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
