@@ -26,10 +26,10 @@ THRESHOLD = 0.8
 ROWS, BANDS = 5, 25
 #: MinHash values compared between two decisions, and the probability below which a pair is dropped.
 STEP, TOLERANCE = 25, 1e-4
-#: All pairs of a bucket are proposed up to this size; larger ones go through leaders first.
-SMALL_BUCKET = 16
+#: Up to this many texts, a bucket's pairs are listed as rows and a class's pairs are all compared.
+SMALL_GROUP = 16
 #: Members of a large bucket compared at once in one task.
-BLOCK = 2048
+BLOCK = 512
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, ROWS * BANDS, dtype=np.uint64) | np.uint64(1)
 
@@ -116,7 +116,11 @@ def prune_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
 
 
 def _compare_blocks(threshold: float):
-    """Compares two blocks of one large bucket; only pairs of different components that survive are returned."""
+    """Compares two blocks of one large bucket and returns the links between different components.
+
+    Near copies just below the threshold survive pruning in great numbers, so
+    they are compared exactly here, and only links leave the task.
+    """
     needed = least_matches(threshold)
 
     def compare(table: pa.Table) -> pa.Table:
@@ -124,6 +128,12 @@ def _compare_blocks(threshold: float):
         signs, own = _signatures(table["signature"]), table["own"].to_numpy()
         first, second = table["i"][0].as_py(), table["j"][0].as_py()
         left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
+        found = words.split_words(words.string_column(table["text"].combine_chunks()), words.BY_LETTERS_AND_DIGITS, True)
+        runs, at = shingle_sets(found)
+        sets = [np.unique(runs[a:b]) for a, b in zip(at[:-1], at[1:])]
+        sizes = np.array([len(x) for x in sets])
+        starts = np.cumsum(sizes) - sizes
+        known, shingles = np.unique(np.concatenate(sets), return_inverse=True)
         found_a, found_b = [], []
         for x in left:
             alive = right[parts[right] != parts[x]]
@@ -133,6 +143,11 @@ def _compare_blocks(threshold: float):
             for n, least in needed:
                 matches = matches + (signs[alive, n - STEP:n] == signs[x, n - STEP:n]).sum(1)
                 alive, matches = alive[matches >= least], matches[matches >= least]
+            if len(alive):
+                marked = np.zeros(len(known), np.int64)
+                marked[shingles[starts[x]:starts[x] + sizes[x]]] = 1
+                common = np.add.reduceat(marked[shingles], starts)[alive]
+                alive = alive[common >= threshold * (sizes[x] + sizes[alive] - common)]
             found_a.append(np.full(len(alive), nodes[x]))
             found_b.append(nodes[alive])
         a, b = (np.concatenate([*f, np.zeros(0, np.int64)]) for f in (found_a, found_b))
@@ -165,11 +180,14 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, threshold: floa
 
     ``text_key`` is ``xxhash64(text)``.  Texts whose shingle sets are at least
     ``threshold`` similar are linked, and linked texts share a class, directly
-    or through others.  ``n_links`` counts the different texts a text was
-    directly found similar to.  In a bucket of more than ``SMALL_BUCKET`` texts
-    those are first compared with the bucket's leader, which differs by band;
-    all pairs that this leaves in different classes are then compared as well,
-    so classes are complete, though not every pair within one is looked at.
+    or through others.  ``n_links`` counts the other texts a text was
+    found similar to: all of them in a class of up to ``SMALL_GROUP`` texts, and
+    in larger classes those it was directly compared with.
+
+    Every text is first compared with the leader of each of its buckets, which
+    differs by band.  Pairs that share a bucket but not yet a class are compared
+    next, so classes are complete, and a large group of near copies never
+    spreads into all its pairs.
     """
     ship_package(spark)
     work = new_work_dir(spark, "jaccard-join")
@@ -178,45 +196,66 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, threshold: floa
     signed = spark.read.parquet(f"{work}/texts")
     signed.groupBy("node").agg(F.min("text_key").alias("text_key"), F.first("signature").alias("signature")).write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
+
+    def pruned(pairs: DataFrame) -> DataFrame:
+        side = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"sign_{name}"))
+        return prune_pairs(pairs.join(side("a"), "a").join(side("b"), "b"), threshold)
+
+    def texts_of(wanted: DataFrame, name: str) -> DataFrame:
+        """``node, text`` of the nodes in ``wanted``."""
+        keys = wanted.distinct().join(nodes.select("node", "text_key"), "node")
+        keyed.join(keys, "text_key").dropDuplicates(["node"]).select("node", "text").write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """Keeps the pairs and, of these, the links, found by comparing the texts of their nodes."""
+        pairs.write.parquet(f"{work}/{name}-pairs")
+        pairs = spark.read.parquet(f"{work}/{name}-pairs")
+        texts = texts_of(pairs.select(F.col("a").alias("node")).union(pairs.select("b")), f"{name}-texts")
+        verify_pairs(pairs, texts, threshold).write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    def pairs_within(groups: DataFrame, apart: bool) -> DataFrame:
+        """Pairs ``a < b`` of each small group's ``own`` array of ``(node, component)``; only of different components if ``apart``."""
+        pairs = (groups.select("own", F.posexplode("own").alias("i", "x"))
+                 .select("x", F.explode(F.slice("own", F.col("i") + 2, F.size("own"))).alias("y")))
+        pairs = pairs.filter("x.component != y.component") if apart else pairs
+        return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
+
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", 1 + 4 * ROWS * b, 4 * ROWS)) for b in range(BANDS)])
     members = nodes.select("node", F.posexplode(bands).alias("band", "bucket"))
     order = F.struct(F.xxhash64("node", "band").alias("order"), "node")
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order)["node"].alias("leader")).filter("n > 1")
-    members.select("node", "bucket").join(buckets, "bucket").write.parquet(f"{work}/buckets")
-    crowded = spark.read.parquet(f"{work}/buckets")
-    small = crowded.filter(F.col("n") <= SMALL_BUCKET).groupBy("bucket").agg(F.array_sort(F.collect_set("node")).alias("own"))
-    within = (small.select("own", F.posexplode("own").alias("i", "a"))
-              .select("a", F.explode(F.slice("own", F.col("i") + 2, F.size("own"))).alias("b")))
-    to_leader = crowded.filter((F.col("n") > SMALL_BUCKET) & (F.col("node") != F.col("leader"))).select(
-        F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"sign_{name}"))
-    proposed = within.unionByName(to_leader).distinct().join(side("a"), "a").join(side("b"), "b")
-    prune_pairs(proposed, threshold).write.parquet(f"{work}/pairs")
-    pairs = spark.read.parquet(f"{work}/pairs")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """Verifies pairs on the texts of their nodes and keeps the links."""
-        wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "text_key"), "node")
-        (keyed.join(wanted, "text_key").dropDuplicates(["node"]).select("node", "text").write.parquet(f"{work}/{name}-texts"))
-        verify_pairs(pairs, spark.read.parquet(f"{work}/{name}-texts"), threshold).write.parquet(f"{work}/{name}")
-        return spark.read.parquet(f"{work}/{name}")
-
-    links = linked(pairs, "links")
-    classes = connected_components(spark, links, f"{work}/classes")
-    # Large buckets that still hold several classes: compare across these, block by block.
-    large = crowded.filter(F.col("n") > SMALL_BUCKET).join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = large.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("bucket")
+    members.groupBy("bucket").agg(F.count("*").alias("n"), F.min(order)["node"].alias("leader")).filter("n > 1").write.parquet(f"{work}/leaders")
+    members.select("node", "bucket").join(spark.read.parquet(f"{work}/leaders"), "bucket").write.parquet(f"{work}/buckets")
+    buckets = spark.read.parquet(f"{work}/buckets")
+    to_leader = buckets.filter("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+    links = verified(pruned(to_leader), "leader-links")
+    classes = connected_components(spark, links, f"{work}/leader-classes")
+
+    # Buckets that still hold several classes: compare across these.
+    placed = buckets.filter("n > 2").join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("bucket")
+    placed.join(mixed, "bucket").select("bucket", "n", "node", "component").write.parquet(f"{work}/mixed")
+    mixed = spark.read.parquet(f"{work}/mixed")
+    member = F.struct("node", "component")
+    small = mixed.filter(F.col("n") <= SMALL_GROUP).groupBy("bucket").agg(F.array_sort(F.collect_list(member)).alias("own"))
     blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = (large.join(mixed, "bucket").join(nodes.select("node", "signature"), "node")
+    large = mixed.filter(F.col("n") > SMALL_GROUP)
+    dealt = (large.join(nodes.select("node", "signature").join(texts_of(large.select("node"), "large-texts"), "node"), "node")
              .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
              .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("bucket", "node", "component", "signature", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    (dealt.groupBy("bucket", "i", "j").applyInArrow(_compare_blocks(threshold), "a long, b long").distinct()
-     .join(pairs, ["a", "b"], "left_anti").write.parquet(f"{work}/rest"))
-    rest = spark.read.parquet(f"{work}/rest")
+             .select("bucket", "node", "component", "signature", "text", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    dealt.groupBy("bucket", "i", "j").applyInArrow(_compare_blocks(threshold), "a long, b long").distinct().write.parquet(f"{work}/large-links")
+    rest = verified(pruned(pairs_within(small, apart=True)), "small-links").unionByName(spark.read.parquet(f"{work}/large-links"))
     if not rest.isEmpty():
-        links = links.unionByName(linked(rest, "rest-links"))
-        classes = connected_components(spark, links, f"{work}/all-classes")
+        links = links.unionByName(rest).distinct()
+        classes = connected_components(spark, links, f"{work}/classes")
+
+    # Small classes: compare the pairs that were not linked so far, for the number of links.
+    sizes = classes.groupBy("component").count().filter(F.col("count").between(3, SMALL_GROUP))
+    few = classes.join(sizes.select("component"), "component")
+    every = pairs_within(few.groupBy("component").agg(F.array_sort(F.collect_list(member)).alias("own")), apart=False)
+    links = links.unionByName(verified(every.join(links, ["a", "b"], "left_anti"), "other-links"))
     degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("n_links"))
     known = classes.join(degrees, "node")
     return (signed.select("text_key", "node").distinct().join(known, "node", "left")

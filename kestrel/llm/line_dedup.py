@@ -42,7 +42,9 @@ def repeated_lines(spark: SparkSession, documents: DataFrame, work: str) -> Data
      .select("key", "doc_id", "place", "x.*")
      .write.parquet(f"{work}/lines"))
     lines = spark.read.parquet(f"{work}/lines")
-    repeated = lines.groupBy("line").count().filter("count > 1").select("line")
+    # Kept as a table, so that the join can split up a very frequent line.
+    lines.groupBy("line").count().filter("count > 1").select("line").write.parquet(f"{work}/repeated-ids")
+    repeated = spark.read.parquet(f"{work}/repeated-ids")
     in_document = W.partitionBy("key").orderBy("place")
     (lines.join(repeated, "line").repartition("key").dropDuplicates(["key", "place"])
      .withColumn("run", F.col("place") - F.row_number().over(in_document))
