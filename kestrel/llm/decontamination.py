@@ -25,10 +25,10 @@ from kestrel.sources.tables import read_table
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
 #: Bits in which a window may differ from an item to be compared exactly.
-RADIUS = 14
+RADIUS = 11
 BLOCK_BITS = 16
 #: Items whose lengths differ by less than this factor share one window length.
-LENGTH_STEP = 1.1
+LENGTH_STEP = 1.15
 #: Words handled at once; the bit counts of so many fit a core's cache.
 STRETCH = 8192
 #: Benchmark items compared in one pass over the documents; more take several passes.
@@ -152,19 +152,37 @@ def find_items(found: words.Words, index: ItemIndex, radius: int = RADIUS, min_s
     if not candidates:
         return best
     runs, first = words.word_runs(found, SHINGLE)
+    compared: dict[int, int] = {}
     for start, item in sorted(candidates):
-        text = int(np.searchsorted(found.offsets, start, side="right")) - 1
         n = index.lengths[item] - SHINGLE + 1
-        low, high = np.searchsorted(first, (max(found.offsets[text], start - 3), min(found.offsets[text + 1], start + n + 3)))
+        text = int(np.searchsorted(found.offsets, start, side="right")) - 1
+        # The stretch compared around one candidate covers those just behind it.
+        if start < compared.get(item, -1):
+            continue
+        compared[item] = min(start + 1 + n // 8, int(found.offsets[text + 1]))
+        low, high = np.searchsorted(first, (max(found.offsets[text], start - n // 4), min(found.offsets[text + 1], start + n + n // 2)))
         around = runs[low:high]
         if not len(around):
             continue
-        inside = np.concatenate([[0], np.cumsum(np.isin(around, index.shingles[item]))])
-        width = min(n, len(around))
-        at = int(np.argmax(inside[width:] - inside[:-width]))
-        window = np.unique(around[at:at + width])
+        weight = index.weigh(around)
+        own = index.shingles[item]
+        inside = (own[np.minimum(np.searchsorted(own, around), len(own) - 1)] == around) * weight
+        whole = index.weigh(index.shingles[item]).sum()
+        if inside.sum() < min_similarity * whole:
+            continue
+        # The best window may be a little shorter or longer than the item.
+        inside, weight = (np.concatenate([[0], np.cumsum(x)]) for x in (inside, weight))
+        windows = []
+        for width in range(max(1, int(n * min_similarity)), min(len(around), int(n / min_similarity) + 1) + 1):
+            common = inside[width:] - inside[:-width]
+            similarity = common / (weight[width:] - weight[:-width] + whole - common)
+            windows.append((similarity.max(), -width, int(similarity.argmax())))
+        if not windows:
+            continue
+        _, width, at = max(windows)
+        window = np.unique(around[at:at - width])
         common = index.weigh(np.intersect1d(window, index.shingles[item], assume_unique=True)).sum()
-        similarity = common / (index.weigh(window).sum() + index.weigh(index.shingles[item]).sum() - common)
+        similarity = common / (index.weigh(window).sum() + whole - common)
         if similarity >= min_similarity and similarity > best.get((text, item), (0.0, 0))[0]:
             best[text, item] = float(similarity), int(first[low + at] - found.offsets[text])
     return best
@@ -176,7 +194,7 @@ def find_benchmark_items(spark: SparkSession, documents: DataFrame, benchmark: D
 
     ``documents`` has ``key, text`` and ``benchmark`` has ``item_id, text``;
     other columns are ignored.  Similarity is the weighted Jaccard similarity of
-    five-word shingles between the item and the best window of its length;
+    five-word shingles between the item and the best window of about its length;
     letter case and signs don't matter.  Items go to the tasks in groups of
     bounded size, each with its own pass over the documents.
 

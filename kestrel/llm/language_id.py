@@ -38,46 +38,54 @@ def _stretches(text: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _squash(x: np.ndarray) -> np.ndarray:
+    """Softsign, in place: shaped like tanh, and several times cheaper."""
+    x /= 1 + np.abs(x)
+    return x
+
+
 def _run(x: np.ndarray, table: np.ndarray, back: np.ndarray, keep: list | None = None) -> np.ndarray:
     """Hidden states of one direction, ``(time, row, unit)``.  ``x`` is ``(time, row)``.
 
     ``table`` has the input part of the update gate, reset gate and candidate
-    for each byte, ``back`` the recurrent part.
+    for each byte, ``(3, 256, unit)``, and ``back`` the recurrent part.
     """
     h = np.zeros((x.shape[1], HIDDEN), np.float32)
     states = np.empty((*x.shape, HIDDEN), np.float32)
     for t, symbols in enumerate(x):
-        given, past = table[symbols], h @ back
-        # sigmoid(a) = (1 + tanh(a / 2)) / 2
-        gates = np.tanh((given[:, :2 * HIDDEN] + past[:, :2 * HIDDEN]) * np.float32(0.5))
-        gates += 1
-        gates *= np.float32(0.5)
-        update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(given[:, 2 * HIDDEN:] + reset * past[:, 2 * HIDDEN:])
+        update, reset, new = (part.take(symbols, 0) for part in table)
+        for gate, recurrent in ((update, back[0]), (reset, back[1])):
+            gate += h @ recurrent
+            _squash(gate)
+            gate += 1
+            gate *= np.float32(0.5)
+        past = h @ back[2]
+        new += reset * past
+        _squash(new)
         if keep is not None:
-            keep.append((h, update, reset, new, past[:, 2 * HIDDEN:]))
-        h = new + update * (h - new)
-        states[t] = h
+            keep.append((h, update, reset, new, past))
+        h = np.subtract(h, new, out=states[t])
+        h *= update
+        h += new
     return states
 
 
 def _run_back(x: np.ndarray, back: np.ndarray, kept: list, d_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Gradients of ``table`` and ``back`` from those of the states."""
     d_back, d_h = np.zeros_like(back), np.zeros_like(d_states[0])
-    d_inputs = np.empty((*x.shape, 3 * HIDDEN), np.float32)
+    d_inputs = np.empty((3, *x.shape, HIDDEN), np.float32)
+    slope = lambda gate: np.float32(0.5) * (1 - np.abs(2 * gate - 1)) ** 2
     for t in range(len(x) - 1, -1, -1):
-        before, update, reset, new, past_new = kept[t]
+        before, update, reset, new, past = kept[t]
         d_h = d_h + d_states[t]
-        d_new = d_h * (1 - update) * (1 - new * new)
-        d_update = d_h * (before - new) * update * (1 - update)
-        d_reset = d_new * past_new * reset * (1 - reset)
-        d_inputs[t] = np.concatenate([d_update, d_reset, d_new], 1)
-        d_past = np.concatenate([d_update, d_reset, d_new * reset], 1)
+        d_new = d_h * (1 - update) * (1 - np.abs(new)) ** 2
+        d_inputs[:, t] = d_past = np.stack([d_h * (before - new) * slope(update), d_new * past * slope(reset), d_new])
+        d_past[2] *= reset
         d_back += before.T @ d_past
-        d_h = d_h * update + d_past @ back.T
+        d_h = d_h * update + (d_past @ back.transpose(0, 2, 1)).sum(0)
     one_hot = np.zeros((x.size, 256), np.float32)
     one_hot[np.arange(x.size), x.reshape(-1)] = 1
-    return one_hot.T @ d_inputs.reshape(-1, 3 * HIDDEN), d_back
+    return one_hot.T @ d_inputs.reshape(3, -1, HIDDEN), d_back
 
 
 @dataclass
@@ -103,10 +111,10 @@ class ByteLabeller:
         totals = np.zeros((len(rows), len(self.languages)))
         owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
         together = np.concatenate(rows) if rows else np.zeros((0, STRETCH), np.uint8)
-        for start in range(0, len(together), 2048):
-            part = together[start:start + 2048]
+        for start in range(0, len(together), 1024):
+            part = together[start:start + 1024]
             sums = np.einsum("trl,tr->rl", self.label_bytes(part), (part.T != 0).astype(np.float32))
-            np.add.at(totals, owner[start:start + 2048], sums)
+            np.add.at(totals, owner[start:start + 1024], sums)
         return totals / np.maximum(np.diff(at), 1)[:, None]
 
 
@@ -117,7 +125,7 @@ def train(samples: list[tuple[str, str]], epochs: int = 4, batch: int = 128, rat
     rng = np.random.default_rng(seed)
     uniform = lambda *shape: rng.uniform(-0.3, 0.3, shape).astype(np.float32)
     w = {f"{name}_{side}": uniform(*shape) for side in "fb"
-         for name, shape in (("table", (256, 3 * HIDDEN)), ("back", (HIDDEN, 3 * HIDDEN)), ("out", (HIDDEN, len(languages))))}
+         for name, shape in (("table", (3, 256, HIDDEN)), ("back", (3, HIDDEN, HIDDEN)), ("out", (HIDDEN, len(languages))))}
     w["bias"] = np.zeros(len(languages), np.float32)
     model = ByteLabeller(languages, w)
     if not cut:

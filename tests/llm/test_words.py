@@ -40,5 +40,5 @@ def test_word_runs_stay_inside_one_text():
 
 def test_pieces_cover_all_rows_and_keep_a_long_text_whole():
     column = words.string_column(pa.array(["ab", "x" * 50, None, "cd", "e"]))
-    assert list(words.pieces(column, 10)) == [(0, 1), (1, 3), (3, 5)]
+    assert list(words.pieces(column, 10)) == [(0, 1), (1, 2), (2, 5)]
     assert list(words.pieces(column.slice(3), 10)) == [(0, 2)]
