@@ -11,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.hashing import uniform
-from kestrel.functions.vectors import all_finite, dot, sq_norm
+from kestrel.functions.vectors import all_finite, dot, literal_vector, sq_norm
 from kestrel.operators.ratings import build_cells, observed_cells
 
 FACTOR_SCHEMA = "side string, id bigint, vec array<double>"
 
-# Above this many vectors a factor side is joined by shuffle (AQE splits a
-# skewed key), below it the side is broadcast.  The check is a row count of
-# the side, so the broadcast size is bounded, not estimated.
-BROADCAST_VECTOR_LIMIT = 2_000_000
+# Above this many bytes of vector values a factor side is joined by shuffle,
+# below it the side is broadcast.  The values are counted, not estimated.
+BROADCAST_BYTES_LIMIT = 128 << 20
+
+
+def vector_bytes(factors: DataFrame) -> dict[str, int]:
+    """Bytes that the vectors of each side take, ids included."""
+    counted = factors.groupBy("side").agg(F.sum(8 * (F.size("vec") + 1)).alias("bytes"))
+    return {r["side"]: r["bytes"] or 0 for r in counted.collect()}
 
 
 def seeded_vectors(ids: DataFrame, k: int, seed: int) -> DataFrame:
@@ -74,7 +79,7 @@ def attach_vectors(cells: DataFrame, factors: DataFrame, how: str = "inner",
     """Cells with their row vector ``w`` and column vector ``h``.
 
     The movie side is the hot one (one movie may hold a large share of all
-    ratings).  A side that a row count proves small is broadcast; a larger
+    ratings).  A side whose counted bytes are few is broadcast; a larger
     side is joined with its hot ids split off (``_skew_split_join``).
     ``broadcast=None`` counts the sides to decide; callers that already
     know the sizes pass True or False.
@@ -82,9 +87,9 @@ def attach_vectors(cells: DataFrame, factors: DataFrame, how: str = "inner",
     w = side_vectors(factors, "row", "row_id", "w")
     h = side_vectors(factors, "col", "col_id", "h")
     if broadcast is None:             # one job sizes both sides
-        sizes = {r[0]: r[1] for r in factors.groupBy("side").count().collect()}
-        small_w = sizes.get("row", 0) <= BROADCAST_VECTOR_LIMIT
-        small_h = sizes.get("col", 0) <= BROADCAST_VECTOR_LIMIT
+        sizes = vector_bytes(factors)
+        small_w = sizes.get("row", 0) <= BROADCAST_BYTES_LIMIT
+        small_h = sizes.get("col", 0) <= BROADCAST_BYTES_LIMIT
     else:
         small_w = small_h = bool(broadcast)
     out = (cells.join(F.broadcast(w), "row_id", how) if small_w
@@ -148,61 +153,21 @@ def ordered_factors(factors: DataFrame, side: str) -> DataFrame:
             .orderBy("id", "factor"))
 
 
-def reconstruct(spark: SparkSession, factors: DataFrame, row_ids: list[int] | None = None,
-                max_rows: int = 50_000, spectrum: list[float] | None = None) -> DataFrame:
+def reconstruct(spark: SparkSession, factors: DataFrame, row_ids: list[int],
+                spectrum: list[float] | None = None) -> DataFrame:
     """Predicted value ``w.h`` for the chosen rows against every column vector.
 
-    The chosen row vectors are split by hash into chunks of at most about
-    ``max_rows``; each chunk is broadcast in turn and every partition of
-    column vectors multiplies it with one BLAS call, so completed rows are
-    produced in parallel without a join and the driver never holds more
-    than one chunk.  ``row_ids=None`` chooses every row that has a vector.
-    With ``spectrum`` (singular values) the prediction is ``U diag(s) V^T``.
+    ``row_ids`` is a non-empty list of the caller's, so its vectors can be
+    broadcast; ids without a vector give no rows.  With ``spectrum`` (singular
+    values) the prediction is ``U diag(s) V^T``.
     """
-    import math
-
-    import numpy as np
-
-    from kestrel.config import ship_package
-    from kestrel.functions.hashing import bucket
-    ship_package(spark)
-    rows = factors.where(F.col("side") == "row").select("id", "vec")
-    if row_ids is not None:
-        if len(row_ids) == 0:
-            raise ValueError("row_ids must not be empty")
-        ids = spark.createDataFrame([(int(i),) for i in set(row_ids)], "id bigint")
-        rows = rows.join(F.broadcast(ids), "id", "left_semi")
-    n = rows.count()
-    n_chunks = max(1, math.ceil(n / max_rows))
-    cols = factors.where(F.col("side") == "col").select("id", "vec")
-
-    def chunk_product(bc):
-        def multiply(batches):
-            import pandas as pd
-            ids, mat = bc.value
-            for pdf in batches:
-                if len(pdf) == 0 or len(ids) == 0:
-                    continue
-                h = np.stack(pdf["vec"].to_numpy())
-                pred = mat @ h.T                       # rows x cols
-                yield pd.DataFrame({
-                    "row_id": np.repeat(ids, len(pdf)),
-                    "col_id": np.tile(pdf["id"].to_numpy(np.int64), len(ids)),
-                    "prediction": pred.reshape(-1)})
-        return multiply
-
-    out = None
-    for c in range(n_chunks):
-        got = rows.where(bucket(n_chunks, F.col("id")) == c).collect() if n_chunks > 1 \
-            else rows.collect()
-        w_ids = np.array([r["id"] for r in got], dtype=np.int64)
-        w_mat = np.array([r["vec"] for r in got], dtype=np.float64).reshape(len(got), -1)
-        if spectrum is not None and len(got):
-            w_mat = w_mat * np.asarray(spectrum, dtype=np.float64)[None, :]
-        bc = spark.sparkContext.broadcast((w_ids, w_mat))
-        part = cols.mapInPandas(chunk_product(bc), "row_id bigint, col_id bigint, prediction double")
-        out = part if out is None else out.unionByName(part)
-    return out
+    if not row_ids:
+        raise ValueError("row_ids must name at least one row")
+    rows = side_vectors(factors, "row", "row_id", "w").where(F.col("row_id").isin([int(i) for i in row_ids]))
+    if spectrum is not None:
+        rows = rows.withColumn("w", F.zip_with("w", literal_vector(spectrum), lambda x, s: x * s))
+    cols = side_vectors(factors, "col", "col_id", "h")
+    return cols.join(F.broadcast(rows), F.lit(True)).select("row_id", "col_id", dot("w", "h").alias("prediction"))
 
 
 # -- saved snapshots -------------------------------------------------------

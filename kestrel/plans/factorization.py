@@ -91,7 +91,7 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
     factors = _materialize(sgd.with_counts(start.select("side", "id", "vec"), counts),
                            f"{work_dir}/factors/iter={start_iter}")
     # the factor table's size is fixed for the run: decide the join strategy once
-    small = factors.count() <= FX.BROADCAST_VECTOR_LIMIT
+    small = max(FX.vector_bytes(factors).values(), default=0) <= FX.BROADCAST_BYTES_LIMIT
     cells = observed_cells(build_cells(v), "nonzero").persist(StorageLevel.MEMORY_AND_DISK)
     layout = "hash" if schedule == "random" else "modular"
 
@@ -183,7 +183,7 @@ def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int =
     """
     cells = observed_cells(build_cells(ratings), "positive").persist(StorageLevel.MEMORY_AND_DISK)
     if solver == "als":
-        f = fit_als(spark, cells, rank, reg / 2.0, min(steps, 50), seed)
+        f = fit_als(spark, cells, rank, reg / 2.0, steps, seed)
         loss = FX.regularized_loss(cells, f, reg).first()
         cells.unpersist()
         return FitResult(f, [(1, float(loss["loss"]), int(loss["n_cells"]))], work_dir)
@@ -196,7 +196,7 @@ def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int =
         start = FX.init_factors(spark, n_rows, n_cols, rank, seed)
     f = _materialize(start.select("side", "id", "vec").withColumn("n", F.lit(0).cast("bigint")),
                      f"{work_dir}/sweep=0")
-    small = f.count() <= FX.BROADCAST_VECTOR_LIMIT
+    small = max(FX.vector_bytes(f).values(), default=0) <= FX.BROADCAST_BYTES_LIMIT
     history = []
     for s in range(1, steps + 1):
         f = sgd_sweep(spark, cells, f, f"{work_dir}/sweep={s}", lr, reg, n_blocks)

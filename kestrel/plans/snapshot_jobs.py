@@ -27,10 +27,10 @@ def predict_cells(spark: SparkSession, tables_dir: str, run_id: int = 7101, iter
     return FX.predict_cells(_cells(spark, tables_dir), _factors(spark, tables_dir, run_id, iteration))
 
 
-def reconstruct(spark: SparkSession, tables_dir: str, row_ids: list[int] | None = None,
+def reconstruct(spark: SparkSession, tables_dir: str, row_ids: tuple[int, ...] = (1, 2, 3, 4, 5),
                 run_id: int = 7101, iteration: int = 5) -> DataFrame:
-    """Completed matrix rows ``w.h`` for the chosen rows (default: all rows)."""
-    return FX.reconstruct(spark, _factors(spark, tables_dir, run_id, iteration), row_ids)
+    """Completed matrix rows ``w.h`` for the chosen rows (default: the first five movie ids)."""
+    return FX.reconstruct(spark, _factors(spark, tables_dir, run_id, iteration), list(row_ids))
 
 
 def observed_sse(spark: SparkSession, tables_dir: str, run_id: int = 7101, iteration: int = 5) -> DataFrame:
@@ -122,7 +122,7 @@ ORDER BY id, factor
 RECONSTRUCT_SQL = f"""
 WITH f AS ({_SNAP_SQL})
 SELECT w.id AS row_id, h.id AS col_id, list_dot_product(w.vec, h.vec) AS prediction
-FROM f w JOIN f h ON w.side = 'row' AND h.side = 'col'
+FROM f w JOIN f h ON w.side = 'row' AND h.side = 'col' AND w.id BETWEEN 1 AND 5
 """
 
 ROW_ERRORS_SQL = f"""

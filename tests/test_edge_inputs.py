@@ -81,3 +81,13 @@ def test_vertical_decision_boundary_gives_null(spark):
     rows = decision_boundary(spark, pts, [1.2, 0.0, -3.0], n=5).orderBy("step").collect()
     assert [r["x1"] for r in rows] == [0.0, 1.0, 2.0, 3.0, 4.0]
     assert all(r["x2"] is None for r in rows)
+
+
+def test_reconstruct_needs_rows_and_skips_ids_without_a_vector(spark):
+    import pytest
+
+    from kestrel.operators.factors import reconstruct
+    factors = spark.createDataFrame([("row", 1, [1.0, 2.0]), ("col", 7, [3.0, 4.0]), ("col", 8, [0.0, 1.0])], "side string, id bigint, vec array<double>")
+    with pytest.raises(ValueError):
+        reconstruct(spark, factors, [])
+    assert sorted(map(tuple, reconstruct(spark, factors, [1, 99]).collect())) == [(1, 7, 11.0), (1, 8, 2.0)]

@@ -130,3 +130,12 @@ def test_raw_text_files_are_numbered_exactly(spark, tmp_out):
                                pattern="*.csv", source_format="text").awaitTermination()
     assert ingest.read_ingested(spark, out, "ratings").count() == 4
     assert ingest.read_ingested(spark, out, "rejected").count() == 3
+
+
+def test_a_file_of_one_blank_line_has_one_line(spark, tmp_out):
+    from pathlib import Path
+
+    from kestrel.sources.lines import read_text_lines
+    Path(tmp_out, "blank.csv").write_text("\n")
+    Path(tmp_out, "empty.csv").write_text("")
+    assert [(r["line_no"], r["line"]) for r in read_text_lines(spark, tmp_out, "*.csv").collect()] == [(1, "")]

@@ -60,7 +60,7 @@ def test_job_matches_sql(spark, data_root, job, sql):
 
 def test_large_side_path_matches_sql(spark, sf_small, monkeypatch):
     from kestrel.operators import factors as FX
-    monkeypatch.setattr(FX, "BROADCAST_VECTOR_LIMIT", 0)       # force the skew-split join
+    monkeypatch.setattr(FX, "BROADCAST_BYTES_LIMIT", 0)       # force the skew-split join
     monkeypatch.setattr(FX, "HOT_SHARE", 0.005)
     for job, sql in [(snapshot_jobs.predict_cells, snapshot_jobs.PREDICT_CELLS_SQL),
                      (snapshot_jobs.observed_sse, snapshot_jobs.OBSERVED_SSE_SQL)]:

@@ -136,3 +136,14 @@ def test_scores_once_per_point_across_restart(spark, sf_small, tmp_out):
     from kestrel.operators.points import valid_points
     assert got.count() == got.select("point_id").distinct().count()
     assert got.count() == valid_points(spark.read.parquet(f"{sf_small}/points.parquet")).count()
+
+
+def test_streams_read_tables_of_many_files_like_single_files(spark, sf_small, tmp_out):
+    from kestrel.plans import stream_jobs as S
+    for name in ("ratings", "rating_lines", "point_lines", "points", "svm_models"):
+        spark.read.parquet(f"{sf_small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_out}/{name}.parquet")
+    for job in (S.stream_ingest_ratings, S.stream_ingest_points, S.stream_cells_upsert, S.stream_rating_counts, S.stream_score_points):
+        one, many = job(spark, sf_small), job(spark, tmp_out, max_files_per_trigger=2)
+        columns = [c for c in one.columns if c != "batch_id"]
+        assert one.count() == many.count() > 0
+        assert one.select(columns).exceptAll(many.select(columns)).isEmpty()
