@@ -11,7 +11,7 @@ split into blocks ``b``; each round
   S5  r = |X - Z|_2, s = rho sqrt(N) |z - z_old|, with spectral norms, and
       stop when r < eps_pri and s < eps_dual.
 
-S1 runs on the executors, one block per group, on the block's own points; only
+S1 runs on the executors, one block per partition, on the block's own points; only
 the block models (N vectors of d+1 values) return to the driver, where S2-S5
 are a few small matrix operations.  The local problem is solved by Newton's
 method on a smoothed hinge with continuation, finished by an active-set
@@ -140,34 +140,54 @@ def block_hinge(A: np.ndarray, x: np.ndarray) -> float:
     return float(np.maximum(0.0, 1.0 + A @ x).sum()) if len(A) else 0.0
 
 
+def place_blocks(rows: DataFrame, block_ids: list[int]) -> DataFrame:
+    """Margin rows ``(block_id, a)`` with every block in a partition of its own."""
+    ids = F.array(*[F.lit(int(b)).cast("bigint") for b in block_ids])
+    place = (F.array_position(ids, F.col("block_id")) - 1).cast("int")
+    return rows.repartitionById(len(block_ids), place)
+
+
+def block_matrices(batches) -> dict[int, np.ndarray]:
+    """Each block's margin rows as one matrix, from the Arrow batches of a partition.
+
+    The list column is flattened straight into NumPy.
+    """
+    import pyarrow.compute as pc
+
+    parts: dict[int, list[np.ndarray]] = {}
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        col, keys = batch.column("a"), batch.column("block_id").to_numpy()
+        A = pc.list_flatten(col).to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(col), -1)
+        for b in np.unique(keys):
+            parts.setdefault(int(b), []).append(A[keys == b])
+    return {b: np.concatenate(found) for b, found in parts.items()}
+
+
 def local_update(blocks: DataFrame, v_by_block: dict[int, np.ndarray], rho: float,
                  x0_by_block: dict[int, np.ndarray] | None = None) -> DataFrame:
     """S1 for every block in parallel: ``(block_id, x, hinge at x, n_points)``.
 
-    ``blocks`` holds margin rows ``(block_id, a)``; ``v_by_block[b] = z - u_b``
-    and the optional warm starts ``x0_by_block`` are shipped in the task
-    closure (N small vectors).  Each group arrives as an Arrow table whose
-    list column is flattened straight into a NumPy matrix.  Blocks absent
-    from ``blocks`` have no points; the caller sets their ``x = z - u_b``.
+    ``blocks`` holds margin rows as ``place_blocks`` lays them out, so a round
+    needs neither a shuffle nor a sort; ``v_by_block[b] = z - u_b`` and the
+    optional warm starts ``x0_by_block`` are shipped in the task closure (N
+    small vectors).  Blocks absent from ``blocks`` have no points; the caller
+    sets their ``x = z - u_b``.
     """
     import pyarrow as pa
-    import pyarrow.compute as pc
 
-    def solve(table: "pa.Table") -> "pa.Table":
-        b = int(table.column("block_id")[0].as_py())
-        col = table.column("a").combine_chunks()
-        A = pc.list_flatten(col).to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(col), -1)
-        x0 = None if x0_by_block is None else x0_by_block.get(b)
-        x = solve_prox_hinge(A, np.asarray(v_by_block[b], dtype=np.float64), rho, x0=x0)
-        return pa.table({"block_id": pa.array([b], pa.int64()),
-                         "x": pa.array([x.tolist()], pa.list_(pa.float64())),
-                         "hinge": pa.array([block_hinge(A, x)], pa.float64()),
-                         "n_points": pa.array([len(A)], pa.int64())})
+    def solve(batches):
+        for b, A in block_matrices(batches).items():
+            x0 = None if x0_by_block is None else x0_by_block.get(b)
+            x = solve_prox_hinge(A, np.asarray(v_by_block[b], dtype=np.float64), rho, x0=x0)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([b], pa.int64()), pa.array([x.tolist()], pa.list_(pa.float64())),
+                 pa.array([block_hinge(A, x)], pa.float64()), pa.array([len(A)], pa.int64())],
+                ["block_id", "x", "hinge", "n_points"])
 
     ship_package(blocks.sparkSession)
-    wanted = list(v_by_block)
-    return (blocks.where(F.col("block_id").isin(wanted))
-            .groupBy("block_id").applyInArrow(solve, STATE_SCHEMA))
+    return blocks.where(F.col("block_id").isin(list(v_by_block))).mapInArrow(solve, STATE_SCHEMA)
 
 
 def consensus(X: np.ndarray, U: np.ndarray, z_old: np.ndarray, lam: float, rho: float,

@@ -122,7 +122,7 @@ def _local_solve(spark, tables_dir, ids, U, z, rho, n_shards: int = 5):
     X = np.array([v[b] for b in ids])
     hinge = 0.0
     pos = {b: i for i, b in enumerate(ids)}
-    for r in admm.local_update(m, v, rho).collect():
+    for r in admm.local_update(admm.place_blocks(m, ids), v, rho).collect():
         X[pos[int(r["block_id"])]] = np.asarray(r["x"])
         hinge += float(r["hinge"])
     return X, hinge
@@ -174,21 +174,26 @@ def admm_round(spark: SparkSession, tables_dir: str, run_id: int = 5502, iterati
 
 # -- training -------------------------------------------------------------
 
+def _save_run(spark, r: T.AdmmResult, out_dir: str) -> None:
+    T.history_frame(spark, r.history).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/history")
+    T.model_frame(spark, r.z).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
+
+
 def _train(spark, points, out_dir, **kw) -> T.AdmmResult:
     result = T.fit_svm(spark, points, state_path=f"{out_dir}/state", **kw)
-    T.history_frame(spark, result.history).coalesce(1).write.mode("overwrite").parquet(
-        f"{out_dir}/history")
-    T.model_frame(spark, result.z).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
+    _save_run(spark, result, out_dir)
     return result
 
 
-def fit_svm(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Consensus model ``(idx, weight)`` trained by ADMM with the default settings.
+def fit_svm(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
+    """Consensus model ``(idx, weight)`` trained by ADMM and finished to the minimizer.
 
-    Writes the per-round history, the state checkpoints and the model under ``out_dir``.
+    ``settings`` are those of ``svm_training.fit_svm``: ``lam``, ``rho``,
+    ``alpha``, ``abs_tol``, ``rel_tol``, ``max_iter``, ``n_shards``, ``accuracy``.
+    Writes the per-round history, the state of every round and the model under ``out_dir``.
     """
     out_dir = out_dir or new_work_dir(spark, "fit_svm")
-    r = _train(spark, _points(spark, tables_dir), out_dir)
+    r = _train(spark, _points(spark, tables_dir), out_dir, **settings)
     return T.model_frame(spark, r.z)
 
 
@@ -196,14 +201,14 @@ def fit_svm_history(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """The convergence record of a fresh ADMM run with the default settings:
     one row per round (objective, residuals, tolerances, stop test)."""
     out_dir = out_dir or new_work_dir(spark, "fit_svm_history")
-    _train(spark, _points(spark, tables_dir), out_dir)
+    _train(spark, _points(spark, tables_dir), out_dir, accuracy=None)
     return spark.read.parquet(f"{out_dir}/history")
 
 
-def block_mean(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Mean of the final block models, ``(idx, weight)``."""
+def block_mean(spark: SparkSession, tables_dir: str, out_dir: str | None = None, **settings) -> DataFrame:
+    """Mean of the final block models, ``(idx, weight)``; ``settings`` as for ``fit_svm``."""
     out_dir = out_dir or new_work_dir(spark, "block_mean")
-    r = _train(spark, _points(spark, tables_dir), out_dir)
+    r = _train(spark, _points(spark, tables_dir), out_dir, **settings)
     return T.model_frame(spark, r.block_mean)
 
 
@@ -221,8 +226,9 @@ def svm_train_accuracy(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def resume_svm_from_checkpoint(spark: SparkSession, tables_dir: str, run_id: int = 5501,
                                out_dir: str | None = None, lam: float = 1.0, rho: float = 1.0,
-                               alpha: float = 1.4, max_iter: int = 1000) -> DataFrame:
-    """Resume an interrupted run from its latest complete saved round.
+                               alpha: float = 1.4, max_iter: int = 1000,
+                               accuracy: float = 1e-3) -> DataFrame:
+    """Resume an interrupted run from its latest complete saved round and train to the minimizer.
 
     Partly saved rounds are ignored; the resumed rounds keep appending state
     under ``out_dir`` so a later stop can resume again.
@@ -240,10 +246,10 @@ def resume_svm_from_checkpoint(spark: SparkSession, tables_dir: str, run_id: int
     try:
         r = T.run_admm(spark, blocks, ids, width, lam, rho, alpha, max_iter, start_iter=it,
                        X=X, U=U, z=z, state_path=f"{out_dir}/state", run_id=run_id)
+        r = T.finish(blocks, r, lam, rho, accuracy)
     finally:
         blocks.unpersist()
-    T.history_frame(spark, r.history).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/history")
-    T.model_frame(spark, r.z).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
+    _save_run(spark, r, out_dir)
     return T.model_frame(spark, r.z, {"resumed_from": it})
 
 

@@ -4,7 +4,8 @@ The driver loop holds only the per-block state: N block models ``x_b``,
 scaled duals ``u_b`` and the consensus ``z``, each d+1 values, where N is
 the number of blocks (a parameter, not the data size).  Each round is one
 Spark job: the margin rows stay persisted on the executors, partitioned by
-block, and every block solves its proximal problem in a Pandas group.
+block, and every block solves its proximal problem in one task.
+The stop test leaves the model near the minimizer; ``finish`` takes it there.
 State is appended to a checkpoint table so an interrupted run can resume
 from its last complete round.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 from pyspark import StorageLevel
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from kestrel.operators import admm
 from kestrel.operators.points import block_of, margin_rows
+from kestrel.operators.svm_minimizer import minimize_hinge
 
 # Points per block above which the block count grows with the data, so one
-# Pandas group never has to hold an unbounded share of the points.
+# task never has to hold an unbounded share of the points.
 MAX_BLOCK_POINTS = 2_000_000
 
 HISTORY_SCHEMA = ("iter int, objective double, r_norm double, s_norm double, "
@@ -41,6 +43,7 @@ class AdmmResult:
     U: np.ndarray
     iterations: int
     history: list[tuple] = field(default_factory=list)
+    gap: float | None = None
 
     @property
     def block_mean(self) -> np.ndarray:
@@ -54,7 +57,7 @@ def auto_shards(n_points: int, n_shards: int) -> int:
 
 def prepare_blocks(points: DataFrame, n_shards: int,
                    layout: str = "shard") -> tuple[DataFrame, list[int], int]:
-    """Margin rows keyed by block, hash-partitioned by block and persisted.
+    """Margin rows keyed by block, one partition per block, persisted.
 
     ``layout='shard'``: one block per shard ``point_id mod n_shards`` holding
     both classes.  ``layout='class'``: one class per block,
@@ -77,7 +80,7 @@ def prepare_blocks(points: DataFrame, n_shards: int,
         raise ValueError("no valid points to train on")
     ids = sorted(int(r["block_id"]) for r in stats)
     width = max(int(r["w"]) for r in stats)
-    blocks = m.repartition(len(ids), "block_id").persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = admm.place_blocks(m, ids).persist(StorageLevel.MEMORY_AND_DISK)
     return blocks, ids, width
 
 
@@ -86,7 +89,7 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
              abs_tol: float = 1e-4, rel_tol: float = 1e-2, start_iter: int = 0,
              X: np.ndarray | None = None, U: np.ndarray | None = None,
              z: np.ndarray | None = None, state_path: str | None = None, run_id: int = 0,
-             save_every_s: float = 30.0) -> AdmmResult:
+             save_every_s: float = 5.0) -> AdmmResult:
     """Run ADMM rounds from the given state (zeros by default) until the stop
     test passes or ``max_iter`` rounds have run.
 
@@ -136,6 +139,25 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
     return AdmmResult(z=z, block_ids=block_ids, X=X, U=U, iterations=it, history=history)
 
 
+def finish(blocks: DataFrame, r: AdmmResult, lam: float, rho: float, accuracy: float) -> AdmmResult:
+    """Train on from the consensus model until it is within ``accuracy`` of the minimizer.
+
+    The stop test compares residuals with tolerances relative to the models'
+    size, which does not bound the distance to the minimizer.  The result is a
+    fixed point of the ADMM rounds: the duals are those that prove the
+    minimizer, and every block's model is its own solution under them.
+    """
+    best = minimize_hinge(blocks, r.z, lam, accuracy)
+    z = best.x
+    U = np.array([-best.pulls.get(b, np.zeros(len(z))) / rho for b in r.block_ids])
+    X = z - U                                            # blocks without points
+    pos = {b: i for i, b in enumerate(r.block_ids)}
+    v = {b: X[i] for b, i in pos.items()}
+    for row in admm.local_update(blocks, v, rho, {b: z for b in r.block_ids}).collect():
+        X[pos[int(row["block_id"])]] = np.asarray(row["x"])
+    return replace(r, z=z, X=X, U=U, gap=best.gap)
+
+
 def state_rows(run_id: int, iteration: int, block_ids: list[int], X: np.ndarray,
                U: np.ndarray, z: np.ndarray) -> list[tuple]:
     """One round's state as checkpoint rows (N rows)."""
@@ -164,12 +186,18 @@ def model_frame(spark: SparkSession, weights: np.ndarray, extra: dict | None = N
 def fit_svm(spark: SparkSession, points: DataFrame, lam: float = 1.0, rho: float = 1.0,
             alpha: float = 1.4, max_iter: int = 1000, abs_tol: float = 1e-4,
             rel_tol: float = 1e-2, n_shards: int = 5, state_path: str | None = None,
-            run_id: int = 0, save_every_s: float = 30.0, layout: str = "shard") -> AdmmResult:
-    """Train from ``u = z = 0`` on valid, de-duplicated points ``(point_id, features, label)``."""
+            run_id: int = 0, save_every_s: float = 5.0, layout: str = "shard",
+            accuracy: float | None = 1e-3) -> AdmmResult:
+    """Train from ``u = z = 0`` on valid, de-duplicated points ``(point_id, features, label)``.
+
+    ADMM rounds run to their stop test; then the model is finished to within
+    ``accuracy`` of the minimizer (``None`` leaves the last round's model).
+    """
     n = points.count()
     blocks, ids, width = prepare_blocks(points, auto_shards(n, n_shards), layout)
     try:
-        return run_admm(spark, blocks, ids, width, lam, rho, alpha, max_iter, abs_tol, rel_tol,
-                        state_path=state_path, run_id=run_id, save_every_s=save_every_s)
+        r = run_admm(spark, blocks, ids, width, lam, rho, alpha, max_iter, abs_tol, rel_tol,
+                     state_path=state_path, run_id=run_id, save_every_s=save_every_s)
+        return r if accuracy is None else finish(blocks, r, lam, rho, accuracy)
     finally:
         blocks.unpersist()

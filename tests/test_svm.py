@@ -4,6 +4,7 @@ import numpy as np
 
 from kestrel.operators import admm
 from kestrel.operators.points import margin_rows, valid_points
+from kestrel.plans import svm_jobs
 from kestrel.plans import svm_training as T
 
 
@@ -69,16 +70,39 @@ def test_fit_reaches_the_unique_minimizer(spark):
     pts, X, y = _two_clusters(spark)
     A = -y[:, None] * np.hstack([X, np.ones((len(y), 1))])
     exact = admm.solve_prox_hinge(A, np.zeros(4), 1.0)     # rho = 1/lambda, v = 0
-    # default tolerances: the stop test passes and z is close
-    r = T.fit_svm(spark, pts)
-    assert r.history[-1][-1], "stop test never passed"
-    assert [h[0] for h in r.history] == list(range(1, len(r.history) + 1))
-    assert np.abs(r.z - exact).max() < 0.05
-    # tighter tolerances: the same minimizer for any number of shards
     for n_shards in (5, 3):
-        r = T.fit_svm(spark, pts, n_shards=n_shards, abs_tol=1e-7, rel_tol=1e-5)
-        assert r.history[-1][-1]
+        r = T.fit_svm(spark, pts, n_shards=n_shards)
+        assert r.history[-1][-1], "stop test never passed"
+        assert [h[0] for h in r.history] == list(range(1, len(r.history) + 1))
         assert np.abs(r.z - exact).max() < 1e-3, n_shards
+        assert np.abs(r.block_mean - exact).max() < 1e-2, n_shards
+    # the rounds alone get there with tighter tolerances
+    r = T.fit_svm(spark, pts, abs_tol=1e-7, rel_tol=1e-5, accuracy=None)
+    assert r.history[-1][-1] and np.abs(r.z - exact).max() < 1e-3
+
+
+def _minimizer(points):
+    rows = np.array([r["a"] for r in margin_rows(points).collect()])
+    return admm.solve_prox_hinge(rows, np.zeros(rows.shape[1]), 1.0)
+
+
+def _near(weights, exact):
+    return (np.abs(weights - exact) <= np.maximum(0.01, 0.05 * np.abs(exact))).all()
+
+
+def test_trained_weights_are_near_the_minimizer(spark, sf_small, sf_mid):
+    for folder, shards in ((sf_small, 5), (sf_mid, 3)):
+        exact = _minimizer(svm_jobs._points(spark, folder))
+        model = svm_jobs.fit_svm(spark, folder, n_shards=shards, max_iter=10).orderBy("idx").collect()
+        assert _near(np.array([r["weight"] for r in model]), exact)
+    mean = svm_jobs.block_mean(spark, sf_small, max_iter=10).orderBy("idx").collect()
+    assert _near(np.array([r["weight"] for r in mean]), _minimizer(svm_jobs._points(spark, sf_small)))
+
+
+def test_resumed_run_reaches_the_minimizer(spark, sf_mid):
+    model = svm_jobs.resume_svm_from_checkpoint(spark, sf_mid, max_iter=5).orderBy("idx").collect()
+    assert {r["resumed_from"] for r in model} == {37}
+    assert _near(np.array([r["weight"] for r in model]), _minimizer(svm_jobs._points(spark, sf_mid)))
 
 
 def test_valid_points_filters_and_dedupes(spark):
@@ -106,7 +130,8 @@ def test_warm_start_gives_the_same_minimizer():
 
 def test_every_round_state_is_saved(spark, tmp_out):
     pts, _, _ = _two_clusters(spark, n=120, seed=3)
-    r = T.fit_svm(spark, pts, state_path=f"{tmp_out}/state", run_id=9, save_every_s=0.5)
+    r = T.fit_svm(spark, pts, state_path=f"{tmp_out}/state", run_id=9, save_every_s=0.5,
+                  accuracy=None)
     saved = spark.read.parquet(f"{tmp_out}/state")
     rounds = sorted(x["iteration"] for x in saved.select("iteration").distinct().collect())
     assert rounds == list(range(1, r.iterations + 1))
