@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.functions.hashing import bucket
 from kestrel.operators import factors as FX
 from kestrel.operators import sgd
 from kestrel.operators.ratings import (build_cells, observed_cells, rating_counts, shape_of,
@@ -38,36 +39,67 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-# Ratings per DSGD/SGD block the automatic block count aims for: a block's
-# ratings and vectors are held by one Pandas group.
+# Ratings that one task trains on at once: it holds them and their vectors in memory.
 TARGET_BLOCK_RATINGS = 4_000_000
+DSGD_BLOCKS = 4
 
 
 def auto_blocks(n_ratings: int, minimum: int = 4) -> int:
-    """Blocks per axis so that a block (1/B^2 of the ratings) stays bounded."""
+    """Ranges per axis so that a sweep's block (1/B^2 of the ratings) stays bounded."""
     return max(minimum, math.ceil(math.sqrt(n_ratings / TARGET_BLOCK_RATINGS)))
 
 
+def auto_parts(n_ratings: int, n_blocks: int) -> int:
+    """Parts per axis of a stratum's block, so that one task's ratings stay bounded."""
+    return max(1, math.ceil(math.sqrt(n_ratings / TARGET_BLOCK_RATINGS) / n_blocks))
+
+
 def stratum_seed(seed: int, iteration: int) -> int:
     """Seed of iteration ``t``'s random stratum: a fresh, repeatable value."""
     return (int(seed) * 1_000_003 + int(iteration)) % (2 ** 31 - 1)
 
 
 def dsgd_iteration(ratings: DataFrame, factors: DataFrame, n_blocks: int, key: int,
-                   layout: str, n_done: int, decay: float, lam: float) -> tuple[DataFrame, DataFrame]:
+                   layout: str, n_done: int, decay: float, lam: float,
+                   n_parts: int = 1, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
     """One DSGD iteration: ``(stratum, updated factors)``.
 
     ``layout='hash'`` draws a random stratum from ``key`` (a seed);
     ``layout='modular'`` takes stratum number ``key`` of the cyclic layout.
+
+    With ``n_parts`` = P > 1, the rows and columns of every block are dealt into
+    P parts, and P rounds train the block's P x P pieces: in each round every
+    row part meets another column part, so no vector is shared.  The whole
+    stratum is trained as before, but a task holds 1/P^2 of a block, and a hot
+    movie's ratings are spread over the rounds.  Each round's factors are
+    written under ``work_dir``.
     """
     blk = block_fn(n_blocks, key, layout)
     stratum = select_stratum(ratings, n_blocks, key, layout)
     f = factors.withColumn("block_id", blk(F.col("side"), F.col("id")))
-    return stratum, sgd.dsgd_pass(stratum, f, n_done, decay, lam)
+    if n_parts == 1:
+        return stratum, sgd.dsgd_pass(stratum, f, n_done, decay, lam)
+    part = lambda side, c: bucket(n_parts, F.lit("part"), F.lit(int(key)), side, c)
+    dealt = stratum.withColumn("row_part", part(F.lit("row"), F.col("row_id"))).withColumn(
+        "shift", F.pmod(part(F.lit("col"), F.col("col_id")) - F.col("row_part"), F.lit(n_parts)))
+    sizes = {r["shift"]: r["count"] for r in dealt.groupBy("shift").count().collect()}
+    f = factors
+    for shift in range(n_parts):
+        pieces = dealt.where(F.col("shift") == shift).withColumn(
+            "block_id", F.col("block_id") * n_parts + F.col("row_part"))
+        own = part(F.col("side"), F.col("id"))
+        meets = F.when(F.col("side") == "row", own).otherwise(F.pmod(own - shift, F.lit(n_parts)))
+        f = f.withColumn("block_id", blk(F.col("side"), F.col("id")) * n_parts + meets)
+        # a block's step sizes go on from the ratings it has trained in earlier rounds
+        f = sgd.dsgd_pass(pieces, f, n_done, decay, lam)
+        n_done += sizes.get(shift, 0) // n_blocks
+        if shift < n_parts - 1:
+            f = _materialize(f, f"{work_dir}/part={shift}")
+    return stratum, f
 
 
 def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations: int = 5,
-             n_blocks: int | None = None, rank: int = 8, decay: float = 0.6, lam: float = 0.1,
+             n_blocks: int = DSGD_BLOCKS, rank: int = 8, decay: float = 0.6, lam: float = 0.1,
              seed: int = 1, schedule: str = "random", start: DataFrame | None = None,
              start_iter: int = 0, n_done: int | None = None) -> FitResult:
     """Distributed stratified SGD.
@@ -77,13 +109,13 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
     iteration t trains stratum ``t mod B`` of a fixed layout, so B
     iterations visit every rating once.  The observed squared error is
     reported after every iteration; a non-finite error stops the run.
-    ``start``/``start_iter`` resume from saved factors.  ``n_blocks=None``
-    picks ``B`` from the data size (``auto_blocks``).
+    ``start``/``start_iter`` resume from saved factors.  ``n_blocks`` alone
+    decides how much an iteration trains; blocks too large for a task are
+    trained in parts (see ``dsgd_iteration``).
     """
     v = valid_ratings(ratings).select("row_id", "col_id", "rating").persist(
         StorageLevel.MEMORY_AND_DISK)
-    if n_blocks is None:
-        n_blocks = auto_blocks(v.count())
+    n_parts = auto_parts(v.count(), n_blocks)
     counts = rating_counts(v)
     if start is None:
         n_rows, n_cols = shape_of(v)
@@ -103,7 +135,8 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
                      for t in range(1, start_iter + 1))
     history = []
     for t in range(start_iter + 1, start_iter + iterations + 1):
-        stratum, updated = dsgd_iteration(v, factors, n_blocks, key(t), layout, n_done, decay, lam)
+        stratum, updated = dsgd_iteration(v, factors, n_blocks, key(t), layout, n_done, decay, lam,
+                                          n_parts, f"{work_dir}/parts/iter={t}")
         n_updates = stratum.count()
         factors = _materialize(updated, f"{work_dir}/factors/iter={t}")
         err = FX.observed_sse(cells, factors.select("side", "id", "vec"), broadcast=small).first()
@@ -169,17 +202,25 @@ def sgd_sweep(spark: SparkSession, cells: DataFrame, factors: DataFrame, work_di
     return f
 
 
+def least_squares_start(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: int, rank: int,
+                        reg: float, seed: int, max_iter: int = 20) -> DataFrame:
+    """A vector for every id: the ALS solution of the sweeps' own objective, seeded values for ids without cells."""
+    solved = fit_als(spark, cells, rank, reg / 2.0, max_iter, seed).withColumnRenamed("vec", "solved")
+    return (FX.init_factors(spark, n_rows, n_cols, rank, seed).join(solved, ["side", "id"], "left")
+            .select("side", "id", F.coalesce("solved", "vec").alias("vec")))
+
+
 def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int = 20,
             steps: int = 5000, lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3,
             n_blocks: int | None = None, seed: int = 0, start: DataFrame | None = None,
-            solver: str = "sgd") -> FitResult:
+            solver: str = "sgd", rel_tol: float = 1e-2) -> FitResult:
     """Constant-step SGD sweeps over the positive cells until the penalized
-    loss falls below ``tol`` or ``steps`` sweeps have run.
+    loss is below ``tol`` or a sweep changes it by less than the share ``rel_tol``.
 
-    ``solver='als'`` minimizes the same objective (penalty charged per cell,
-    ``regParam = reg / 2``) by alternating least squares for ``steps``
-    iterations, which converges where constant-step sweeps would need
-    thousands of passes.
+    ``steps`` limits the sweeps.  From random vectors thousands would be
+    needed, so by default they start from the ALS solution of the same
+    objective (penalty charged per cell, ``regParam = reg / 2``).
+    ``solver='als'`` returns that solution after ``steps`` iterations.
     """
     cells = observed_cells(build_cells(ratings), "positive").persist(StorageLevel.MEMORY_AND_DISK)
     if solver == "als":
@@ -193,19 +234,26 @@ def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int =
         n_blocks = auto_blocks(cells.count())
     if start is None:
         n_rows, n_cols = shape_of(ratings)
-        start = FX.init_factors(spark, n_rows, n_cols, rank, seed)
+        start = least_squares_start(spark, cells, n_rows, n_cols, rank, reg, seed)
     f = _materialize(start.select("side", "id", "vec").withColumn("n", F.lit(0).cast("bigint")),
                      f"{work_dir}/sweep=0")
     small = max(FX.vector_bytes(f).values(), default=0) <= FX.BROADCAST_BYTES_LIMIT
+
+    def penalized_loss():
+        found = FX.regularized_loss(cells, f.select("side", "id", "vec"), reg, broadcast=small).first()
+        return float(found["loss"]), int(found["n_cells"])
+
+    before, _ = penalized_loss()
     history = []
     for s in range(1, steps + 1):
         f = sgd_sweep(spark, cells, f, f"{work_dir}/sweep={s}", lr, reg, n_blocks)
-        loss = FX.regularized_loss(cells, f.select("side", "id", "vec"), reg, broadcast=small).first()
-        history.append((s, float(loss["loss"]), int(loss["n_cells"])))
-        if not math.isfinite(loss["loss"]):
+        loss, n_cells = penalized_loss()
+        history.append((s, loss, n_cells))
+        if not math.isfinite(loss):
             raise FloatingPointError(f"SGD diverged at sweep {s}")
-        if loss["loss"] < tol:
+        if loss < tol or abs(before - loss) <= rel_tol * before:
             break
+        before = loss
     cells.unpersist()
     return FitResult(f.select("side", "id", "vec"), history, work_dir)
 

@@ -48,7 +48,7 @@ def _fit_dsgd(spark, tables_dir, out_dir, **kw) -> MF.FitResult:
     return MF.fit_dsgd(spark, _ratings(spark, tables_dir), out_dir, **kw)
 
 
-def fit_dsgd(spark: SparkSession, tables_dir: str, iterations: int = 5, n_blocks: int | None = None,
+def fit_dsgd(spark: SparkSession, tables_dir: str, iterations: int = 5, n_blocks: int = MF.DSGD_BLOCKS,
              rank: int = 8, decay: float = 0.6, lam: float = 0.1, seed: int = 1,
              out_dir: str | None = None) -> DataFrame:
     """Factors ``(side, id, vec)`` after ``iterations`` random DSGD strata."""
@@ -60,7 +60,7 @@ def fit_dsgd(spark: SparkSession, tables_dir: str, iterations: int = 5, n_blocks
 
 
 def dsgd_error_history(spark: SparkSession, tables_dir: str, iterations: int = 5,
-                       n_blocks: int | None = None, rank: int = 8, decay: float = 0.6, lam: float = 0.1,
+                       n_blocks: int = MF.DSGD_BLOCKS, rank: int = 8, decay: float = 0.6, lam: float = 0.1,
                        seed: int = 1, out_dir: str | None = None) -> DataFrame:
     """``(iter, n_updates, sse, n_cells)`` after every DSGD iteration."""
     out_dir = out_dir or new_work_dir(spark, "dsgd_error_history")
@@ -70,7 +70,7 @@ def dsgd_error_history(spark: SparkSession, tables_dir: str, iterations: int = 5
 
 
 def resume_dsgd_from_snapshot(spark: SparkSession, tables_dir: str, run_id: int = 7102,
-                              total_iterations: int = 5, n_blocks: int | None = None, decay: float = 0.6,
+                              total_iterations: int = 5, n_blocks: int = MF.DSGD_BLOCKS, decay: float = 0.6,
                               lam: float = 0.1, seed: int = 1,
                               out_dir: str | None = None) -> DataFrame:
     """Continue a DSGD run from its latest complete snapshot to ``total_iterations``.
@@ -100,7 +100,7 @@ def resume_dsgd_from_snapshot(spark: SparkSession, tables_dir: str, run_id: int
 
 
 def train_dsgd_from_rating_files(spark: SparkSession, tables_dir: str, iterations: int = 5,
-                                 n_blocks: int | None = None, rank: int = 8, decay: float = 0.6,
+                                 n_blocks: int = MF.DSGD_BLOCKS, rank: int = 8, decay: float = 0.6,
                                  lam: float = 0.1, seed: int = 1,
                                  out_dir: str | None = None) -> DataFrame:
     """Parse the rating files, run DSGD, report the error per iteration and
@@ -128,26 +128,27 @@ def sgd_one_sweep(spark: SparkSession, tables_dir: str, lr: float = 0.0002, reg:
     return MF.sgd_sweep(spark, cells, start, out_dir, lr, reg, n_blocks).select("side", "id", "vec")
 
 
-def fit_sgd(spark: SparkSession, tables_dir: str, steps: int = 3, rank: int = 20,
-            lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3, n_blocks: int | None = None,
-            seed: int = 0, out_dir: str | None = None) -> DataFrame:
-    """Factors after constant-step sweeps (stop below ``tol`` or after ``steps``)."""
+def fit_sgd(spark: SparkSession, tables_dir: str, steps: int = 5000, rank: int = 20,
+            lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3, rel_tol: float = 1e-2,
+            n_blocks: int | None = None, seed: int = 0, out_dir: str | None = None) -> DataFrame:
+    """Factors after constant-step sweeps to their stop test."""
     out_dir = out_dir or new_work_dir(spark, "fit_sgd")
     r = MF.fit_sgd(spark, valid_ratings(_ratings(spark, tables_dir)), out_dir, rank, steps, lr,
-                   reg, tol, n_blocks, seed)
+                   reg, tol, n_blocks, seed, rel_tol=rel_tol)
     spark.createDataFrame(r.history, MF.SGD_HISTORY_SCHEMA).write.mode("overwrite").parquet(
         f"{out_dir}/history")
     return r.factors
 
 
-def train_sgd_from_rating_files(spark: SparkSession, tables_dir: str, steps: int = 3,
+def train_sgd_from_rating_files(spark: SparkSession, tables_dir: str, steps: int = 5000,
                                 rank: int = 20, lr: float = 0.0002, reg: float = 0.02,
-                                tol: float = 1e-3, n_blocks: int | None = None, seed: int = 0,
+                                tol: float = 1e-3, rel_tol: float = 1e-2,
+                                n_blocks: int | None = None, seed: int = 0,
                                 out_dir: str | None = None) -> DataFrame:
     """Parse the rating files and run constant-step SGD; returns the loss per sweep."""
     out_dir = out_dir or new_work_dir(spark, "train_sgd_from_rating_files")
     ratings = load_rating_files(spark, tables_dir, out_dir)
-    r = MF.fit_sgd(spark, ratings, f"{out_dir}/work", rank, steps, lr, reg, tol, n_blocks, seed)
+    r = MF.fit_sgd(spark, ratings, f"{out_dir}/work", rank, steps, lr, reg, tol, n_blocks, seed, rel_tol=rel_tol)
     factor_store.save_factors(r.factors, f"{out_dir}/factors")
     h = spark.createDataFrame(r.history, MF.SGD_HISTORY_SCHEMA)
     h.write.mode("overwrite").parquet(f"{out_dir}/history")

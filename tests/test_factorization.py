@@ -209,3 +209,24 @@ def test_resumed_dsgd_equals_uninterrupted_run(spark, sf_small, tmp_out):
     b = {(r["side"], r["id"]): r["vec"] for r in rest.factors.collect()}
     assert a == b
     assert [h[:2] for h in full.history[2:]] == [h[:2] for h in rest.history]
+
+
+def test_parts_of_a_block_train_the_whole_stratum(spark, sf_small, tmp_out):
+    v = MF.valid_ratings(spark.read.parquet(f"{sf_small}/ratings.parquet"))
+    start = MF.sgd.with_counts(FX.init_factors(spark, *MF.shape_of(v), 3, 1), MF.rating_counts(v)).persist()
+    old = {(r["side"], r["id"]): r["vec"] for r in start.collect()}
+
+    def moved(**parts):
+        _, after = MF.dsgd_iteration(v, start, 2, 5, "hash", 0, 0.6, 0.1, **parts)
+        after = {(r["side"], r["id"]): r["vec"] for r in after.collect()}
+        assert after.keys() == old.keys()
+        return {k for k in after if after[k] != old[k]}
+
+    assert moved() == moved(n_parts=3, work_dir=tmp_out)
+    start.unpersist()
+
+
+def test_sweeps_end_by_their_stop_test(spark, sf_small, tmp_out):
+    J.fit_sgd(spark, sf_small, steps=8, out_dir=tmp_out).count()
+    losses = [r["loss"] for r in spark.read.parquet(f"{tmp_out}/history").orderBy("sweep").collect()]
+    assert len(losses) < 8
