@@ -28,9 +28,12 @@ def _model(spark, tables_dir, model_id, width=WIDTH) -> dict:
 
 # -- delivered point files ------------------------------------------------
 
-def read_labeled_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed points from the delivered point lines (valid lines only)."""
-    return parse_point_lines(read_table(spark, tables_dir, "point_lines"))[0]
+def read_labeled_points(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed points from the valid point lines; the others go to ``out_dir/rejected`` with a reason."""
+    out_dir = out_dir or new_work_dir(spark, "read_labeled_points")
+    good, bad = parse_point_lines(read_table(spark, tables_dir, "point_lines"))
+    bad.write.mode("overwrite").parquet(f"{out_dir}/rejected")
+    return good
 
 
 def rejected_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,9 +263,7 @@ def train_svm_from_point_files(spark: SparkSession, tables_dir: str,
     Every valid line is one point, so repeated lines count again.
     """
     out_dir = out_dir or new_work_dir(spark, "train_svm_from_point_files")
-    good, bad = parse_point_lines(read_table(spark, tables_dir, "point_lines"))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/rejected")
-    pts = good.select("point_id", "features", "label")
+    pts = read_labeled_points(spark, tables_dir, out_dir).select("point_id", "features", "label")
     r = _train(spark, pts, out_dir)
     return T.model_frame(spark, r.z)
 
