@@ -213,7 +213,7 @@ def least_squares_start(spark: SparkSession, cells: DataFrame, n_rows: int, n_co
 def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int = 20,
             steps: int = 5000, lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3,
             n_blocks: int | None = None, seed: int = 0, start: DataFrame | None = None,
-            solver: str = "sgd", rel_tol: float = 1e-2) -> FitResult:
+            solver: str = "sgd", rel_tol: float = 1e-3) -> FitResult:
     """Constant-step SGD sweeps over the positive cells until the penalized
     loss is below ``tol`` or a sweep changes it by less than the share ``rel_tol``.
 

@@ -129,7 +129,7 @@ def sgd_one_sweep(spark: SparkSession, tables_dir: str, lr: float = 0.0002, reg:
 
 
 def fit_sgd(spark: SparkSession, tables_dir: str, steps: int = 5000, rank: int = 20,
-            lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3, rel_tol: float = 1e-2,
+            lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3, rel_tol: float = 1e-3,
             n_blocks: int | None = None, seed: int = 0, out_dir: str | None = None) -> DataFrame:
     """Factors after constant-step sweeps to their stop test."""
     out_dir = out_dir or new_work_dir(spark, "fit_sgd")
@@ -142,7 +142,7 @@ def fit_sgd(spark: SparkSession, tables_dir: str, steps: int = 5000, rank: int =
 
 def train_sgd_from_rating_files(spark: SparkSession, tables_dir: str, steps: int = 5000,
                                 rank: int = 20, lr: float = 0.0002, reg: float = 0.02,
-                                tol: float = 1e-3, rel_tol: float = 1e-2,
+                                tol: float = 1e-3, rel_tol: float = 1e-3,
                                 n_blocks: int | None = None, seed: int = 0,
                                 out_dir: str | None = None) -> DataFrame:
     """Parse the rating files and run constant-step SGD; returns the loss per sweep."""

@@ -175,7 +175,8 @@ def test_observed_init_matches_dense_vectors(spark):
 
 def test_als_solver_lowers_the_constant_step_objective(spark, sf_small, tmp_out):
     ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
-    sgd = MF.fit_sgd(spark, ratings, f"{tmp_out}/s", rank=4, steps=1)
+    seeded = FX.init_factors(spark, *MF.shape_of(ratings), 4, 0)
+    sgd = MF.fit_sgd(spark, ratings, f"{tmp_out}/s", rank=4, steps=1, start=seeded)
     als = MF.fit_sgd(spark, ratings, f"{tmp_out}/a", rank=4, steps=10, solver="als")
     assert als.history[-1][1] < sgd.history[-1][1]
 
