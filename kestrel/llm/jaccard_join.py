@@ -26,10 +26,10 @@ THRESHOLD = 0.8
 ROWS, BANDS = 5, 25
 #: MinHash values compared between two decisions, and the probability below which a pair is dropped.
 STEP, TOLERANCE = 25, 1e-4
-#: Up to this many texts, a bucket's pairs are listed as rows and a class's pairs are all compared.
+#: Up to this many texts, the pairs of a bucket or class are listed as rows; larger ones are compared in blocks.
 SMALL_GROUP = 16
-#: Members of a large bucket compared at once in one task.
-BLOCK = 512
+#: Texts, and bytes of text, that a block holds on average; one task compares two blocks.
+BLOCK, BLOCK_BYTES = 512, 8 << 20
 
 _MULTIPLIERS = np.random.default_rng(7).integers(1, 1 << 63, ROWS * BANDS, dtype=np.uint64) | np.uint64(1)
 
@@ -115,8 +115,46 @@ def prune_pairs(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.select("a", "b", "sign_a", "sign_b").mapInArrow(prune, "a long, b long")
 
 
+def _sets_of(column: pa.Array) -> list[np.ndarray]:
+    """The set of shingles of each text, hashed in pieces of bounded size."""
+    sets = []
+    for start, stop in words.pieces(column):
+        runs, at = shingle_sets(words.split_words(column.slice(start, stop - start), words.BY_LETTERS_AND_DIGITS, True))
+        sets += [np.unique(runs[a:b]) for a, b in zip(at[:-1], at[1:])]
+    return sets
+
+
+def _links_of_blocks(table: pa.Table, needed: list[tuple[int, int]], threshold: float, apart: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of every link between two blocks of a group; only between different components if ``apart``."""
+    nodes, parts = table["node"].to_numpy(), table["component"].to_numpy()
+    signs, own = _signatures(table["signature"]), table["own"].to_numpy()
+    first, second = table["i"][0].as_py(), table["j"][0].as_py()
+    left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
+    sets = _sets_of(words.string_column(table["text"].combine_chunks()))
+    sizes = np.array([len(x) for x in sets])
+    starts = np.cumsum(sizes) - sizes
+    known, shingles = np.unique(np.concatenate(sets), return_inverse=True)
+    found_a, found_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for x in left:
+        alive = right[parts[right] != parts[x]] if apart else right
+        if first == second:
+            alive = alive[alive > x]
+        matches = np.zeros(len(alive), int)
+        for n, least in needed:
+            matches = matches + (signs[alive, n - STEP:n] == signs[x, n - STEP:n]).sum(1)
+            alive, matches = alive[matches >= least], matches[matches >= least]
+        if len(alive):
+            marked = np.zeros(len(known), np.int64)
+            marked[shingles[starts[x]:starts[x] + sizes[x]]] = 1
+            common = np.add.reduceat(marked[shingles], starts)[alive]
+            alive = alive[common >= threshold * (sizes[x] + sizes[alive] - common)]
+        found_a.append(np.full(len(alive), nodes[x]))
+        found_b.append(nodes[alive])
+    return np.concatenate(found_a), np.concatenate(found_b)
+
+
 def _compare_blocks(threshold: float):
-    """Compares two blocks of one large bucket and returns the links between different components.
+    """Returns the links between different components in two blocks of one large bucket.
 
     Near copies just below the threshold survive pruning in great numbers, so
     they are compared exactly here, and only links leave the task.
@@ -124,38 +162,23 @@ def _compare_blocks(threshold: float):
     needed = least_matches(threshold)
 
     def compare(table: pa.Table) -> pa.Table:
-        nodes, parts = table["node"].to_numpy(), table["component"].to_numpy()
-        signs, own = _signatures(table["signature"]), table["own"].to_numpy()
-        first, second = table["i"][0].as_py(), table["j"][0].as_py()
-        left, right = np.flatnonzero(own == first), np.flatnonzero(own == second)
-        found = words.split_words(words.string_column(table["text"].combine_chunks()), words.BY_LETTERS_AND_DIGITS, True)
-        runs, at = shingle_sets(found)
-        sets = [np.unique(runs[a:b]) for a, b in zip(at[:-1], at[1:])]
-        sizes = np.array([len(x) for x in sets])
-        starts = np.cumsum(sizes) - sizes
-        known, shingles = np.unique(np.concatenate(sets), return_inverse=True)
-        found_a, found_b = [], []
-        for x in left:
-            alive = right[parts[right] != parts[x]]
-            if first == second:
-                alive = alive[alive > x]
-            matches = np.zeros(len(alive), int)
-            for n, least in needed:
-                matches = matches + (signs[alive, n - STEP:n] == signs[x, n - STEP:n]).sum(1)
-                alive, matches = alive[matches >= least], matches[matches >= least]
-            if len(alive):
-                marked = np.zeros(len(known), np.int64)
-                marked[shingles[starts[x]:starts[x] + sizes[x]]] = 1
-                common = np.add.reduceat(marked[shingles], starts)[alive]
-                alive = alive[common >= threshold * (sizes[x] + sizes[alive] - common)]
-            found_a.append(np.full(len(alive), nodes[x]))
-            found_b.append(nodes[alive])
-        a, b = (np.concatenate([*f, np.zeros(0, np.int64)]) for f in (found_a, found_b))
-        return pa.table({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
+        a, b = _links_of_blocks(table, needed, threshold, apart=True)
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     return compare
 
 
+def _count_blocks(threshold: float):
+    """Counts the links that each text has between two blocks of one large class; no pair leaves the task."""
+    needed = least_matches(threshold)
+
+    def count(table: pa.Table) -> pa.Table:
+        nodes, links = np.unique(np.concatenate(_links_of_blocks(table, needed, threshold, apart=False)), return_counts=True)
+        return pa.table({"node": nodes, "n_links": links.astype(np.int64)})
+
+    return count
+
+
 def verify_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a, b`` whose shingle sets reach the threshold, compared exactly.  ``texts`` has ``node, text``."""
     def verify(batches):
@@ -180,14 +203,14 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, threshold: floa
 
     ``text_key`` is ``xxhash64(text)``.  Texts whose shingle sets are at least
     ``threshold`` similar are linked, and linked texts share a class, directly
-    or through others.  ``n_links`` counts the other texts a text was
-    found similar to: all of them in a class of up to ``SMALL_GROUP`` texts, and
-    in larger classes those it was directly compared with.
+    or through others.  ``n_links`` counts all other texts that a text is
+    similar to.
 
     Every text is first compared with the leader of each of its buckets, which
     differs by band.  Pairs that share a bucket but not yet a class are compared
-    next, so classes are complete, and a large group of near copies never
-    spreads into all its pairs.
+    next, so classes are complete.  Links are then counted inside each class.
+    Tasks compare large classes block by block and return only counts, so a
+    large group of near copies never spreads into all its pairs.
     """
     ship_package(spark)
     work = new_work_dir(spark, "jaccard-join")
@@ -222,6 +245,18 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, threshold: floa
         pairs = pairs.filter("x.component != y.component") if apart else pairs
         return pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
 
+    def in_blocks(groups: DataFrame, name: str):
+        """Deals the nodes of each ``group`` into blocks, and groups every two blocks of it for one task."""
+        signed_texts = nodes.select("node", "signature").join(texts_of(groups.select("node"), f"{name}-texts"), "node")
+        groups.join(signed_texts, "node").write.parquet(f"{work}/{name}")
+        filed = spark.read.parquet(f"{work}/{name}")
+        blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+        dealt = (filed.join(filed.groupBy("group").agg(blocks.alias("blocks")), "group")
+                 .withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))))
+        return dealt.select("group", "node", "component", "signature", "text", "own", F.least("own", "other").alias("i"),
+                            F.greatest("own", "other").alias("j")).groupBy("group", "i", "j")
+
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("signature", 1 + 4 * ROWS * b, 4 * ROWS)) for b in range(BANDS)])
     members = nodes.select("node", F.posexplode(bands).alias("band", "bucket"))
     order = F.struct(F.xxhash64("node", "band").alias("order"), "node")
@@ -239,24 +274,27 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, threshold: floa
     mixed = spark.read.parquet(f"{work}/mixed")
     member = F.struct("node", "component")
     small = mixed.filter(F.col("n") <= SMALL_GROUP).groupBy("bucket").agg(F.array_sort(F.collect_list(member)).alias("own"))
-    blocks = F.ceil(F.col("n") / BLOCK)
-    large = mixed.filter(F.col("n") > SMALL_GROUP)
-    dealt = (large.join(nodes.select("node", "signature").join(texts_of(large.select("node"), "large-texts"), "node"), "node")
-             .withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-             .select("bucket", "node", "component", "signature", "text", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    dealt.groupBy("bucket", "i", "j").applyInArrow(_compare_blocks(threshold), "a long, b long").distinct().write.parquet(f"{work}/large-links")
+    large = mixed.filter(F.col("n") > SMALL_GROUP).select(F.col("bucket").alias("group"), "node", "component")
+    (in_blocks(large, "large-buckets").applyInArrow(_compare_blocks(threshold), "a long, b long").distinct()
+     .write.parquet(f"{work}/large-links"))
     rest = verified(pruned(pairs_within(small, apart=True)), "small-links").unionByName(spark.read.parquet(f"{work}/large-links"))
     if not rest.isEmpty():
         links = links.unionByName(rest).distinct()
         classes = connected_components(spark, links, f"{work}/classes")
 
-    # Small classes: compare the pairs that were not linked so far, for the number of links.
-    sizes = classes.groupBy("component").count().filter(F.col("count").between(3, SMALL_GROUP))
-    few = classes.join(sizes.select("component"), "component")
+    # Count the links inside each class; the two texts of a pair have one each.
+    classes.join(classes.groupBy("component").agg(F.count("*").alias("n")), "component").write.parquet(f"{work}/sized")
+    sized = spark.read.parquet(f"{work}/sized")
+    few = sized.filter(F.col("n").between(3, SMALL_GROUP))
     every = pairs_within(few.groupBy("component").agg(F.array_sort(F.collect_list(member)).alias("own")), apart=False)
-    links = links.unionByName(verified(every.join(links, ["a", "b"], "left_anti"), "other-links"))
-    degrees = links.select(F.col("a").alias("node")).union(links.select("b")).groupBy("node").agg(F.count("*").alias("n_links"))
+    linked = links.join(few.select(F.col("node").alias("a")), "a", "left_semi").select("a", "b")
+    linked = linked.unionByName(verified(every.join(links, ["a", "b"], "left_anti"), "other-links"))
+    many = sized.filter(F.col("n") > SMALL_GROUP).select(F.col("component").alias("group"), "node", "component")
+    counted = in_blocks(many, "large-classes").applyInArrow(_count_blocks(threshold), "node long, n_links long")
+    one = F.lit(1).cast("long").alias("n_links")
+    degrees = (linked.select(F.col("a").alias("node"), one).union(linked.select("b", one))
+               .union(sized.filter("n = 2").select("node", one)).union(counted)
+               .groupBy("node").agg(F.sum("n_links").alias("n_links")))
     known = classes.join(degrees, "node")
     return (signed.select("text_key", "node").distinct().join(known, "node", "left")
             .select("text_key", "node", F.coalesce("component", "node").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")))

@@ -137,6 +137,7 @@ def edited(text, n):
 @pytest.mark.parametrize("small_group", [16, 2])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, small_group):
     monkeypatch.setattr(jaccard_join, "SMALL_GROUP", small_group)
+    monkeypatch.setattr(jaccard_join, "BLOCK", 3)
     bases = [prose(120) for _ in range(12)]
     texts = [edited(b, k) for b in bases for k in (0, 0, 1, 2, 3, 3, 4)] + [b.upper() + "!" for b in bases[:3]] + ["two words", "Two words.", "", None]
     sets = [shingles(t) for t in texts]
@@ -147,9 +148,8 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, small_group):
             name[i] = name[j] = min(name[i], name[j])
     found = by_id(jaccard_join.near_duplicates(spark, documents(spark, texts)))
     assert [found[i]["class_id"] for i in range(len(texts))] == name
-    if small_group == 16:
-        other = [len({frozenset(sets[j]) for j in range(len(texts)) if j != i and (max(i, j), min(i, j)) in links} - {frozenset(sets[i])}) for i in range(len(texts))]
-        assert [found[i]["n_links"] for i in range(len(texts))] == other
+    other = [len({frozenset(sets[j]) for j in range(len(texts)) if j != i and (max(i, j), min(i, j)) in links} - {frozenset(sets[i])}) for i in range(len(texts))]
+    assert [found[i]["n_links"] for i in range(len(texts))] == other
     assert {r["doc_id"] for r in jaccard_join.one_per_class(spark, documents(spark, texts)).collect()} == set(name)
 
 
