@@ -62,8 +62,11 @@ class SvdResult:
 
 def truncated_svd(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: int,
                   k: int = 20) -> SvdResult:
-    """Top ``k`` singular triplets of the ``n_rows x n_cols`` cell matrix."""
-    from pyspark.mllib.linalg import Vectors
+    """Top ``k`` singular triplets of the ``n_rows x n_cols`` cell matrix.
+
+    A matrix of lower rank has singular values of 0 with zero vectors.
+    """
+    from pyspark.mllib.linalg import DenseMatrix, Vectors
     from pyspark.mllib.linalg.distributed import IndexedRow, IndexedRowMatrix
 
     if k < 1 or k >= min(n_rows, n_cols):
@@ -96,8 +99,16 @@ def truncated_svd(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: in
         svd = mat.computeSVD(k, computeU=False)
         sigma = svd.s.toArray()
         V = svd.V.toArray()                              # n_short x k, on the driver
-    if len(sigma) < k or sigma[k - 1] <= sigma[0] * 1e-12:
-        raise ValueError(f"matrix has rank below k = {k}")
+    found = len(sigma)
+    sigma, V = np.pad(sigma, (0, k - found)), np.pad(V, ((0, 0), (0, k - found)))
+    if sigma[-1] <= 1e-6 * sigma[0]:
+        # Squaring hides such small values; |A v| shows them, and which are zero.
+        products = mat.multiply(DenseMatrix(n_short, k, V.flatten(order="F").tolist())).rows
+        sigma = np.sqrt(products.map(lambda r: r.vector.toArray() ** 2).fold(np.zeros(k), lambda a, b: a + b))
+        order = np.argsort(-sigma, kind="stable")
+        sigma, V = sigma[order], V[:, order]
+        missing = sigma <= 1e-12 * sigma[0]
+        sigma[missing], V[:, missing] = 0.0, 0.0
     # deterministic signs: the largest entry of each short-side vector is positive
     signs = np.sign(V[np.abs(V).argmax(axis=0), np.arange(k)])
     signs[signs == 0] = 1.0
@@ -105,8 +116,7 @@ def truncated_svd(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: in
     short_vecs = spark.createDataFrame(
         [(i + 1, V[i].tolist()) for i in range(n_short) if np.any(V[i] != 0)],
         "id bigint, vec array<double>")
-    from pyspark.mllib.linalg import DenseMatrix
-    proj = V / sigma[None, :]                            # U = A V diag(1/sigma)
+    proj = V / np.where(sigma > 0, sigma, 1.0)           # U = A V diag(1/sigma)
     U = mat.multiply(DenseMatrix(n_short, k, proj.flatten(order="F").tolist()))
     long_vecs = U.rows.map(
         lambda r: (int(r.index) + 1, [float(a) for a in r.vector.toArray()])
@@ -116,6 +126,18 @@ def truncated_svd(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: in
     return SvdResult(sigma, long_vecs, short_vecs, jrows)
 
 
+def with_fixed_signs(factors: DataFrame) -> DataFrame:
+    """The singular vectors ``(side, id, vec)`` with the largest entry of each left one positive.
+
+    Of entries equally large the one with the smallest id counts.  Both sides of
+    a component turn together.
+    """
+    largest = (factors.where("side = 'row'").select("id", F.posexplode("vec").alias("at", "x")).groupBy("at")
+               .agg(F.max_by("x", F.struct(F.abs("x"), -F.col("id"))).alias("x")).orderBy("at").collect())
+    signs = F.array(*[F.lit(-1.0 if r["x"] < 0 else 1.0) for r in largest])
+    return factors.withColumn("vec", F.zip_with("vec", signs, lambda x, sign: x * sign))
+
+
 def svd_error(cells: DataFrame, result: SvdResult) -> DataFrame:
     """``(n_cells, sse)`` of the rank-k reconstruction over non-zero cells only."""
     s = [float(x) for x in result.sigma]

@@ -1,4 +1,4 @@
-"""Jobs that put factor models to use: accuracy on held-out ratings, vectors for new users."""
+"""Jobs that put factor models to use: held-out accuracy, vectors for new users, recommendations."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from kestrel.config import new_work_dir
 from kestrel.functions.vectors import dot
 from kestrel.operators import factors as FX
 from kestrel.operators.ratings import valid_ratings
+from kestrel.operators.recommendation import recommend_unrated
 from kestrel.plans import factorization as MF
+from kestrel.plans.snapshot_jobs import SAVED_VECTORS_SQL
 from kestrel.sources import factor_store
 from kestrel.sources.tables import read_table
 
@@ -70,3 +72,23 @@ def fold_in_new_users(spark: SparkSession, tables_dir: str, run_id: int = 7101,
 
     return (new.groupBy("col_id").agg(F.array(*products, *targets).alias("sums"), F.count("*").alias("n_ratings"))
             .select("col_id", solve("sums").alias("vec"), "n_ratings"))
+
+
+def recommend_unrated_movies(spark: SparkSession, tables_dir: str, run_id: int = 7101, iteration: int = 5,
+                             n: int = 10) -> DataFrame:
+    """``(col_id, rank, row_id, prediction)``: the ``n`` movies that each user with a saved vector hasn't rated
+    and is predicted to rate highest."""
+    saved = FX.snapshot_factors(read_table(spark, tables_dir, "factor_snapshots"), run_id, iteration).where("id >= 1")
+    return recommend_unrated(read_table(spark, tables_dir, "ratings"), saved, n)
+
+
+# Reference SQL (DuckDB dialect) for the default snapshot and n = 10.
+RECOMMEND_UNRATED_MOVIES_SQL = f"""
+WITH f AS ({SAVED_VECTORS_SQL}),
+     r AS (SELECT DISTINCT row_id, col_id FROM ratings WHERE row_id >= 1 AND col_id >= 1 AND isfinite(rating)),
+     p AS (SELECT h.id AS col_id, w.id AS row_id, list_dot_product(w.vec, h.vec) AS prediction
+           FROM f w JOIN f h ON w.side = 'row' AND h.side = 'col' AND w.id >= 1 AND h.id >= 1)
+SELECT col_id, row_number() OVER (PARTITION BY col_id ORDER BY prediction DESC, row_id)::INTEGER AS rank,
+       row_id, prediction
+FROM p ANTI JOIN r USING (row_id, col_id) QUALIFY rank <= 10
+"""

@@ -79,10 +79,10 @@ WHERE len(s.vec) = m.rank
   AND list_bool_and(list_transform(s.vec, lambda x: coalesce(isfinite(x), false)))
 """
 
-_SNAP_SQL = f"SELECT side, id, vec FROM ({_USABLE_SQL}) WHERE run_id = 7101 AND iteration = 5"
+SAVED_VECTORS_SQL = f"SELECT side, id, vec FROM ({_USABLE_SQL}) WHERE run_id = 7101 AND iteration = 5"
 
 PREDICT_CELLS_SQL = f"""
-WITH c AS ({_CELLS_SQL}), f AS ({_SNAP_SQL})
+WITH c AS ({_CELLS_SQL}), f AS ({SAVED_VECTORS_SQL})
 SELECT c.row_id, c.col_id, c.rating, list_dot_product(w.vec, h.vec) AS prediction,
        c.rating - list_dot_product(w.vec, h.vec) AS residual
 FROM c JOIN f w ON w.side = 'row' AND w.id = c.row_id
@@ -91,7 +91,7 @@ WHERE c.rating <> 0
 """
 
 OBSERVED_SSE_SQL = f"""
-WITH c AS ({_CELLS_SQL}), f AS ({_SNAP_SQL}),
+WITH c AS ({_CELLS_SQL}), f AS ({SAVED_VECTORS_SQL}),
      j AS (SELECT c.rating, w.vec AS w, h.vec AS h FROM c
            LEFT JOIN f w ON w.side = 'row' AND w.id = c.row_id
            LEFT JOIN f h ON h.side = 'col' AND h.id = c.col_id WHERE c.rating <> 0)
@@ -103,7 +103,7 @@ FROM j
 """
 
 REGULARIZED_LOSS_SQL = f"""
-WITH c AS ({_CELLS_SQL}), f AS ({_SNAP_SQL})
+WITH c AS ({_CELLS_SQL}), f AS ({SAVED_VECTORS_SQL})
 SELECT coalesce(sum(pow(c.rating - list_dot_product(w.vec, h.vec), 2)
            + 0.01 * (list_dot_product(w.vec, w.vec) + list_dot_product(h.vec, h.vec))), 0) AS loss,
        count(*) AS n_cells
@@ -114,13 +114,13 @@ WHERE c.rating > 0
 
 ORDERED_FACTORS_SQL = f"""
 SELECT id, (i - 1)::INTEGER AS factor, vec[i] AS value
-FROM ({_SNAP_SQL}), range(1, 65) t(i)
+FROM ({SAVED_VECTORS_SQL}), range(1, 65) t(i)
 WHERE side = 'row' AND id >= 1 AND i <= len(vec)
 ORDER BY id, factor
 """
 
 RECONSTRUCT_SQL = f"""
-WITH f AS ({_SNAP_SQL})
+WITH f AS ({SAVED_VECTORS_SQL})
 SELECT w.id AS row_id, h.id AS col_id, list_dot_product(w.vec, h.vec) AS prediction
 FROM f w JOIN f h ON w.side = 'row' AND h.side = 'col' AND w.id BETWEEN 1 AND 5
 """

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kestrel.config import new_work_dir
 from kestrel.operators import svd as SV
-from kestrel.operators.ratings import build_cells, shape_of
+from kestrel.operators.ratings import build_cells, id_sides, shape_of, valid_ratings
 from kestrel.plans.file_jobs import load_rating_files
 from kestrel.sources.factor_store import save_factors
 from kestrel.sources.tables import read_table
@@ -27,11 +28,27 @@ def truncated_svd(spark: SparkSession, tables_dir: str, k: int = 20,
     """``(component, sigma)``; the left and right singular vectors are saved
     as per-id factor tables under ``out_dir``."""
     out_dir = out_dir or new_work_dir(spark, "truncated_svd")
-    _, res, _, _ = _decompose(spark, read_table(spark, tables_dir, "ratings"), k, out_dir)
+    cells, res, _, _ = _decompose(spark, read_table(spark, tables_dir, "ratings"), k, out_dir)
     res.release()
+    cells.unpersist()
     return res.spectrum(spark)
 
 
+def svd_singular_vectors(spark: SparkSession, tables_dir: str, k: int = 20,
+                         out_dir: str | None = None) -> DataFrame:
+    """``(side, id, vec)``: the entries of every rated movie (``row``) and rating user (``col``) in the ``k``
+    left and right singular vectors, by falling singular value.  The largest entry of a left vector is positive."""
+    out_dir = out_dir or new_work_dir(spark, "svd_singular_vectors")
+    ratings = read_table(spark, tables_dir, "ratings")
+    cells, res, _, _ = _decompose(spark, ratings, k, out_dir)
+    res.release()
+    cells.unpersist()
+    vectors = SV.with_fixed_signs(spark.read.parquet(f"{out_dir}/singular_vectors").select("side", "id", "vec"))
+    zeros = F.array_repeat(F.lit(0.0), k)
+    return (id_sides(valid_ratings(ratings)).select("side", "id").distinct().join(vectors, ["side", "id"], "left")
+            .select("side", "id", F.coalesce("vec", zeros).alias("vec")))
+
+
 def svd_error(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """``(k, n_cells, sse)`` of the rank-k reconstruction on the non-zero cells."""
     cells, res, _, _ = _decompose(spark, read_table(spark, tables_dir, "ratings"), k, None)

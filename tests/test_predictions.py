@@ -1,9 +1,11 @@
 """Held-out accuracy of a trained factor model, and vectors of new users against NumPy."""
 
 import numpy as np
+import pytest
 from conftest import duck
 
 from kestrel.operators import factors as FX
+from kestrel.operators import recommendation
 from kestrel.operators.ratings import valid_ratings
 from kestrel.plans import prediction_jobs as J
 
@@ -35,3 +37,25 @@ def test_new_users_get_the_least_squares_vector(spark, sf_small):
         A, y = np.array([x for x, _ in rows]), np.array([v for _, v in rows])
         assert got[user]["n_ratings"] == len(rows)
         assert np.allclose(got[user]["vec"], np.linalg.solve(A.T @ A + 0.1 * np.eye(A.shape[1]), A.T @ y), atol=1e-8)
+
+
+@pytest.mark.parametrize("block", [2048, 50])
+def test_recommendations_are_the_best_unrated_movies(spark, sf_small, monkeypatch, block):
+    monkeypatch.setattr(recommendation.recommend_unrated, "__defaults__", (10, block))
+    got = {(r["col_id"], r["rank"]): r for r in J.recommend_unrated_movies(spark, sf_small).collect()}
+    want = duck(sf_small).execute(J.RECOMMEND_UNRATED_MOVIES_SQL).fetchall()
+    assert len(got) == len(want) > 0
+    assert all(abs(got[user, rank]["prediction"] - prediction) < 1e-9 for user, rank, _, prediction in want)
+    # Movies of equal prediction may swap.
+    assert sum(got[user, rank]["row_id"] != movie for user, rank, movie, _ in want) <= 0.001 * len(want)
+
+
+def test_recommendations_of_few_movies(spark):
+    factors = spark.createDataFrame([("row", i, [float(i % 3)]) for i in range(1, 6)] + [("col", 1, [1.0]), ("col", 2, [-1.0])],
+                                    "side string, id long, vec array<double>")
+    ratings = spark.createDataFrame([(2, 1, 0.0), (2, 1, 4.0), (5, 1, float("nan")), (9, 1, 3.0), (1, 3, 1.0)],
+                                    "row_id long, col_id long, rating double")
+    got = recommendation.recommend_unrated(ratings, factors, n=4).orderBy("col_id", "rank").collect()
+    assert [tuple(r) for r in got] == [(1, 1, 5, 2.0), (1, 2, 1, 1.0), (1, 3, 4, 1.0), (1, 4, 3, 0.0),
+                                       (2, 1, 3, 0.0), (2, 2, 1, -1.0), (2, 3, 4, -1.0), (2, 4, 2, -2.0)]
+    assert recommendation.recommend_unrated(ratings, factors.where("side = 'row'")).count() == 0

@@ -72,3 +72,31 @@ def test_reconstruct_with_spectrum_matches_numpy(spark, sf_small):
     assert len(got) == 3 * M.shape[1] - sum(1 for j in range(M.shape[1]) if not M[:, j].any())
     assert max(abs(r["prediction"] - R[r["row_id"] - 1, r["col_id"] - 1]) for r in got) < 1e-8
     res.release()
+
+
+@pytest.mark.parametrize("gram_limit", [4096, 0])
+def test_lower_rank_gives_zeros(spark, gram_limit, monkeypatch):
+    monkeypatch.setattr(SV, "GRAM_LIMIT", gram_limit)
+    cells = spark.createDataFrame([(i, j, float(i * j)) for i in range(1, 6) for j in range(1, 5)],
+                                  "row_id bigint, col_id bigint, rating double")
+    res = SV.truncated_svd(spark, cells, 5, 4, 2)
+    assert abs(res.sigma[0] - np.sqrt(55 * 30)) < 1e-9 and res.sigma[1] == 0
+    assert all(r["vec"][1] == 0 for r in res.factors().collect())
+    res.release()
+
+
+def test_singular_vectors_are_orthonormal_and_signed(spark, sf_small):
+    M, k = _dense(sf_small), 20
+    s = np.linalg.svd(M, compute_uv=False)[:k]
+    side = {"row": np.zeros((M.shape[0], k)), "col": np.zeros((M.shape[1], k))}
+    got = svd_jobs.svd_singular_vectors(spark, sf_small).collect()
+    for r in got:
+        side[r["side"]][r["id"] - 1] = r["vec"]
+    U, V = side["row"], side["col"]
+    rated = duckdb.sql(f"""SELECT count(DISTINCT row_id) + count(DISTINCT col_id) FROM '{sf_small}/ratings.parquet'
+        WHERE row_id >= 1 AND col_id >= 1 AND isfinite(rating)""").fetchall()[0][0]
+    assert len(got) == len({(r["side"], r["id"]) for r in got}) == rated
+    for X in (U, V):
+        assert np.allclose(X.T @ X, np.eye(k), atol=1e-6)
+    assert np.abs(M @ V - U * s).max() < 1e-6 * s[0] and np.abs(M.T @ U - V * s).max() < 1e-6 * s[0]
+    assert (U[np.abs(U).argmax(0), np.arange(k)] > 0).all()
