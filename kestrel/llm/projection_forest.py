@@ -2,14 +2,15 @@
 
 Every tree splits space by the difference of two random sample vectors, at the
 median of the sample.  The trees are small and go to all tasks; the vectors are
-stored by leaf.  A query walks all trees through one priority queue, nearest
-split first, so the trees share its budget of leaves.  The vectors of these
-leaves are then compared exactly.
+stored by leaf.  A query ranks the leaves of all trees together, nearest split
+first, so the trees share its budget of leaves.  The vectors of these leaves are
+then compared exactly.  The budget is fitted to each table: a sample of queries
+is compared with all vectors, and the budget is what finds enough of their true
+neighbours.
 """
 
 from __future__ import annotations
 
-import heapq
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +28,11 @@ TREES = 12
 SAMPLE = 20_000
 #: Vectors in a leaf, about, while the sample allows for so many leaves.
 LEAF = 128
-#: Leaves a query looks at, over all trees.
+#: Leaves a query looks at, over all trees, at least.
 LEAVES_PER_QUERY = 96
+#: Share of the true neighbours that the leaves looked at must hold, and the queries it is measured on.
+RECALL = 0.95
+MEASURED_QUERIES = 200
 NEIGHBOURS = 10
 
 
@@ -67,21 +71,39 @@ def grow_tree(sample: np.ndarray, depth: int, rng: np.random.Generator) -> Tree:
     return Tree(normals, offsets, depth)
 
 
-def nearest_leaves(trees: list[Tree], query: np.ndarray, budget: int) -> list[tuple[int, int]]:
-    """``(tree, leaf)`` of the ``budget`` leaves with the smallest distance to be crossed, over all trees together."""
-    queue = [(0.0, number, 0) for number in range(len(trees))]
-    sides = [tree.normals @ query - tree.offsets for tree in trees]
-    found = []
-    while queue and len(found) < budget:
-        crossed, number, node = heapq.heappop(queue)
-        inner = len(trees[number].offsets)
-        while node < inner:
-            margin = sides[number][node]
-            near = 2 * node + (2 if margin > 0 else 1)
-            heapq.heappush(queue, (max(crossed, abs(margin)), number, 4 * node + 3 - near))
-            node = near
-        found.append((number, int(node - inner)))
-    return found
+def rank_leaves(trees: list[Tree], query: np.ndarray) -> np.ndarray:
+    """All leaves, as ``tree * leaves per tree + leaf``, by the largest distance to a split that must be crossed."""
+    sides = np.stack([tree.normals @ query - tree.offsets for tree in trees])
+    crossed = np.zeros((len(trees), 1))
+    for level in range(trees[0].depth):
+        margin = sides[:, 2 ** level - 1:2 ** (level + 1) - 1]
+        below = np.stack([np.where(margin > 0, margin, 0), np.where(margin > 0, 0, -margin)], axis=2)
+        crossed = np.maximum(crossed[:, :, None], below).reshape(len(trees), -1)
+    return np.argsort(crossed, axis=None, kind="stable")
+
+
+def leaves_needed(trees: list[Tree], queries: list[np.ndarray], neighbours: list[tuple[int, list[int]]], recall: float) -> int:
+    """The smallest budget of leaves that finds a share ``recall`` of ``(query number, leaf in each tree)``."""
+    places = []
+    by_query: dict[int, list[list[int]]] = {}
+    for number, leaves in neighbours:
+        by_query.setdefault(number, []).append(leaves)
+    for number, leaves in by_query.items():
+        order = rank_leaves(trees, queries[number])
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        places.append(place.reshape(len(trees), -1)[np.arange(len(trees)), np.array(leaves)].min(1))
+    if not places:
+        return 0
+    found = np.sort(np.concatenate(places))
+    return int(found[int(np.ceil(recall * len(found))) - 1]) + 1
+
+
+def nearest_rows(matrix: np.ndarray, ids: list[list[int]], query_id: int, query: np.ndarray, neighbours: int) -> list[tuple[float, int, int]]:
+    """``(distance, vec_id, row)`` of the nearest vectors of a matrix; each row stands for all its ids."""
+    distance = np.sqrt(((matrix - query) ** 2).sum(1))
+    limit = np.partition(distance, neighbours)[neighbours] if len(distance) > neighbours else np.inf
+    return sorted((float(distance[i]), v, int(i)) for i in np.flatnonzero(distance <= limit) for v in ids[i] if v != query_id)[:neighbours]
 
 
 def usable(embedding: Column) -> Column:
@@ -95,14 +117,16 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def search(spark: SparkSession, vectors: DataFrame, is_query: Column, neighbours: int = NEIGHBOURS, trees: int = TREES,
-           sample: int = SAMPLE, leaf: int = LEAF, leaves_per_query: int = LEAVES_PER_QUERY) -> DataFrame:
+           sample: int = SAMPLE, leaf: int = LEAF, leaves_per_query: int = LEAVES_PER_QUERY, recall: float = RECALL) -> DataFrame:
     """``query_id, rank, vec_id, score``: the nearest vectors found for each row where ``is_query`` holds.
 
     ``vectors`` has ``vec_id, embedding``; other columns are ignored.  ``score``
     is the Euclidean distance in double precision; ties go to the smaller
     ``vec_id``.  A query isn't its own neighbour, and with few vectors it gets
     all others.  Equal vectors are indexed once, with their smallest ids, which
-    are the only ones that can be among the nearest.
+    are the only ones that can be among the nearest.  Queries look at
+    ``leaves_per_query`` leaves, or at more if a share ``recall`` of the true
+    neighbours needs them.
 
     Vectors that are null, empty, zero or have a null or non-finite component
     take no part, nor do rows without ``vec_id`` or vectors of another length
@@ -138,15 +162,35 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: Column, neighbours
 
     def choose(batches):
         for batch in batches:
-            found = [nearest_leaves(forest.value, q, leaves_per_query) for q in _matrix(batch.column("query"))]
-            rows = np.repeat(np.arange(batch.num_rows), [len(f) for f in found])
-            at = np.array([x for f in found for x in f], np.int64).reshape(-1, 2)
-            taken = batch.take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(at[:, 0].astype(np.int32)), pa.array(at[:, 1]), *taken.columns], ["tree", "leaf", "query_id", "query"])
+            for start in range(0, batch.num_rows, 64):
+                part = batch.slice(start, 64)
+                found = np.stack([rank_leaves(forest.value, q)[:budget] for q in _matrix(part.column("query"))])
+                number, leaves = np.divmod(found.reshape(-1), 2 ** depth)
+                taken = part.take(pa.array(np.repeat(np.arange(part.num_rows), found.shape[1])))
+                yield pa.RecordBatch.from_arrays([pa.array(number.astype(np.int32)), pa.array(leaves), *taken.columns], ["tree", "leaf", "query_id", "query"])
 
     head = T.StructType().add("tree", T.IntegerType()).add("leaf", T.LongType())
     stored = distinct.mapInArrow(place, T.StructType([*head, *distinct.schema]))
     queries = good.filter("is_query").select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query")).distinct()
+    budget = leaves_per_query
+    if trees * 2 ** depth > budget:
+        measured = [(r["query_id"], np.array(r["query"], float)) for r in queries.orderBy(F.xxhash64("query_id", "query")).limit(MEASURED_QUERIES).collect()]
+
+        def scan(batches):
+            """The nearest vectors of each batch for the measured queries, with their leaf in each tree."""
+            for batch in batches:
+                matrix, ids = _matrix(batch.column("embedding")), batch.column("ids").to_pylist()
+                near = [(number, *x) for number, (query_id, query) in enumerate(measured) for x in nearest_rows(matrix, ids, query_id, query, neighbours)]
+                if near:
+                    numbers, scores, found, rows = zip(*near)
+                    leaves = np.stack([tree.leaves(matrix[list(rows)]) for tree in forest.value], axis=1)
+                    yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(scores), pa.array(found, pa.int64()), pa.array(leaves.tolist(), pa.list_(pa.int64()))],
+                                                     ["number", "score", "vec_id", "leaves"])
+
+        nearest = F.row_number().over(W.partitionBy("number").orderBy("score", "vec_id"))
+        true = (distinct.mapInArrow(scan, "number int, score double, vec_id long, leaves array<long>")
+                .withColumn("place", nearest).filter(F.col("place") <= neighbours).select("number", "leaves").collect())
+        budget = max(budget, leaves_needed(forest.value, [q for _, q in measured], [(r["number"], r["leaves"]) for r in true], recall))
     asked = queries.mapInArrow(choose, T.StructType([*head, *queries.schema]))
 
     def compare(table: pa.Table) -> pa.Table:
@@ -159,10 +203,7 @@ def search(spark: SparkSession, vectors: DataFrame, is_query: Column, neighbours
         matrix, ids = _matrix(inside["embedding"].combine_chunks()), inside["ids"].to_pylist()
         out = []
         for query_id, query in zip(asking["query_id"].to_pylist(), _matrix(asking["query"].combine_chunks())):
-            distance = np.sqrt(((matrix - query) ** 2).sum(1))
-            limit = np.partition(distance, neighbours)[neighbours] if len(distance) > neighbours else np.inf
-            near = [(distance[i], v) for i in np.flatnonzero(distance <= limit) for v in ids[i] if v != query_id]
-            out += [(query_id, v, float(d)) for d, v in sorted(near)[:neighbours]]
+            out += [(query_id, v, d) for d, v, _ in nearest_rows(matrix, ids, query_id, query, neighbours)]
         return pa.table([pa.array(x, t) for x, t in zip(zip(*out), empty.schema.types)], names=empty.schema.names) if out else empty
 
     empty = pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})

@@ -255,6 +255,17 @@ def test_neighbours_reach_recall_and_exact_order(spark):
     assert projection_forest.search(spark, table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_reach_recall_among_many_leaves(spark):
+    points = np.random.default_rng(6).normal(size=(6000, 24)).astype(np.float32)
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<float>")
+    found = projection_forest.search(spark, table, F.col("vec_id") % 100 == 0, leaf=8).collect()
+    hits = 0
+    for q in range(0, 6000, 100):
+        distance = ((points.astype(float) - points[q]) ** 2).sum(1)
+        hits += len(set(np.argsort(distance)[1:11]) & {r["vec_id"] for r in found if r["query_id"] == q})
+    assert len(found) == 600 and hits >= 0.9 * 600
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, odd):
     # Two made-up languages that differ in their letters.
     say = lambda letters, n: " ".join("".join(RANDOM.choices(letters, k=RANDOM.randint(2, 7))) for _ in range(n))
