@@ -3,8 +3,10 @@
 A window as long as a benchmark item slides over every text, and each position
 gets a 64-bit SimHash of its word pairs.  A multi-index over four 16-bit blocks
 finds every fingerprint within the radius of an item: two fingerprints that
-differ in at most r bits differ in at most r // 4 bits of some block.  Candidates
-are then compared exactly on weighted five-word shingles.
+differ in at most r bits differ in at most r // 4 bits of some block.  Copies that
+lack their first or last words are found by shorter windows: pieces of each item,
+so placed that any copy similar enough holds one unchanged.  Candidates are then
+compared exactly on weighted five-word shingles.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ RADIUS = 11
 BLOCK_BITS = 16
 #: Items whose lengths differ by less than this factor share one window length.
 LENGTH_STEP = 1.15
+#: Lengths of pieces of items grow by this factor, from ``SHINGLE`` words.
+PIECE_STEP = 1.5
 #: Words handled at once; the bit counts of so many fit a core's cache.
 STRETCH = 8192
 #: Benchmark items compared in one pass over the documents; more take several passes.
@@ -45,6 +49,17 @@ class ItemGroup:
     near: list[np.ndarray]
 
 
+@dataclass
+class PieceGroup:
+    """Pieces of items, all of ``window`` words: sorted fingerprints, the item of each and its place there."""
+
+    window: int
+    prints: np.ndarray
+    items: np.ndarray
+    places: np.ndarray
+    known: np.ndarray
+
+
 @dataclass
 class ItemIndex:
     """Everything a task needs to find a set of items."""
@@ -55,6 +70,7 @@ class ItemIndex:
     shared: np.ndarray
     weights: np.ndarray
     groups: list[ItemGroup]
+    pieces: list[PieceGroup]
 
     def weigh(self, shingles: np.ndarray) -> np.ndarray:
         """A shingle that stands in n items weighs 1/n, any other 1."""
@@ -91,7 +107,36 @@ def _near_blocks(prints: np.ndarray, radius: int) -> list[np.ndarray]:
     return near
 
 
-def index_items(items: list[tuple[object, str]], radius: int = RADIUS) -> ItemIndex:
+def unchanged_run(length: int, min_similarity: float) -> int:
+    """Words in a row that a copy of an item of ``length`` words shares with it at least.
+
+    Each break in a copy costs ``SHINGLE - 1`` of the item's shingles and adds as
+    many foreign ones, so the similarity bounds the number of breaks.
+    """
+    shingles = length - SHINGLE + 1
+    breaks = int((1 - min_similarity) * shingles / ((SHINGLE - 1) * (1 + min_similarity)) + 1e-9)
+    return int(np.ceil(min_similarity * shingles / (breaks + 1) - 1e-9)) + SHINGLE - 1
+
+
+def cut_pieces(own: list[np.ndarray], min_similarity: float) -> list[PieceGroup]:
+    """Pieces of each item, so close to each other that every unchanged run holds one."""
+    by_window: dict[int, list[tuple[np.ndarray, int, np.ndarray]]] = {}
+    for k, hashes in enumerate(own):
+        run = max(SHINGLE, unchanged_run(len(hashes), min_similarity))
+        window = int(SHINGLE * PIECE_STEP ** int(np.log(run / SHINGLE) / np.log(PIECE_STEP) + 1e-9))
+        places = np.arange(0, len(hashes) - window + 1, run - window + 1)
+        by_window.setdefault(window, []).append((fingerprints(pair_sums(hashes), places, places + window - 1), k, places))
+    groups = []
+    for window, found in by_window.items():
+        prints, places = np.concatenate([p for p, _, _ in found]), np.concatenate([x for _, _, x in found])
+        items = np.repeat([k for _, k, _ in found], [len(x) for _, _, x in found])
+        order, known = np.argsort(prints, kind="stable"), np.zeros(1 << BLOCK_BITS, bool)
+        known[prints.view(np.uint16)[::4]] = True
+        groups.append(PieceGroup(window, prints[order], items[order], places[order], known))
+    return groups
+
+
+def index_items(items: list[tuple[object, str]], radius: int = RADIUS, min_similarity: float = MIN_SIMILARITY) -> ItemIndex:
     """Indexes ``(id, text)`` items.  Items of fewer than ``SHINGLE`` words are left out."""
     found = words.split_words(words.string_column(pa.array([t for _, t in items], pa.string())), words.BY_LETTERS_AND_DIGITS, True)
     own = [found.hashes[a:b] for a, b in zip(found.offsets[:-1], found.offsets[1:])]
@@ -106,14 +151,15 @@ def index_items(items: list[tuple[object, str]], radius: int = RADIUS) -> ItemIn
         window = round(float(np.median([len(own[kept[k]]) for k in members])))
         prints = np.concatenate([fingerprints(s := pair_sums(own[kept[k]]), np.array([0]), np.array([len(s) - 1])) for k in members])
         groups.append(ItemGroup(window, members, prints, _near_blocks(prints, radius)))
-    return ItemIndex([items[i][0] for i in kept], [len(own[i]) for i in kept], runs, shared, 1 / np.maximum(counts, 1), groups)
+    return ItemIndex([items[i][0] for i in kept], [len(own[i]) for i in kept], runs, shared, 1 / np.maximum(counts, 1), groups,
+                     cut_pieces([own[i] for i in kept], min_similarity))
 
 
 def _candidates(found: words.Words, index: ItemIndex, radius: int) -> set[tuple[int, int]]:
-    """``(first word, item)`` of all windows within the radius of an item."""
+    """``(first word, item)`` of all windows within the radius of an item, and of all places around a piece of one."""
     out, n = set(), len(found.hashes)
     text = found.text_of_word()
-    longest = max((g.window for g in index.groups), default=0)
+    longest = max((g.window for g in [*index.groups, *index.pieces]), default=0)
     for begin in range(0, n, STRETCH):
         part = found.hashes[begin:begin + STRETCH + longest]
         if len(part) < 2:
@@ -134,6 +180,17 @@ def _candidates(found: words.Words, index: ItemIndex, radius: int) -> set[tuple[
                 for s in at[np.bitwise_count(prints ^ own) <= radius] + begin:
                     if text[s] == text[s + group.window - 1]:
                         out.add((int(s), item))
+        for group in index.pieces:
+            count = min(STRETCH, len(part) - group.window + 1)
+            if count <= 0:
+                continue
+            prints = fingerprints(sums, slice(0, count), slice(group.window - 1, group.window - 1 + count))
+            at = np.flatnonzero(group.known[prints.view(np.uint16)[::4]])
+            low, high = (np.searchsorted(group.prints, prints[at], side) for side in ("left", "right"))
+            for s, a, b in zip(at[low < high] + begin, low[low < high], high[low < high]):
+                if text[s] == text[s + group.window - 1]:
+                    starts = np.maximum(s - group.places[a:b], found.offsets[text[s]])
+                    out.update(zip(starts.tolist(), group.items[a:b].tolist()))
     # A text shorter than a window is a window of its own.
     sizes = np.diff(found.offsets)
     for group in index.groups:
@@ -210,7 +267,7 @@ def find_benchmark_items(spark: SparkSession, documents: DataFrame, benchmark: D
     result = None
     for number in range(passes):
         chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        shared = spark.sparkContext.broadcast(index_items([(r["item_id"], r["text"]) for r in chosen], radius))
+        shared = spark.sparkContext.broadcast(index_items([(r["item_id"], r["text"]) for r in chosen], radius, min_similarity))
 
         def search(batches, shared=shared):
             index = shared.value

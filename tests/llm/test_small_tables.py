@@ -7,11 +7,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import (chat_format, decontamination, jaccard_join, katz_model, language_id, license_scan, line_dedup,
-                         mixing, projection_forest, quality)
+                         mixing, projection_forest, quality, words)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double, class string"
 RANDOM = random.Random(4)
@@ -179,6 +180,19 @@ def test_benchmark_items_are_found_exactly_and_after_small_edits(spark, odd):
     assert decontamination.clean_documents(spark, odd, benchmark.limit(0)).count() == odd.count()
 
 
+def test_benchmark_items_are_found_without_their_first_or_last_words():
+    items = [prose(n) for n in (15, 20, 38, 48, 59) for _ in range(40)]
+    texts = []
+    for i, item in enumerate(items):
+        own = item.split()
+        gone = (len(own) - 4) // 5
+        first = (0, gone, gone // 2)[i % 3]
+        texts.append(" ".join([prose(60), *own[first:len(own) - gone + first], prose(60)]))
+    column = pa.array(texts, pa.large_string())
+    found = decontamination.find_items(words.split_words(column, words.BY_LETTERS_AND_DIGITS, True), decontamination.index_items(list(enumerate(items))))
+    assert set(found) == {(i, i) for i in range(len(items))}
+
+
 def test_licenses(spark, odd):
     texts = ["a MIT License, b; the mit-license", "GNU General\nPublic License, version 3.", "mit x license", "Licensed under the big Apache License, Version 2.0!", None]
     found = by_id(license_scan.scan_documents(spark, documents(spark, texts)))
