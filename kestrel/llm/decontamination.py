@@ -6,11 +6,13 @@ finds every fingerprint within the radius of an item: two fingerprints that
 differ in at most r bits differ in at most r // 4 bits of some block.  Copies that
 lack their first or last words are found by shorter windows: pieces of each item,
 so placed that any copy similar enough holds one unchanged.  Candidates are then
-compared exactly on weighted five-word shingles.
+compared exactly on five-word shingles, both plain and weighted by how many items
+of the whole benchmark share them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.config import ship_package
+from kestrel.config import new_work_dir, ship_package
 from kestrel.llm import words
 from kestrel.sources.tables import read_table
 
@@ -136,13 +138,32 @@ def cut_pieces(own: list[np.ndarray], min_similarity: float) -> list[PieceGroup]
     return groups
 
 
-def index_items(items: list[tuple[object, str]], radius: int = RADIUS, min_similarity: float = MIN_SIMILARITY) -> ItemIndex:
-    """Indexes ``(id, text)`` items.  Items of fewer than ``SHINGLE`` words are left out."""
+def item_shingles(items: DataFrame) -> DataFrame:
+    """``shingle, item``: the shingles of each item; items of the same words count as one."""
+    def cut(batches):
+        for batch in batches:
+            found = words.split_words(words.string_column(batch.column("text")), words.BY_LETTERS_AND_DIGITS, True)
+            text = found.text_of_word()
+            place = (np.arange(len(text)) - found.offsets[text]).astype(np.uint64)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.mix(found.hashes + words.mix(place + np.uint64(1))), dtype=np.uint64)])
+            item = sums[found.offsets[1:]] - sums[found.offsets[:-1]]
+            runs, first = words.word_runs(found, SHINGLE)
+            yield pa.RecordBatch.from_arrays([pa.array(runs.view(np.int64)), pa.array(item[text[first]].view(np.int64))], ["shingle", "item"])
+
+    return items.select("text").mapInArrow(cut, "shingle long, item long").distinct()
+
+
+def index_items(items: list[tuple[object, str]], radius: int = RADIUS, min_similarity: float = MIN_SIMILARITY,
+                shared: dict[str, np.ndarray] | None = None) -> ItemIndex:
+    """Indexes ``(id, text)`` items.  Items of fewer than ``SHINGLE`` words are left out.
+
+    ``shared`` has the ``shingle`` values that stand in several items, sorted, and their ``count``.
+    """
     found = words.split_words(words.string_column(pa.array([t for _, t in items], pa.string())), words.BY_LETTERS_AND_DIGITS, True)
     own = [found.hashes[a:b] for a, b in zip(found.offsets[:-1], found.offsets[1:])]
     kept = [i for i, x in enumerate(own) if len(x) >= SHINGLE]
     runs = [np.unique(words.word_runs(words.Words(own[i], np.array([0, len(own[i])])), SHINGLE)[0]) for i in kept]
-    shared, counts = np.unique(np.concatenate(runs), return_counts=True) if runs else (np.zeros(0, np.uint64), np.zeros(0))
+    shared = shared or {"shingle": np.zeros(0, np.uint64), "count": np.zeros(0)}
     by_length: dict[int, list[int]] = {}
     for k, i in enumerate(kept):
         by_length.setdefault(round(np.log(len(own[i])) / np.log(LENGTH_STEP)), []).append(k)
@@ -151,7 +172,7 @@ def index_items(items: list[tuple[object, str]], radius: int = RADIUS, min_simil
         window = round(float(np.median([len(own[kept[k]]) for k in members])))
         prints = np.concatenate([fingerprints(s := pair_sums(own[kept[k]]), np.array([0]), np.array([len(s) - 1])) for k in members])
         groups.append(ItemGroup(window, members, prints, _near_blocks(prints, radius)))
-    return ItemIndex([items[i][0] for i in kept], [len(own[i]) for i in kept], runs, shared, 1 / np.maximum(counts, 1), groups,
+    return ItemIndex([items[i][0] for i in kept], [len(own[i]) for i in kept], runs, shared["shingle"], 1 / shared["count"], groups,
                      cut_pieces([own[i] for i in kept], min_similarity))
 
 
@@ -202,6 +223,28 @@ def _candidates(found: words.Words, index: ItemIndex, radius: int) -> set[tuple[
     return out
 
 
+def best_window(around: np.ndarray, own: np.ndarray, weigh: Callable[[np.ndarray], np.ndarray], min_similarity: float) -> tuple[float, int]:
+    """Similarity and first shingle of the window most like an item's ``own`` shingles; ``(0.0, 0)`` if none is similar enough."""
+    n, weight, whole = len(own), weigh(around), weigh(own).sum()
+    inside = (own[np.minimum(np.searchsorted(own, around), n - 1)] == around) * weight
+    if inside.sum() < min_similarity * whole:
+        return 0.0, 0
+    # The best window may be a little shorter or longer than the item.
+    inside, weight = (np.concatenate([[0], np.cumsum(x)]) for x in (inside, weight))
+    windows = []
+    for width in range(max(1, int(n * min_similarity)), min(len(around), int(n / min_similarity) + 1) + 1):
+        common = inside[width:] - inside[:-width]
+        similarity = common / (weight[width:] - weight[:-width] + whole - common)
+        windows.append((similarity.max(), -width, int(similarity.argmax())))
+    if not windows:
+        return 0.0, 0
+    _, width, at = max(windows)
+    window = np.unique(around[at:at - width])
+    common = weigh(np.intersect1d(window, own, assume_unique=True)).sum()
+    similarity = common / (weigh(window).sum() + whole - common)
+    return (float(similarity), at) if similarity >= min_similarity else (0.0, 0)
+
+
 def find_items(found: words.Words, index: ItemIndex, radius: int = RADIUS, min_similarity: float = MIN_SIMILARITY) -> dict[tuple[int, int], tuple[float, int]]:
     """``(text, item) -> (similarity, first word)`` of the best window of each text for each item it holds."""
     best: dict[tuple[int, int], tuple[float, int]] = {}
@@ -210,6 +253,7 @@ def find_items(found: words.Words, index: ItemIndex, radius: int = RADIUS, min_s
         return best
     runs, first = words.word_runs(found, SHINGLE)
     compared: dict[int, int] = {}
+    measures = [lambda shingles: np.ones(len(shingles)), *[index.weigh] * bool(len(index.shared))]
     for start, item in sorted(candidates):
         n = index.lengths[item] - SHINGLE + 1
         text = int(np.searchsorted(found.offsets, start, side="right")) - 1
@@ -218,30 +262,11 @@ def find_items(found: words.Words, index: ItemIndex, radius: int = RADIUS, min_s
             continue
         compared[item] = min(start + 1 + n // 8, int(found.offsets[text + 1]))
         low, high = np.searchsorted(first, (max(found.offsets[text], start - n // 4), min(found.offsets[text + 1], start + n + n // 2)))
-        around = runs[low:high]
-        if not len(around):
-            continue
-        weight = index.weigh(around)
-        own = index.shingles[item]
-        inside = (own[np.minimum(np.searchsorted(own, around), len(own) - 1)] == around) * weight
-        whole = index.weigh(index.shingles[item]).sum()
-        if inside.sum() < min_similarity * whole:
-            continue
-        # The best window may be a little shorter or longer than the item.
-        inside, weight = (np.concatenate([[0], np.cumsum(x)]) for x in (inside, weight))
-        windows = []
-        for width in range(max(1, int(n * min_similarity)), min(len(around), int(n / min_similarity) + 1) + 1):
-            common = inside[width:] - inside[:-width]
-            similarity = common / (weight[width:] - weight[:-width] + whole - common)
-            windows.append((similarity.max(), -width, int(similarity.argmax())))
-        if not windows:
+        if low == high:
             continue
-        _, width, at = max(windows)
-        window = np.unique(around[at:at - width])
-        common = index.weigh(np.intersect1d(window, index.shingles[item], assume_unique=True)).sum()
-        similarity = common / (index.weigh(window).sum() + whole - common)
-        if similarity >= min_similarity and similarity > best.get((text, item), (0.0, 0))[0]:
-            best[text, item] = float(similarity), int(first[low + at] - found.offsets[text])
+        similarity, at = max((best_window(runs[low:high], index.shingles[item], weigh, min_similarity) for weigh in measures), key=lambda x: x[0])
+        if similarity > best.get((text, item), (0.0, 0))[0]:
+            best[text, item] = similarity, int(first[low + at] - found.offsets[text])
     return best
 
 
@@ -250,9 +275,10 @@ def find_benchmark_items(spark: SparkSession, documents: DataFrame, benchmark: D
     """``key, item_id, first_word, similarity``: each benchmark item found in each text.
 
     ``documents`` has ``key, text`` and ``benchmark`` has ``item_id, text``;
-    other columns are ignored.  Similarity is the weighted Jaccard similarity of
-    five-word shingles between the item and the best window of about its length;
-    letter case and signs don't matter.  Items go to the tasks in groups of
+    other columns are ignored.  Similarity is the Jaccard similarity of five-word
+    shingles between the item and the best window of about its length, plain or
+    with a shingle of n different items weighing 1/n, whichever is larger; letter
+    case and signs don't matter.  Items go to the tasks in groups of
     bounded size, each with its own pass over the documents.
 
     Null texts count as empty and hold nothing.  Items of fewer than five words
@@ -264,10 +290,19 @@ def find_benchmark_items(spark: SparkSession, documents: DataFrame, benchmark: D
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     schema = T.StructType([T.StructField("key", documents.schema["key"].dataType), T.StructField("item_id", items.schema["item_id"].dataType),
                            T.StructField("first_word", T.LongType()), T.StructField("similarity", T.DoubleType())])
+    counts = f"{new_work_dir(spark, 'shingles')}/shared"
+    item_shingles(items).groupBy("shingle").count().filter("count > 1").write.parquet(counts)
     result = None
     for number in range(passes):
-        chosen = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()
-        shared = spark.sparkContext.broadcast(index_items([(r["item_id"], r["text"]) for r in chosen], radius, min_similarity))
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
+        chosen, common = part.collect(), spark.read.parquet(counts)
+        if passes > 1:
+            common = common.join(item_shingles(part), "shingle", "left_semi")
+        common = common.toArrow()
+        values = common["shingle"].to_numpy().view(np.uint64)
+        order = np.argsort(values)
+        common = {"shingle": values[order], "count": common["count"].to_numpy()[order]}
+        shared = spark.sparkContext.broadcast(index_items([(r["item_id"], r["text"]) for r in chosen], radius, min_similarity, common))
 
         def search(batches, shared=shared):
             index = shared.value

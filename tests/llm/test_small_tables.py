@@ -193,6 +193,18 @@ def test_benchmark_items_are_found_without_their_first_or_last_words():
     assert set(found) == {(i, i) for i in range(len(items))}
 
 
+@pytest.mark.parametrize("items_per_pass", [10_000, 4])
+def test_edited_copies_of_repeated_benchmark_items_are_found(spark, monkeypatch, items_per_pass):
+    monkeypatch.setattr(decontamination, "ITEMS_PER_PASS", items_per_pass)
+    item, start = prose(59), prose(40)
+    alike = [f"{start} {prose(19)}" for _ in range(3)]
+    benchmark = spark.createDataFrame(list(enumerate([item] * 10 + alike)), "item_id long, text string")
+    changed = [" ".join([*t.split()[:at], "changed", *t.split()[at + 1:]]) for t, at in ((item, 29), (alike[0], 50))]
+    found = decontamination.find_benchmark_items(spark, documents(spark, changed).withColumnRenamed("doc_id", "key"), benchmark).collect()
+    assert {(r["key"], r["item_id"]) for r in found} == {(0, i) for i in range(10)} | {(1, 10)}
+    assert all(r["similarity"] >= 50 / 60 for r in found)
+
+
 def test_licenses(spark, odd):
     texts = ["a MIT License, b; the mit-license", "GNU General\nPublic License, version 3.", "mit x license", "Licensed under the big Apache License, Version 2.0!", None]
     found = by_id(license_scan.scan_documents(spark, documents(spark, texts)))
