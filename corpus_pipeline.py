@@ -15,10 +15,21 @@ from kestrel.llm import decontamination, jaccard_join, language_id, line_dedup,
 from kestrel.sources.tables import read_table
 
 
+#: A text in which no language has this share is in none of the known ones.  Even an equal mix of three has more.
+MIN_LANGUAGE_SCORE = 0.32
+#: Characters from which on a low score counts; shorter texts say too little.
+SCORED_CHARS = 200
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told: null texts and texts without letters."""
+    """Drops null texts, texts without letters and longer texts that are like no language of the labelled documents.
+
+    If no document has a ``lang``, there is nothing to compare with, and all texts with letters stay.
+    """
     predicted = language_id.predict_languages(spark, docs, F.lit(True))
-    return predicted.filter(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    unlike_any = ((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") < MIN_LANGUAGE_SCORE)
+                  & (F.length("text") >= SCORED_CHARS))
+    return predicted.filter(F.col("text").rlike(r"\p{L}") & ~unlike_any).select(*docs.columns)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kestrel.llm import (chat_format, decontamination, jaccard_join, katz_model, language_id, license_scan, line_dedup,
                          mixing, projection_forest, quality, words)
 
@@ -305,6 +306,18 @@ def test_languages_are_told_apart_on_held_out_texts(spark, odd):
     assert set(r["lang_pred"] for r in language_id.predict_languages(spark, odd, F.lit(False)).collect()) == {"und"}
 
 
+def test_corpus_keeps_texts_in_known_languages(spark):
+    # Four made-up languages that differ in their letters, and a text that jumbles them all.
+    letters = ["abcde", "fghij", "klmno", "pqrst"]
+    say = lambda n, own: " ".join("".join(RANDOM.choices(RANDOM.choice(own), k=RANDOM.randint(2, 7))) for _ in range(n))
+    texts = [say(60, [letters[i % 4]]) for i in range(200)] + [say(400, letters), "12 34 !", None, "ab"]
+    rows = [(i, t, "wxyz"[i % 4] if i < 200 else None) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = lambda df: {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, df, "").collect()}
+    assert kept(docs) == {*range(200), 203}
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == {*range(201), 203}
+
+
 def test_gradient_of_the_recurrent_network():
     rng = np.random.default_rng(0)
     table, back = rng.normal(size=(3, 256, 16)) * 0.5, rng.normal(size=(3, 16, 16)) * 0.3
