@@ -4,7 +4,7 @@ The objective is ``P(x) = sum_i max(0, 1 + a_i.x) + |x|^2 / (2 lam)`` over margi
 rows ``a_i``.  Newton's method runs on a smoothed hinge (quadratic within ``mu``
 of the kink); every step needs one pass over the persisted rows, which sums a
 gradient and a (d+1) x (d+1) matrix.  Once few rows lie within ``mu`` of the
-margin, their duals are solved exactly.
+margin, the problem is solved exactly for them, with the others held on their side.
 
 Any duals ``w_i`` in [0, 1] bound the optimum from below by
 ``D(w) = sum_i w_i - lam/2 |sum_i w_i a_i|^2``, and P is strongly convex, so a
@@ -20,11 +20,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from kestrel.config import ship_package
-from kestrel.operators.admm import block_matrices
+from kestrel.operators.admm import block_matrices, solve_prox_hinge
 
 #: Fractions of a Newton step whose losses are summed along with each pass.
 FRACTIONS = 2.0 ** -np.arange(16)
 SMALLEST_MU = 1e-10
+#: Rows within ``mu`` of the margin, on its violated side, from which on they are few enough to collect.
+FEW_ROWS = 4096
 #: Relative rounding error of the sums; a smaller gap can't be told from zero.
 ROUNDING = 1e-13
 
@@ -47,6 +49,7 @@ class _Sums:
     hinge: float
     duals: float
     n_near: int
+    n_around: int
     curvature: np.ndarray
     pulls: dict[int, np.ndarray]
 
@@ -71,8 +74,9 @@ def _sum_rows(blocks: DataFrame, x: np.ndarray, step: np.ndarray, mu: float) ->
             g = g0 - along
             w = np.clip(g / mu, 0.0, 1.0)
             near = A[(g > 0.0) & (g < mu)]
+            n_around = np.count_nonzero(np.abs(g) < mu)
             sums = np.concatenate([[_smooth(g0 - t * along, mu).sum() for t in FRACTIONS],
-                                   [np.maximum(g, 0.0).sum(), w.sum(), len(near)],
+                                   [np.maximum(g, 0.0).sum(), w.sum(), len(near), n_around],
                                    w @ A, (near.T @ near / mu).ravel()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b], pa.int64()), pa.array([sums.tolist()], pa.list_(pa.float64()))], ["block_id", "sums"])
@@ -81,18 +85,17 @@ def _sum_rows(blocks: DataFrame, x: np.ndarray, step: np.ndarray, mu: float) ->
     found = {r["block_id"]: np.array(r["sums"])
              for r in blocks.mapInArrow(add, "block_id bigint, sums array<double>").collect()}
     total = sum(found.values())
-    return _Sums(total[:k], total[k], total[k + 1], int(total[k + 2]), total[k + 3 + d:].reshape(d, d),
-                 {b: s[k + 3:k + 3 + d] for b, s in found.items()})
+    return _Sums(total[:k], total[k], total[k + 1], int(total[k + 2]), int(total[k + 3]),
+                 total[k + 4 + d:].reshape(d, d), {b: s[k + 4:k + 4 + d] for b, s in found.items()})
 
 
 def _near_rows(blocks: DataFrame, x: np.ndarray, mu: float) -> tuple[np.ndarray, np.ndarray]:
-    """Block ids and margin rows within ``mu`` of the margin; the caller knows that they are few."""
+    """Block ids and margin rows within ``mu`` of the margin on either side; the caller knows that they are few."""
     import pyarrow as pa
 
     def pick(batches):
         for b, A in block_matrices(batches).items():
-            g = 1.0 + A @ x
-            near = A[(g > 0.0) & (g < mu)]
+            near = A[np.abs(1.0 + A @ x) < mu]
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(near), b), pa.int64()),
                                               pa.array(near.tolist(), pa.list_(pa.float64()))], ["block_id", "a"])
 
@@ -101,17 +104,19 @@ def _near_rows(blocks: DataFrame, x: np.ndarray, mu: float) -> tuple[np.ndarray,
 
 
 def _settle_near(blocks: DataFrame, x: np.ndarray, mu: float, at: _Sums, lam: float) -> tuple[np.ndarray, float, dict]:
-    """Solves the duals of the few rows near the margin: ``(new x, sum of all duals, pulls)``."""
+    """Solves the problem with only the rows near the margin free to change side: ``(x, sum of all duals, pulls)``."""
     owner, A = _near_rows(blocks, x, mu)
-    if not len(A):
-        return -lam * at.pull, at.duals, at.pulls
     before = np.clip((1.0 + A @ x) / mu, 0.0, 1.0)
-    rest = -lam * (at.pull - A.T @ before)
-    gram = lam * (A @ A.T)
-    change = np.linalg.lstsq(gram, 1.0 + A @ rest - gram @ before, rcond=None)[0]
-    after = np.clip(before + change, 0.0, 1.0)
+    others = at.pull - A.T @ before
+    x = solve_prox_hinge(A, -lam * others, 1.0 / lam, x0=x)
+    g = 1.0 + A @ x
+    on_margin = np.abs(g) <= 1e-7 * max(1.0, float(np.abs(x).max()))
+    after = ((g > 0.0) & ~on_margin).astype(float)
+    if on_margin.any():
+        lacking = -x / lam - others - A.T @ after
+        after[on_margin] = np.clip(np.linalg.lstsq(A[on_margin].T, lacking, rcond=None)[0], 0.0, 1.0)
     pulls = {b: p + A[owner == b].T @ (after - before)[owner == b] for b, p in at.pulls.items()}
-    return rest - lam * (A.T @ after), at.duals + float((after - before).sum()), pulls
+    return x, at.duals + float((after - before).sum()), pulls
 
 
 def minimize_hinge(blocks: DataFrame, start: np.ndarray, lam: float = 1.0, accuracy: float = 1e-3) -> Minimizer:
@@ -154,10 +159,14 @@ def minimize_hinge(blocks: DataFrame, start: np.ndarray, lam: float = 1.0, accur
                 step = FRACTIONS[best] * step
                 after = measure(x, step)
             x, at = x - step, after
-        if at.n_near <= 4 * d:
+        while at.n_around <= FEW_ROWS:
             settled, duals, pulls = _settle_near(blocks, x, mu, at, lam)
-            gap, near_enough = gap_of(settled, measure(settled, stay).hinge, duals, sum(pulls.values()))
+            before, after = at.hinge + x @ x / (2.0 * lam), measure(settled, stay)
+            gap, near_enough = gap_of(settled, after.hinge, duals, sum(pulls.values()))
             if near_enough:
                 return Minimizer(settled, pulls, gap, passes)
+            if after.hinge + settled @ settled / (2.0 * lam) >= before:
+                break               # rows farther away matter: come nearer first
+            x, at = settled, after
         mu *= 0.3
     raise ArithmeticError(f"the SVM objective could not be minimized to {accuracy}; last gap {gap}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.config import new_work_dir
+from kestrel.functions.vectors import dot, literal_vector
 from kestrel.operators import admm
 from kestrel.operators import points as P
 from kestrel.operators import svm_models as M
@@ -177,14 +178,15 @@ def admm_round(spark: SparkSession, tables_dir: str, run_id: int = 5502, iterati
 
 # -- training -------------------------------------------------------------
 
-def _save_run(spark, r: T.AdmmResult, out_dir: str) -> None:
+def _save_run(spark, r: T.AdmmResult, out_dir: str, lam: float = 1.0) -> None:
     T.history_frame(spark, r.history).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/history")
-    T.model_frame(spark, r.z).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
+    model = T.model_frame(spark, r.z).withColumn("lam", F.lit(float(lam)))
+    model.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/model")
 
 
 def _train(spark, points, out_dir, **kw) -> T.AdmmResult:
     result = T.fit_svm(spark, points, state_path=f"{out_dir}/state", **kw)
-    _save_run(spark, result, out_dir)
+    _save_run(spark, result, out_dir, kw.get("lam", 1.0))
     return result
 
 
@@ -252,10 +254,40 @@ def resume_svm_from_checkpoint(spark: SparkSession, tables_dir: str, run_id: int
         r = T.finish(blocks, r, lam, rho, accuracy)
     finally:
         blocks.unpersist()
-    _save_run(spark, r, out_dir)
+    _save_run(spark, r, out_dir, lam)
     return T.model_frame(spark, r.z, {"resumed_from": it})
 
 
+def tune_svm_lambda(spark: SparkSession, tables_dir: str, lambdas: tuple[float, ...] = (0.1, 1.0, 10.0),
+                    n_folds: int = 5, out_dir: str | None = None) -> DataFrame:
+    """Choose ``lambda`` by cross-validation and train the final model with it.
+
+    One row per lambda: the share of points predicted right and their mean hinge
+    loss, each point scored by the model trained without its fold
+    (``point_id mod n_folds``).  ``best`` marks the lowest loss, ties to the smaller
+    lambda.  The final model, trained on all points, is saved with its lambda
+    under ``out_dir``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "tune_svm_lambda")
+    pts = _points(spark, tables_dir)
+    lambdas = sorted({float(lam) for lam in lambdas})
+    models = T.cross_validated_models(pts, lambdas, n_folds)
+    fold = F.pmod("point_id", F.lit(n_folds)).cast("int")
+    columns = []
+    for i, lam in enumerate(lambdas):
+        theta = F.element_at(F.array(*[literal_vector(m) for m in models[lam]]), fold + 1)
+        score = dot(F.concat("features", F.array(F.lit(1.0))), theta)
+        right = F.when(score >= 0, 1.0).otherwise(-1.0) == F.col("label")
+        columns += [F.avg(right.cast("double")).alias(f"accuracy_{i}"), F.avg(M.hinge(score)).alias(f"hinge_{i}")]
+    r = pts.agg(F.count(F.lit(1)).alias("n"), *columns).collect()[0]
+    best = min(range(len(lambdas)), key=lambda i: r[f"hinge_{i}"])
+    final = T.fit_svm(spark, pts, lam=lambdas[best], state_path=f"{out_dir}/state")
+    _save_run(spark, final, out_dir, lambdas[best])
+    return spark.createDataFrame(
+        [(lam, r["n"], r[f"accuracy_{i}"], r[f"hinge_{i}"], i == best) for i, lam in enumerate(lambdas)],
+        "lam double, n_points bigint, accuracy double, hinge double, best boolean")
+
+
 def train_svm_from_point_files(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Parse point lines (rejects set aside), train by ADMM, save model and history.

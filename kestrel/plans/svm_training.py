@@ -2,9 +2,10 @@
 
 The driver loop holds only the per-block state: N block models ``x_b``,
 scaled duals ``u_b`` and the consensus ``z``, each d+1 values, where N is
-the number of blocks (a parameter, not the data size).  Each round is one
-Spark job: the margin rows stay persisted on the executors, partitioned by
-block, and every block solves its proximal problem in one task.
+the number of blocks (a parameter, not the data size).  The margin rows stay
+persisted on the executors, partitioned by block.  A Spark job solves every
+block's proximal problem in its task and returns the rows near the margins, from
+which the following rounds are solved exactly until a model moves too far.
 The stop test leaves the model near the minimizer; ``finish`` takes it there.
 State is appended to a checkpoint table so an interrupted run can resume
 from its last complete round.
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -22,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import admm
+from kestrel.operators.margin_rounds import solve_blocks
 from kestrel.operators.points import block_of, margin_rows
 from kestrel.operators.svm_minimizer import minimize_hinge
 
@@ -44,6 +48,7 @@ class AdmmResult:
     iterations: int
     history: list[tuple] = field(default_factory=list)
     gap: float | None = None
+    passes: int = 0
 
     @property
     def block_mean(self) -> np.ndarray:
@@ -98,28 +103,28 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
     (every round when rounds are slow) and at the end, so a crash loses at
     most that much work and the run resumes from the last written round.
     """
-    import time
     N = len(block_ids)
+    warm = X is not None
     X = np.zeros((N, width)) if X is None else X
     U = np.zeros((N, width)) if U is None else U
     z = np.zeros(width) if z is None else z
-    pos = {b: i for i, b in enumerate(block_ids)}
     history = []
     pending: list[tuple] = []
     last_save = time.monotonic()
+    margins: dict | None = None
+    passes = 0
     it = start_iter
-    warm = X is not None and np.any(X)
     for _ in range(max_iter):
         it += 1
-        v = {b: (z - U[pos[b]]) for b in block_ids}
-        x0 = {b: X[pos[b]] for b in block_ids} if warm else None
-        solved = admm.local_update(blocks, v, rho, x0).collect()
+        v = z[None, :] - U
+        solved = None if margins is None else _solve_from_margins(margins, block_ids, v, rho, X)
+        if solved is None:
+            margins = solve_blocks(blocks, dict(zip(block_ids, v)), rho, dict(zip(block_ids, X)) if warm else None)
+            solved = {b: (m.center, m.hinge) for b, m in margins.items()}
+            passes += 1
         warm = True
-        X = np.array([v[b] for b in block_ids])          # blocks without points
-        hinge = 0.0
-        for r in solved:
-            X[pos[int(r["block_id"])]] = np.asarray(r["x"])
-            hinge += float(r["hinge"])
+        X = np.array([solved[b][0] if b in solved else v[i] for i, b in enumerate(block_ids)])
+        hinge = sum(h for _, h in solved.values())
         z_old = z
         _, z, U = admm.consensus(X, U, z_old, lam, rho, alpha)
         res = admm.residuals(X, U, z, z_old, rho, abs_tol, rel_tol)
@@ -136,7 +141,20 @@ def run_admm(spark: SparkSession, blocks: DataFrame, block_ids: list[int], width
             break
     if state_path and pending:
         save_state(spark, state_path, pending)
-    return AdmmResult(z=z, block_ids=block_ids, X=X, U=U, iterations=it, history=history)
+    return AdmmResult(z=z, block_ids=block_ids, X=X, U=U, iterations=it, history=history, passes=passes)
+
+
+def _solve_from_margins(margins: dict, block_ids: list[int], v: np.ndarray, rho: float,
+                        X: np.ndarray) -> dict | None:
+    """Every block's solution from its rows near the margin, or None if one of them needs all its rows."""
+    solved = {}
+    for i, b in enumerate(block_ids):
+        if b in margins:
+            found = margins[b].solve(v[i], rho, X[i])
+            if found is None:
+                return None
+            solved[b] = found
+    return solved
 
 
 def finish(blocks: DataFrame, r: AdmmResult, lam: float, rho: float, accuracy: float) -> AdmmResult:
@@ -158,6 +176,41 @@ def finish(blocks: DataFrame, r: AdmmResult, lam: float, rho: float, accuracy: f
     return replace(r, z=z, X=X, U=U, gap=best.gap)
 
 
+def cross_validated_models(points: DataFrame, lambdas: list[float], n_folds: int,
+                           accuracy: float = 1e-3) -> dict[float, list[np.ndarray]]:
+    """Per lambda, the minimizer ``theta`` for each fold, trained on the points outside it.
+
+    A point's fold is ``point_id mod n_folds``.  All models are trained at the same
+    time on one persisted copy of the margin rows, so their passes share the cluster.
+    Without any point outside a fold its model is zero, the minimizer of the penalty.
+    """
+    fold = F.pmod("point_id", F.lit(n_folds))
+    shards = auto_shards(-(-points.count() // n_folds), 1)
+    block = fold + n_folds * F.pmod(F.floor(F.col("point_id") / n_folds), F.lit(shards))
+    rows = margin_rows(points).select(block.cast("bigint").alias("block_id"), "a")
+    sizes = {r["block_id"]: r["w"] for r in rows.groupBy("block_id").agg(F.max(F.size("a")).alias("w")).collect()}
+    if not sizes:
+        raise ValueError("no valid points to train on")
+    blocks = admm.place_blocks(rows, sorted(sizes)).persist(StorageLevel.MEMORY_AND_DISK)
+    nothing = np.zeros(max(sizes.values()))
+
+    def train(task):
+        lam, held_out = task
+        if all(b % n_folds == held_out for b in sizes):
+            return nothing
+        others = blocks.where(F.pmod("block_id", F.lit(n_folds)) != held_out)
+        return minimize_hinge(others, nothing, lam, accuracy).x
+
+    try:
+        blocks.count()
+        tasks = [(lam, k) for lam in lambdas for k in range(n_folds)]
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            found = dict(zip(tasks, pool.map(train, tasks)))
+    finally:
+        blocks.unpersist()
+    return {lam: [found[lam, k] for k in range(n_folds)] for lam in lambdas}
+
+
 def state_rows(run_id: int, iteration: int, block_ids: list[int], X: np.ndarray,
                U: np.ndarray, z: np.ndarray) -> list[tuple]:
     """One round's state as checkpoint rows (N rows)."""
@@ -168,7 +221,7 @@ def state_rows(run_id: int, iteration: int, block_ids: list[int], X: np.ndarray,
 
 def save_state(spark: SparkSession, path: str, rows: list[tuple]) -> None:
     """Append buffered state rows to the checkpoint table."""
-    spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+    spark.createDataFrame(rows, STATE_SCHEMA, verifySchema=False).coalesce(1).write.mode("append").parquet(path)
 
 
 def history_frame(spark: SparkSession, history: list[tuple]) -> DataFrame:

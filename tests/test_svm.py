@@ -100,7 +100,7 @@ def test_trained_weights_are_near_the_minimizer(spark, sf_small, sf_mid):
 
 
 def test_resumed_run_reaches_the_minimizer(spark, sf_mid):
-    model = svm_jobs.resume_svm_from_checkpoint(spark, sf_mid, max_iter=5).orderBy("idx").collect()
+    model = svm_jobs.resume_svm_from_checkpoint(spark, sf_mid).orderBy("idx").collect()
     assert {r["resumed_from"] for r in model} == {37}
     assert _near(np.array([r["weight"] for r in model]), _minimizer(svm_jobs._points(spark, sf_mid)))
 
@@ -155,3 +155,41 @@ def test_resume_from_saved_state_equals_uninterrupted_run(spark, tmp_out):
     assert rest.iterations == 30
     assert np.abs(rest.z - full.z).max() < 1e-9
     assert np.abs(rest.X - full.X).max() < 1e-9
+
+
+def test_rounds_from_margin_rows_equal_rounds_over_all_rows(spark):
+    pts, X, y = _two_clusters(spark, n=600, seed=8)
+    blocks, ids, width = T.prepare_blocks(pts, 3, layout="class")
+    r = T.run_admm(spark, blocks, ids, width, max_iter=60, abs_tol=0.0, rel_tol=0.0)
+    matrices = {b: [] for b in ids}
+    for row in blocks.collect():
+        matrices[row["block_id"]].append(row["a"])
+    blocks.unpersist()
+    models, duals, z = np.zeros((len(ids), width)), np.zeros((len(ids), width)), np.zeros(width)
+    for _ in range(60):
+        models = np.array([admm.solve_prox_hinge(np.array(matrices[b]), z - duals[i], 1.0)
+                           for i, b in enumerate(ids)])
+        _, z, duals = admm.consensus(models, duals, z, 1.0, 1.0, 1.4)
+    assert r.passes < 60                                # most rounds needed no pass over the points
+    assert np.abs(r.z - z).max() < 1e-8 and np.abs(r.X - models).max() < 1e-8
+    hinge = sum(np.maximum(0.0, 1.0 + np.array(matrices[b]) @ models[i]).sum() for i, b in enumerate(ids))
+    assert abs(r.history[-1][1] - (hinge + z @ z / 2.0)) < 1e-6
+
+
+def test_lambda_is_tuned_on_held_out_folds(spark, sf_small, tmp_out):
+    got = {r["lam"]: r for r in svm_jobs.tune_svm_lambda(spark, sf_small, n_folds=3, out_dir=tmp_out).collect()}
+    rows = svm_jobs._points(spark, sf_small).collect()
+    fold = np.array([r["point_id"] % 3 for r in rows])
+    X, y = np.array([r["features"] + [1.0] for r in rows]), np.array([r["label"] for r in rows])
+    losses = {}
+    for lam, r in got.items():
+        score = np.zeros(len(y))
+        for k in range(3):
+            theta = admm.solve_prox_hinge(-(y[:, None] * X)[fold != k], np.zeros(17), 1.0 / lam)
+            score[fold == k] = X[fold == k] @ theta
+        losses[lam] = np.maximum(0.0, 1.0 - y * score).mean()
+        assert r["n_points"] == len(y) and abs(r["hinge"] / losses[lam] - 1.0) < 0.02
+        assert abs(r["accuracy"] - (np.where(score >= 0, 1, -1) == y).mean()) < 0.02
+    assert [lam for lam, r in got.items() if r["best"]] == [min(losses, key=losses.get)]
+    saved = spark.read.parquet(f"{tmp_out}/model")
+    assert saved.count() == 17 and {r["lam"] for r in saved.collect()} == {min(losses, key=losses.get)}
