@@ -1,17 +1,17 @@
 """Collocations: phrases whose words stand together more often than apart.
 
 Phrases are mined as relations.  The occurrence relation of length 1 holds every
-word with its place; pieces are separated by a gap, so neighbours in a piece are
+word with its place; an empty place separates pieces, so neighbours in a piece are
 those at adjacent places.  Each length is made by merge-joining the relation of the
 length before with the words at the next place, counting groups, and semi-joining
 the frequent ones before the next extension.  A phrase can only be frequent if its
 parts are, so no occurrence of a frequent phrase is lost.
 
-Relations are written as Parquet in blocks: a row holds the sorted occurrences of
-many texts of one language as arrays, so both sides of every merge-join lie in the
-same row and no occurrence is shuffled.  Only counts are.  The semi-join uses a Bloom
-filter of the frequent phrases, whose size is bounded; what it lets through wrongly
-fails the exact count of the next length.
+Relations are written as Parquet in blocks: a row holds the occurrences of many
+texts of one language, sorted by place, as codes of the block's distinct phrases.
+Both sides of a merge-join lie in the same row, so no occurrence is shuffled, only
+counts are.  The semi-join uses a Bloom filter of the frequent phrases, whose size is
+bounded; what it lets through wrongly fails the exact count of the next length.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ TOP = 2000
 #: A phrase is dropped if a longer one holds it in at least this share of its occurrences (percent).
 COVERED = 50
 #: Bytes of text in one block of the occurrence relation; one longer text is one block.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 #: Bytes of one segment of the Bloom filter, and how many segments there may be.
 SEGMENT, MOST_SEGMENTS = 1 << 20, 64
 #: Segments, copies included, that may reach the driver while a filter is built.
@@ -41,16 +41,23 @@ MOST_COPIES = 256
 #: Parts that each language is ranked in before its best are ranked together.
 SALTS = 64
 
-_BLOCK = "lang string, words array<long>, places array<long>"
+#: Code of an empty place: between pieces, or where a phrase isn't frequent.
+NOTHING = -1
+_RELATION = "lang string, words array<int>, known array<long>, phrases array<int>, distinct array<long>"
 _ONE_KIND = np.ones(256, np.uint8)
 
 
-def _longs(values: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), pa.array(values.view(np.int64)))
+def _row(lang: str, **arrays) -> pa.RecordBatch:
+    """One block as a batch of one row; NumPy arrays become lists."""
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x))
+             for x in arrays.values()]
+    return pa.RecordBatch.from_arrays([pa.array([lang]), *lists], ["lang", *arrays])
 
 
-def _unsigned(column: pa.Array, row: int) -> np.ndarray:
-    return column[row].values.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
+def _list(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
+    """A block's list; 64-bit ones are hashes."""
+    found = batch.column(name)[row].values.to_numpy()
+    return found.view(np.uint64) if found.dtype == np.int64 else found
 
 
 def _extend(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -67,19 +74,20 @@ def _phrase_hash(parts: np.ndarray) -> np.ndarray:
 
 
 def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of the texts in order, and their places: neighbours in one piece have adjacent places."""
+    """All words of the texts in order, and their places; a place stays empty between two pieces."""
     pieces = pc.list_flatten(pc.split_pattern_regex(pc.ascii_lower(texts), r"[.,;:!?\n-\r]"))
     lists = pc.split_pattern_regex(pieces, r"[ \t]+")
     found, piece = pc.list_flatten(lists), pc.list_parent_indices(lists).to_numpy()
     filled = pc.greater(pc.binary_length(found), 0)
     found, piece = found.filter(filled), piece[filled.to_numpy(zero_copy_only=False)]
-    return found, np.arange(len(piece)) + piece
+    return found, np.arange(len(piece)) + np.cumsum(np.diff(piece, prepend=piece[:1]) > 0)
 
 
 def occurrence_blocks(documents: DataFrame) -> DataFrame:
-    """The sorted occurrence relation of single words, in blocks, with each block's own dictionary.
+    """The occurrence relation of single words in blocks, each with its own dictionary.
 
-    ``words`` are hashes; ``known``, ``texts`` and ``counts`` list the block's distinct words.
+    ``words`` holds a code for every place; ``known``, ``texts`` and ``counts`` list hash,
+    text and number of the words by code.
     """
     def split(batches):
         for batch in batches:
@@ -87,20 +95,18 @@ def occurrence_blocks(documents: DataFrame) -> DataFrame:
             for start, stop in words.pieces(column, BLOCK_BYTES):
                 own = langs.slice(start, stop - start)
                 for lang in pc.unique(own).to_pylist():
-                    texts = column.slice(start, stop - start).filter(pc.equal(own, lang))
-                    found, places = split_pieces(texts)
+                    found, places = split_pieces(column.slice(start, stop - start).filter(pc.equal(own, lang)))
                     if not len(found):
                         continue
                     coded = found.dictionary_encode()
                     codes, known = coded.indices.to_numpy(), coded.dictionary
-                    hashes = words.split_words(known.cast(pa.large_string()), _ONE_KIND, False).hashes
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang]), _longs(hashes[codes]), _longs(places), _longs(hashes),
-                         pa.array([known.to_pylist()], pa.list_(pa.string())), _longs(np.bincount(codes, minlength=len(known)))],
-                        ["lang", "words", "places", "known", "texts", "counts"])
+                    by_place = np.full(places[-1] + 1, NOTHING, np.int32)
+                    by_place[places] = codes
+                    hashes = words.split_words(known, _ONE_KIND, False).hashes
+                    yield _row(lang, words=by_place, known=hashes.view(np.int64), texts=known.cast(pa.string()), counts=np.bincount(codes))
 
     named = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return named.mapInArrow(split, f"{_BLOCK}, known array<long>, texts array<string>, counts array<long>")
+    return named.mapInArrow(split, "lang string, words array<int>, known array<long>, texts array<string>, counts array<long>")
 
 
 class FrequentFilter:
@@ -159,72 +165,76 @@ def frequent_filter(frequent: DataFrame) -> FrequentFilter:
     return FrequentFilter({k: v.tobytes() for k, v in segments.items()}, n_segments)
 
 
-def _joined(batch: pa.RecordBatch, row: int, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge-join of a block's phrases with the words that follow them: new phrases, their places, last words."""
-    known, places = _unsigned(batch.column("words"), row), _unsigned(batch.column("places"), row).view(np.int64)
-    phrases, starts = _unsigned(batch.column("phrases"), row), _unsigned(batch.column("starts"), row).view(np.int64)
-    at = np.searchsorted(places, starts + length - 1)
-    met = np.flatnonzero(places[np.minimum(at, len(places) - 1)] == starts + length - 1) if len(places) else np.zeros(0, np.int64)
-    return _extend(phrases[met], known[at[met]]), starts[met], at[met]
+def _keep_codes(codes: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Codes among the ``kept`` ones only, numbered anew; other places become empty."""
+    anew = np.append(np.where(kept, np.cumsum(kept) - 1, NOTHING), NOTHING).astype(np.int32)
+    return anew[codes]                                  # NOTHING reads the last entry
 
 
-def count_extended(blocks: DataFrame, length: int) -> DataFrame:
-    """``lang, phrase, a``: exact counts of all phrases of ``length`` words that extend those of ``blocks``."""
-    def count(batches):
+def keep_frequent_words(spark: SparkSession, blocks: DataFrame, frequent: FrequentFilter) -> DataFrame:
+    """The relation of frequent words: ``words`` and ``known`` as before, ``phrases`` and ``distinct`` the same again."""
+    shared = spark.sparkContext.broadcast(frequent)
+
+    def keep(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                phrases, _, _ = _joined(batch, row, length)
-                found, counts = np.unique(phrases, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column("lang")[row].as_py()] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(counts)],
-                    ["lang", "phrase", "a"])
+                lang, known = batch.column("lang")[row].as_py(), _list(batch, "known", row)
+                kept = shared.value.holds(known ^ _lang_key(lang))
+                codes, known = _keep_codes(_list(batch, "words", row), kept), known[kept].view(np.int64)
+                yield _row(lang, words=codes, known=known, phrases=codes, distinct=known)
 
-    return blocks.mapInArrow(count, "lang string, phrase long, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return blocks.select("lang", "words", "known").mapInArrow(keep, _RELATION)
 
 
-def keep_frequent(spark: SparkSession, blocks: DataFrame, length: int, frequent: FrequentFilter) -> DataFrame:
-    """The next relation: joined phrases that pass the filter, with the words after them, and ``parts``, the
-    word hashes of each distinct phrase, one phrase after another."""
-    shared = spark.sparkContext.broadcast(frequent)
+def _join_next(batch: pa.RecordBatch, row: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge-join of a block's phrases with the words at the place after them: places and hashes of the longer phrases."""
+    found, phrases = _list(batch, "words", row), _list(batch, "phrases", row)
+    following = found[length - 1:]
+    at = np.flatnonzero((phrases[:len(following)] != NOTHING) & (following != NOTHING))
+    return at, _extend(_list(batch, "distinct", row)[phrases[at]], _list(batch, "known", row)[following[at]])
 
-    def keep(batches):
+
+def count_extended(relation: DataFrame, length: int) -> DataFrame:
+    """``lang, phrase, a``: exact counts of all phrases of ``length`` words that extend those of ``relation``."""
+    def count(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                lang = batch.column("lang")[row].as_py()
-                phrases, starts, last = _joined(batch, row, length)
-                passed = shared.value.holds(phrases ^ _lang_key(lang))
-                phrases, starts, last = phrases[passed], starts[passed], last[passed]
-                known, places = _unsigned(batch.column("words"), row), _unsigned(batch.column("places"), row)
-                _, one = np.unique(phrases, return_index=True)
-                parts = known[last[one][:, None] + np.arange(1 - length, 1)] if len(one) else np.zeros(0, np.uint64)
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), _longs(known), _longs(places), _longs(phrases), _longs(starts),
-                                                  _longs(parts.ravel())], ["lang", "words", "places", "phrases", "starts", "parts"])
+                found, counts = np.unique(_join_next(batch, row, length)[1], return_counts=True)
+                langs = pa.array([batch.column("lang")[row].as_py()] * len(found), pa.string())
+                yield pa.RecordBatch.from_arrays([langs, pa.array(found.view(np.int64)), pa.array(counts)], ["lang", "phrase", "a"])
 
-    return blocks.mapInArrow(keep, f"{_BLOCK}, phrases array<long>, starts array<long>, parts array<long>")
+    return relation.mapInArrow(count, "lang string, phrase long, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
-def keep_frequent_words(spark: SparkSession, blocks: DataFrame, frequent: FrequentFilter) -> DataFrame:
-    """The relation of frequent single words, both as words and as phrases of length 1."""
+def keep_frequent(spark: SparkSession, relation: DataFrame, length: int, frequent: FrequentFilter) -> DataFrame:
+    """The relation of the next length: joined phrases that pass the filter.
+
+    ``parts`` lists the word hashes of each distinct phrase, one phrase after another.
+    """
     shared = spark.sparkContext.broadcast(frequent)
 
     def keep(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                lang = batch.column("lang")[row].as_py()
-                known, places = _unsigned(batch.column("words"), row), _unsigned(batch.column("places"), row)
-                passed = shared.value.holds(known ^ _lang_key(lang))
-                own = [_longs(known[passed]), _longs(places[passed])]
-                yield pa.RecordBatch.from_arrays([pa.array([lang]), *own, *own], ["lang", "words", "places", "phrases", "starts"])
+                lang, found, known = batch.column("lang")[row].as_py(), _list(batch, "words", row), _list(batch, "known", row)
+                at, hashes = _join_next(batch, row, length)
+                passed = shared.value.holds(hashes ^ _lang_key(lang))
+                at, (distinct, first, codes) = at[passed], np.unique(hashes[passed], return_index=True, return_inverse=True)
+                phrases = np.full(len(found), NOTHING, np.int32)
+                phrases[at] = codes
+                parts = known[found[at[first][:, None] + np.arange(length)]]
+                yield _row(lang, words=found, known=known.view(np.int64), phrases=phrases, distinct=distinct.view(np.int64),
+                           parts=parts.ravel().view(np.int64))
 
-    return blocks.select("lang", "words", "places").mapInArrow(keep, f"{_BLOCK}, phrases array<long>, starts array<long>")
+    return relation.mapInArrow(keep, f"{_RELATION}, parts array<long>")
 
 
-def _cut_phrases(blocks: DataFrame, length: int) -> DataFrame:
+def _cut_phrases(relation: DataFrame, length: int) -> DataFrame:
     """Each distinct phrase of a relation once: its words, both parts of every cut, and all shorter phrases inside it."""
     def cut(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                parts = _unsigned(batch.column("parts"), row).reshape(-1, length)
+                parts = _list(batch, "parts", row).reshape(-1, length)
                 heads = np.stack([_phrase_hash(parts[:, :k]) for k in range(1, length)], 1) if len(parts) else parts
                 tails = np.stack([_phrase_hash(parts[:, k:]) for k in range(1, length)], 1) if len(parts) else parts
                 inner = [_phrase_hash(parts[:, i:i + k]) for k in range(2, length) for i in range(length - k + 1)]
@@ -236,7 +246,7 @@ def _cut_phrases(blocks: DataFrame, length: int) -> DataFrame:
                     ["lang", "phrase", "parts", "heads", "tails", "inner"])
 
     arrays = ", ".join(f"{name} array<long>" for name in ("parts", "heads", "tails", "inner"))
-    return (blocks.select("lang", "parts").mapInArrow(cut, f"lang string, phrase long, {arrays}")
+    return (relation.select("lang", "parts").mapInArrow(cut, f"lang string, phrase long, {arrays}")
             .dropDuplicates(["lang", "phrase"]))
 
 
@@ -264,11 +274,12 @@ def mine_collocations(spark: SparkSession, documents: DataFrame, support: int =
                   .groupBy("lang", F.col("known").alias("phrase")).agg(F.sum("counts").alias("a"), F.first("texts").alias("text")))
     frequent = saved(dictionary.filter(F.col("a") >= support), "frequent-1")
     sizes = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
-    relation = saved(keep_frequent_words(spark, blocks, frequent_filter(frequent)), "relation-1")
+    relation = keep_frequent_words(spark, blocks, frequent_filter(frequent))
     counts, phrases = frequent.select("lang", "phrase", "a"), None
     for length in range(2, max_words + 1):
         found = saved(count_extended(relation, length).filter(F.col("a") >= support), f"frequent-{length}")
-        relation = saved(keep_frequent(spark, relation, length, frequent_filter(found)), f"relation-{length}")
+        relation = keep_frequent(spark, relation, length, frequent_filter(found))
+        relation = saved(relation if length < max_words else relation.select("lang", "parts"), f"relation-{length}")
         own = _cut_phrases(relation, length).join(found, ["lang", "phrase"])
         counts = counts.unionByName(found)
         phrases = own if phrases is None else phrases.unionByName(own)
