@@ -19,6 +19,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -43,21 +44,23 @@ SALTS = 64
 
 #: Code of an empty place: between pieces, or where a phrase isn't frequent.
 NOTHING = -1
-_RELATION = "lang string, words array<int>, known array<long>, phrases array<int>, distinct array<long>"
+_RELATION = "lang string, words binary, known binary, phrases binary, distinct binary"
+#: Phrases that a task counts together before it passes the counts on.
+COUNTED = 1 << 21
 _ONE_KIND = np.ones(256, np.uint8)
 
 
-def _row(lang: str, **arrays) -> pa.RecordBatch:
-    """One block as a batch of one row; NumPy arrays become lists."""
-    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x if isinstance(x, pa.Array) else pa.array(x))
-             for x in arrays.values()]
-    return pa.RecordBatch.from_arrays([pa.array([lang]), *lists], ["lang", *arrays])
+def _row(lang: str, **columns) -> pa.RecordBatch:
+    """One block as a batch of one row.  NumPy arrays are packed; Arrow arrays become lists."""
+    held = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) if isinstance(x, pa.Array)
+            else pa.array([zstandard.compress(x.tobytes(), 1)], pa.binary()) for x in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array([lang]), *held], ["lang", *columns])
 
 
-def _list(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
-    """A block's list; 64-bit ones are hashes."""
-    found = batch.column(name)[row].values.to_numpy()
-    return found.view(np.uint64) if found.dtype == np.int64 else found
+def _unpack(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
+    """A packed column of one block: 32-bit codes in ``words`` and ``phrases``, 64-bit hashes in the others."""
+    kind = np.int32 if name in ("words", "phrases") else np.uint64
+    return np.frombuffer(zstandard.decompress(batch.column(name)[row].as_py()), kind)
 
 
 def _extend(phrase: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -86,8 +89,8 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def occurrence_blocks(documents: DataFrame) -> DataFrame:
     """The occurrence relation of single words in blocks, each with its own dictionary.
 
-    ``words`` holds a code for every place; ``known``, ``texts`` and ``counts`` list hash,
-    text and number of the words by code.
+    ``words`` holds a code for every place and ``known`` the hash of each code, both packed;
+    ``hashes``, ``texts`` and ``counts`` list hash, text and number of the words.
     """
     def split(batches):
         for batch in batches:
@@ -103,10 +106,11 @@ def occurrence_blocks(documents: DataFrame) -> DataFrame:
                     by_place = np.full(places[-1] + 1, NOTHING, np.int32)
                     by_place[places] = codes
                     hashes = words.split_words(known, _ONE_KIND, False).hashes
-                    yield _row(lang, words=by_place, known=hashes.view(np.int64), texts=known.cast(pa.string()), counts=np.bincount(codes))
+                    yield _row(lang, words=by_place, known=hashes, hashes=pa.array(hashes.view(np.int64)),
+                               texts=known.cast(pa.string()), counts=pa.array(np.bincount(codes)))
 
     named = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return named.mapInArrow(split, "lang string, words array<int>, known array<long>, texts array<string>, counts array<long>")
+    return named.mapInArrow(split, "lang string, words binary, known binary, hashes array<long>, texts array<string>, counts array<long>")
 
 
 class FrequentFilter:
@@ -178,9 +182,9 @@ def keep_frequent_words(spark: SparkSession, blocks: DataFrame, frequent: Freque
     def keep(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                lang, known = batch.column("lang")[row].as_py(), _list(batch, "known", row)
+                lang, known = batch.column("lang")[row].as_py(), _unpack(batch, "known", row)
                 kept = shared.value.holds(known ^ _lang_key(lang))
-                codes, known = _keep_codes(_list(batch, "words", row), kept), known[kept].view(np.int64)
+                codes, known = _keep_codes(_unpack(batch, "words", row), kept), known[kept]
                 yield _row(lang, words=codes, known=known, phrases=codes, distinct=known)
 
     return blocks.select("lang", "words", "known").mapInArrow(keep, _RELATION)
@@ -188,20 +192,30 @@ def keep_frequent_words(spark: SparkSession, blocks: DataFrame, frequent: Freque
 
 def _join_next(batch: pa.RecordBatch, row: int, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge-join of a block's phrases with the words at the place after them: places and hashes of the longer phrases."""
-    found, phrases = _list(batch, "words", row), _list(batch, "phrases", row)
+    found, phrases = _unpack(batch, "words", row), _unpack(batch, "phrases", row)
     following = found[length - 1:]
     at = np.flatnonzero((phrases[:len(following)] != NOTHING) & (following != NOTHING))
-    return at, _extend(_list(batch, "distinct", row)[phrases[at]], _list(batch, "known", row)[following[at]])
+    return at, _extend(_unpack(batch, "distinct", row)[phrases[at]], _unpack(batch, "known", row)[following[at]])
 
 
 def count_extended(relation: DataFrame, length: int) -> DataFrame:
     """``lang, phrase, a``: exact counts of all phrases of ``length`` words that extend those of ``relation``."""
+    def counted(lang, pending):
+        found, counts = np.unique(np.concatenate(pending), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(counts)],
+                                          ["lang", "phrase", "a"])
+
     def count(batches):
+        pending: dict[str, list[np.ndarray]] = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                found, counts = np.unique(_join_next(batch, row, length)[1], return_counts=True)
-                langs = pa.array([batch.column("lang")[row].as_py()] * len(found), pa.string())
-                yield pa.RecordBatch.from_arrays([langs, pa.array(found.view(np.int64)), pa.array(counts)], ["lang", "phrase", "a"])
+                lang = batch.column("lang")[row].as_py()
+                own = pending.setdefault(lang, [])
+                own.append(_join_next(batch, row, length)[1])
+                if sum(map(len, own)) > COUNTED:
+                    yield counted(lang, pending.pop(lang))
+        for lang, own in pending.items():
+            yield counted(lang, own)
 
     return relation.mapInArrow(count, "lang string, phrase long, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
@@ -216,17 +230,17 @@ def keep_frequent(spark: SparkSession, relation: DataFrame, length: int, frequen
     def keep(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                lang, found, known = batch.column("lang")[row].as_py(), _list(batch, "words", row), _list(batch, "known", row)
+                lang, found, known = batch.column("lang")[row].as_py(), _unpack(batch, "words", row), _unpack(batch, "known", row)
                 at, hashes = _join_next(batch, row, length)
                 passed = shared.value.holds(hashes ^ _lang_key(lang))
                 at, (distinct, first, codes) = at[passed], np.unique(hashes[passed], return_index=True, return_inverse=True)
                 phrases = np.full(len(found), NOTHING, np.int32)
                 phrases[at] = codes
                 parts = known[found[at[first][:, None] + np.arange(length)]]
-                yield _row(lang, words=found, known=known.view(np.int64), phrases=phrases, distinct=distinct.view(np.int64),
-                           parts=parts.ravel().view(np.int64))
+                yield _row(lang, words=found, known=known, phrases=phrases, distinct=distinct,
+                           parts=parts)
 
-    return relation.mapInArrow(keep, f"{_RELATION}, parts array<long>")
+    return relation.mapInArrow(keep, f"{_RELATION}, parts binary")
 
 
 def _cut_phrases(relation: DataFrame, length: int) -> DataFrame:
@@ -234,7 +248,7 @@ def _cut_phrases(relation: DataFrame, length: int) -> DataFrame:
     def cut(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                parts = _list(batch, "parts", row).reshape(-1, length)
+                parts = _unpack(batch, "parts", row).reshape(-1, length)
                 heads = np.stack([_phrase_hash(parts[:, :k]) for k in range(1, length)], 1) if len(parts) else parts
                 tails = np.stack([_phrase_hash(parts[:, k:]) for k in range(1, length)], 1) if len(parts) else parts
                 inner = [_phrase_hash(parts[:, i:i + k]) for k in range(2, length) for i in range(length - k + 1)]
@@ -270,8 +284,8 @@ def mine_collocations(spark: SparkSession, documents: DataFrame, support: int =
         return spark.read.parquet(f"{work}/{name}")
 
     blocks = saved(occurrence_blocks(documents), "words")
-    dictionary = (blocks.select("lang", F.inline(F.arrays_zip("known", "texts", "counts")))
-                  .groupBy("lang", F.col("known").alias("phrase")).agg(F.sum("counts").alias("a"), F.first("texts").alias("text")))
+    dictionary = (blocks.select("lang", F.inline(F.arrays_zip("hashes", "texts", "counts")))
+                  .groupBy("lang", F.col("hashes").alias("phrase")).agg(F.sum("counts").alias("a"), F.first("texts").alias("text")))
     frequent = saved(dictionary.filter(F.col("a") >= support), "frequent-1")
     sizes = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
     relation = keep_frequent_words(spark, blocks, frequent_filter(frequent))
