@@ -46,7 +46,9 @@ SALTS = 64
 NOTHING = -1
 _RELATION = "lang string, words binary, known binary, phrases binary, distinct binary"
 #: Phrases that a task counts together before it passes the counts on.
-COUNTED = 1 << 21
+COUNTED = 1 << 20
+#: Rows of counts that leave a task at once.
+SENT = 1 << 15
 _ONE_KIND = np.ones(256, np.uint8)
 
 
@@ -108,6 +110,7 @@ def occurrence_blocks(documents: DataFrame) -> DataFrame:
                     hashes = words.split_words(known, _ONE_KIND, False).hashes
                     yield _row(lang, words=by_place, known=hashes, hashes=pa.array(hashes.view(np.int64)),
                                texts=known.cast(pa.string()), counts=pa.array(np.bincount(codes)))
+        pa.default_memory_pool().release_unused()       # the worker lives on and serves other stages
 
     named = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     return named.mapInArrow(split, "lang string, words binary, known binary, hashes array<long>, texts array<string>, counts array<long>")
@@ -202,8 +205,10 @@ def count_extended(relation: DataFrame, length: int) -> DataFrame:
     """``lang, phrase, a``: exact counts of all phrases of ``length`` words that extend those of ``relation``."""
     def counted(lang, pending):
         found, counts = np.unique(np.concatenate(pending), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.view(np.int64)), pa.array(counts)],
-                                          ["lang", "phrase", "a"])
+        for at in range(0, len(found), SENT):
+            own = found[at:at + SENT].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own), pa.array(counts[at:at + SENT])],
+                                             ["lang", "phrase", "a"])
 
     def count(batches):
         pending: dict[str, list[np.ndarray]] = {}
@@ -213,9 +218,9 @@ def count_extended(relation: DataFrame, length: int) -> DataFrame:
                 own = pending.setdefault(lang, [])
                 own.append(_join_next(batch, row, length)[1])
                 if sum(map(len, own)) > COUNTED:
-                    yield counted(lang, pending.pop(lang))
+                    yield from counted(lang, pending.pop(lang))
         for lang, own in pending.items():
-            yield counted(lang, own)
+            yield from counted(lang, own)
 
     return relation.mapInArrow(count, "lang string, phrase long, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
