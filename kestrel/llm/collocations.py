@@ -91,8 +91,8 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def occurrence_blocks(documents: DataFrame) -> DataFrame:
     """The occurrence relation of single words in blocks, each with its own dictionary.
 
-    ``words`` holds a code for every place and ``known`` the hash of each code, both packed;
-    ``hashes``, ``texts`` and ``counts`` list hash, text and number of the words.
+    ``words`` holds a code for every place; ``known``, ``counts`` and ``texts`` hold hash,
+    number and text by code, and ``n_words`` the number of all words.
     """
     def split(batches):
         for batch in batches:
@@ -108,12 +108,12 @@ def occurrence_blocks(documents: DataFrame) -> DataFrame:
                     by_place = np.full(places[-1] + 1, NOTHING, np.int32)
                     by_place[places] = codes
                     hashes = words.split_words(known, _ONE_KIND, False).hashes
-                    yield _row(lang, words=by_place, known=hashes, hashes=pa.array(hashes.view(np.int64)),
-                               texts=known.cast(pa.string()), counts=pa.array(np.bincount(codes)))
+                    block = _row(lang, words=by_place, known=hashes, counts=np.bincount(codes).astype(np.uint64), texts=known.cast(pa.string()))
+                    yield block.append_column("n_words", pa.array([len(codes)]))
         pa.default_memory_pool().release_unused()       # the worker lives on and serves other stages
 
     named = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return named.mapInArrow(split, "lang string, words binary, known binary, hashes array<long>, texts array<string>, counts array<long>")
+    return named.mapInArrow(split, "lang string, words binary, known binary, counts binary, texts array<string>, n_words long")
 
 
 class FrequentFilter:
@@ -201,28 +201,65 @@ def _join_next(batch: pa.RecordBatch, row: int, length: int) -> tuple[np.ndarray
     return at, _extend(_unpack(batch, "distinct", row)[phrases[at]], _unpack(batch, "known", row)[following[at]])
 
 
-def count_extended(relation: DataFrame, length: int) -> DataFrame:
-    """``lang, phrase, a``: exact counts of all phrases of ``length`` words that extend those of ``relation``."""
-    def counted(lang, pending):
-        found, counts = np.unique(np.concatenate(pending), return_counts=True)
+def _count(blocks: DataFrame, read) -> DataFrame:
+    """``lang, phrase, a``: the sums of what ``read(batch, row)`` finds in each block, as phrases and numbers.
+
+    Tasks add up many blocks before the exchange, so a phrase found everywhere sends few rows.
+    """
+    def add(lang, pending):
+        found, codes = np.unique(np.concatenate([p for p, _ in pending]), return_inverse=True)
+        counts = np.bincount(codes, np.concatenate([n for _, n in pending])).astype(np.int64)
         for at in range(0, len(found), SENT):
             own = found[at:at + SENT].view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own), pa.array(counts[at:at + SENT])],
                                              ["lang", "phrase", "a"])
 
     def count(batches):
-        pending: dict[str, list[np.ndarray]] = {}
+        pending: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             for row in range(batch.num_rows):
                 lang = batch.column("lang")[row].as_py()
                 own = pending.setdefault(lang, [])
-                own.append(_join_next(batch, row, length)[1])
-                if sum(map(len, own)) > COUNTED:
-                    yield from counted(lang, pending.pop(lang))
+                own.append(read(batch, row))
+                if sum(len(p) for p, _ in own) > COUNTED:
+                    yield from add(lang, pending.pop(lang))
         for lang, own in pending.items():
-            yield from counted(lang, own)
+            yield from add(lang, own)
+
+    sent = blocks.mapInArrow(count, "lang string, phrase long, a long")
+    return sent.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+
+
+def count_words(blocks: DataFrame) -> DataFrame:
+    """``lang, phrase, a``: how often each word occurs."""
+    return _count(blocks.select("lang", "known", "counts"), lambda batch, row: (_unpack(batch, "known", row), _unpack(batch, "counts", row)))
+
+
+def count_extended(relation: DataFrame, length: int) -> DataFrame:
+    """``lang, phrase, a``: exact counts of all phrases of ``length`` words that extend those of ``relation``."""
+    def read(batch, row):
+        found, counts = np.unique(_join_next(batch, row, length)[1], return_counts=True)
+        return found, counts
+
+    return _count(relation, read)
+
+
+def spell_words(spark: SparkSession, blocks: DataFrame, frequent: FrequentFilter) -> DataFrame:
+    """``lang, phrase, text`` of every frequent word."""
+    shared = spark.sparkContext.broadcast(frequent)
+
+    def spell(batches):
+        seen: dict[str, np.ndarray] = {}
+        for batch in batches:
+            for row in range(batch.num_rows):
+                lang, known = batch.column("lang")[row].as_py(), _unpack(batch, "known", row)
+                before = seen.get(lang, np.zeros(0, np.uint64))
+                new = np.flatnonzero(shared.value.holds(known ^ _lang_key(lang)) & ~np.isin(known, before))
+                seen[lang] = np.union1d(before, known[new])
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(new), pa.string()), pa.array(known[new].view(np.int64)),
+                                                  batch.column("texts")[row].values.take(pa.array(new))], ["lang", "phrase", "text"])
 
-    return relation.mapInArrow(count, "lang string, phrase long, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return blocks.select("lang", "known", "texts").mapInArrow(spell, "lang string, phrase long, text string").distinct()
 
 
 def keep_frequent(spark: SparkSession, relation: DataFrame, length: int, frequent: FrequentFilter) -> DataFrame:
@@ -289,12 +326,11 @@ def mine_collocations(spark: SparkSession, documents: DataFrame, support: int =
         return spark.read.parquet(f"{work}/{name}")
 
     blocks = saved(occurrence_blocks(documents), "words")
-    dictionary = (blocks.select("lang", F.inline(F.arrays_zip("hashes", "texts", "counts")))
-                  .groupBy("lang", F.col("hashes").alias("phrase")).agg(F.sum("counts").alias("a"), F.first("texts").alias("text")))
-    frequent = saved(dictionary.filter(F.col("a") >= support), "frequent-1")
-    sizes = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda x, y: x + y)).alias("n"))
-    relation = keep_frequent_words(spark, blocks, frequent_filter(frequent))
-    counts, phrases = frequent.select("lang", "phrase", "a"), None
+    frequent = saved(count_words(blocks).filter(F.col("a") >= support), "frequent-1")
+    sizes = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    frequent_words = frequent_filter(frequent)
+    relation = keep_frequent_words(spark, blocks, frequent_words)
+    counts, phrases = frequent, None
     for length in range(2, max_words + 1):
         found = saved(count_extended(relation, length).filter(F.col("a") >= support), f"frequent-{length}")
         relation = keep_frequent(spark, relation, length, frequent_filter(found))
@@ -315,8 +351,9 @@ def mine_collocations(spark: SparkSession, documents: DataFrame, support: int =
     score = F.expr("(cast(a as decimal(15,0)) * cast(a as decimal(15,0)) * 1000000) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))")
     scored = (counted.withColumn("score", score).groupBy("lang", "phrase", "a")
               .agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")).select("lang", "phrase", "a", "best.score", "best.l", "best.r"))
+    texts = saved(spell_words(spark, blocks, frequent_words), "texts").withColumnRenamed("phrase", "word")
     spelled = (kept.select("lang", "phrase", F.posexplode("parts").alias("at", "word"))
-               .join(frequent.select("lang", F.col("phrase").alias("word"), "text"), ["lang", "word"])
+               .join(texts, ["lang", "word"])
                .groupBy("lang", "phrase").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "text"))), lambda x: x["text"]), " ").alias("spelled")))
     listed = saved(scored.join(spelled, ["lang", "phrase"]).drop("phrase").withColumnRenamed("spelled", "phrase"), "scored")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
