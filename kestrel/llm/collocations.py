@@ -244,6 +244,14 @@ def count_extended(relation: DataFrame, length: int) -> DataFrame:
     return _count(relation, read)
 
 
+def _unseen(seen: dict[str, np.ndarray], lang: str, keys: np.ndarray) -> np.ndarray:
+    """Positions of the keys that a task meets for the first time; ``seen`` is brought up to date."""
+    before = seen.get(lang, np.zeros(0, np.uint64))
+    new = np.flatnonzero(~np.isin(keys, before))
+    seen[lang] = np.union1d(before, keys[new])
+    return new
+
+
 def spell_words(spark: SparkSession, blocks: DataFrame, frequent: FrequentFilter) -> DataFrame:
     """``lang, phrase, text`` of every frequent word."""
     shared = spark.sparkContext.broadcast(frequent)
@@ -253,9 +261,8 @@ def spell_words(spark: SparkSession, blocks: DataFrame, frequent: FrequentFilter
         for batch in batches:
             for row in range(batch.num_rows):
                 lang, known = batch.column("lang")[row].as_py(), _unpack(batch, "known", row)
-                before = seen.get(lang, np.zeros(0, np.uint64))
-                new = np.flatnonzero(shared.value.holds(known ^ _lang_key(lang)) & ~np.isin(known, before))
-                seen[lang] = np.union1d(before, known[new])
+                kept = np.flatnonzero(shared.value.holds(known ^ _lang_key(lang)))
+                new = kept[_unseen(seen, lang, known[kept])]
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(new), pa.string()), pa.array(known[new].view(np.int64)),
                                                   batch.column("texts")[row].values.take(pa.array(new))], ["lang", "phrase", "text"])
 
@@ -285,25 +292,41 @@ def keep_frequent(spark: SparkSession, relation: DataFrame, length: int, frequen
     return relation.mapInArrow(keep, f"{_RELATION}, parts binary")
 
 
-def _cut_phrases(relation: DataFrame, length: int) -> DataFrame:
-    """Each distinct phrase of a relation once: its words, both parts of every cut, and all shorter phrases inside it."""
-    def cut(batches):
+def phrase_parts(relation: DataFrame, length: int) -> DataFrame:
+    """``lang, phrase, parts``: each distinct phrase of a relation with the hashes of its words."""
+    def read(batches):
+        seen: dict[str, np.ndarray] = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                parts = _unpack(batch, "parts", row).reshape(-1, length)
-                heads = np.stack([_phrase_hash(parts[:, :k]) for k in range(1, length)], 1) if len(parts) else parts
-                tails = np.stack([_phrase_hash(parts[:, k:]) for k in range(1, length)], 1) if len(parts) else parts
-                inner = [_phrase_hash(parts[:, i:i + k]) for k in range(2, length) for i in range(length - k + 1)]
-                inner = np.stack(inner, 1) if inner and len(parts) else np.zeros((len(parts), 0), np.uint64)
-                lists = [pa.array(x.view(np.int64).tolist(), pa.list_(pa.int64())) for x in (parts, heads, tails, inner)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column("lang")[row].as_py()] * len(parts), pa.string()),
-                     pa.array(_phrase_hash(parts).view(np.int64)) if len(parts) else pa.array([], pa.int64()), *lists],
-                    ["lang", "phrase", "parts", "heads", "tails", "inner"])
-
-    arrays = ", ".join(f"{name} array<long>" for name in ("parts", "heads", "tails", "inner"))
-    return (relation.select("lang", "parts").mapInArrow(cut, f"lang string, phrase long, {arrays}")
-            .dropDuplicates(["lang", "phrase"]))
+                lang, parts = batch.column("lang")[row].as_py(), _unpack(batch, "parts", row).reshape(-1, length)
+                phrases = _phrase_hash(parts)
+                new = _unseen(seen, lang, phrases)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(new), pa.string()), pa.array(phrases[new].view(np.int64)),
+                                                  _lists(parts[new])], ["lang", "phrase", "parts"])
+
+    return relation.select("lang", "parts").mapInArrow(read, "lang string, phrase long, parts array<long>").distinct()
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    """One list of hashes for each row of a matrix."""
+    at = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
+    return pa.ListArray.from_arrays(pa.array(at), pa.array(rows.ravel().view(np.int64)))
+
+
+def cut_phrases(phrases: DataFrame, length: int) -> DataFrame:
+    """Adds to phrases of ``length`` words both sides of every cut, and all shorter phrases inside them."""
+    def cut(batches):
+        for batch in batches:
+            parts = batch.column("parts").flatten().to_numpy().view(np.uint64).reshape(-1, length)
+            heads = np.stack([_phrase_hash(parts[:, :k]) for k in range(1, length)], 1)
+            tails = np.stack([_phrase_hash(parts[:, k:]) for k in range(1, length)], 1)
+            inner = [_phrase_hash(parts[:, i:i + k]) for k in range(2, length) for i in range(length - k + 1)]
+            inner = np.stack(inner, 1) if inner else np.zeros((len(parts), 0), np.uint64)
+            yield pa.RecordBatch.from_arrays([*batch.columns, _lists(heads), _lists(tails), _lists(inner)],
+                                             [*batch.schema.names, "heads", "tails", "inner"])
+
+    return phrases.mapInArrow(cut, "lang string, phrase long, parts array<long>, a long, "
+                                   "heads array<long>, tails array<long>, inner array<long>")
 
 
 def mine_collocations(spark: SparkSession, documents: DataFrame, support: int = SUPPORT, max_words: int = MAX_WORDS,
@@ -335,7 +358,7 @@ def mine_collocations(spark: SparkSession, documents: DataFrame, support: int =
         found = saved(count_extended(relation, length).filter(F.col("a") >= support), f"frequent-{length}")
         relation = keep_frequent(spark, relation, length, frequent_filter(found))
         relation = saved(relation if length < max_words else relation.select("lang", "parts"), f"relation-{length}")
-        own = _cut_phrases(relation, length).join(found, ["lang", "phrase"])
+        own = cut_phrases(phrase_parts(relation, length).join(found, ["lang", "phrase"]).select("lang", "phrase", "parts", "a"), length)
         counts = counts.unionByName(found)
         phrases = own if phrases is None else phrases.unionByName(own)
     phrases, counts = saved(phrases, "phrases"), saved(counts, "counts")
