@@ -6,7 +6,8 @@ driver takes its top eigenvectors; otherwise MLlib's distributed
 ``computeSVD`` runs implicitly restarted Lanczos (ARPACK), one distributed
 pass per matrix-vector product, keeping only the Lanczos basis on the
 driver.  Either way the longer axis's singular vectors ``U = A V / sigma``
-are computed and stay distributed.
+are computed and stay distributed.  Where the basis would not fit the driver
+either, ``krylov_svd`` keeps both sides on the cluster.
 Nothing is centred (this is a plain SVD, not PCA).
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.vectors import dot
+from kestrel.operators.krylov_svd import krylov_svd
 from kestrel.operators.ratings import observed_cells
 
 
@@ -74,7 +76,9 @@ def truncated_svd(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: in
     rows_short = n_rows <= n_cols
     long_id, short_id = ("col_id", "row_id") if rows_short else ("row_id", "col_id")
     n_long, n_short = (n_cols, n_rows) if rows_short else (n_rows, n_cols)
-    _check_basis(n_short, 3 * k)        # Lanczos keeps about 2k + 1 basis vectors
+    if n_short > GRAM_LIMIT and 3 * k * n_short > DRIVER_BASIS_LIMIT:     # Lanczos keeps about 2k + 1 basis vectors
+        sigma, short_vecs, long_vecs = krylov_svd(spark, cells, short_id, long_id, k)
+        return SvdResult(sigma, *((short_vecs, long_vecs) if rows_short else (long_vecs, short_vecs)))
     grouped = cells.groupBy(long_id).agg(F.array_sort(F.collect_list(F.struct(
         (F.col(short_id) - 1).cast("int").alias("j"), F.col("rating").alias("v")))).alias("e"))
 

@@ -100,3 +100,35 @@ def test_singular_vectors_are_orthonormal_and_signed(spark, sf_small):
         assert np.allclose(X.T @ X, np.eye(k), atol=1e-6)
     assert np.abs(M @ V - U * s).max() < 1e-6 * s[0] and np.abs(M.T @ U - V * s).max() < 1e-6 * s[0]
     assert (U[np.abs(U).argmax(0), np.arange(k)] > 0).all()
+
+
+def _check_distributed(spark, A, k, monkeypatch):
+    monkeypatch.setattr(SV, "GRAM_LIMIT", 0)
+    monkeypatch.setattr(SV, "DRIVER_BASIS_LIMIT", 0)
+    rows = [(i + 1, j + 1, float(A[i, j])) for i, j in np.argwhere(A).tolist()]
+    cells = spark.createDataFrame(rows, "row_id long, col_id long, rating double")
+    found = SV.truncated_svd(spark, cells, *A.shape, k)
+    U, V = np.zeros((A.shape[0], k)), np.zeros((A.shape[1], k))
+    for side, table in ((U, found.row_vectors), (V, found.col_vectors)):
+        for r in table.collect():
+            side[r["id"] - 1] = r["vec"]
+    exact = np.linalg.svd(A, compute_uv=False)[:k]
+    rank = int((exact > 1e-9 * exact[0]).sum())
+    assert np.abs(found.sigma - exact).max() <= 1e-6 * exact[0]
+    for side in (U, V):
+        assert np.abs((side.T @ side)[:rank, :rank] - np.eye(rank)).max() < 1e-6
+        assert not side[:, rank:].any()
+    assert np.abs(A @ V - U * found.sigma).max() < 1e-6 * exact[0]
+    assert np.abs(A.T @ U - V * found.sigma).max() < 1e-6 * exact[0]
+
+
+def test_svd_with_nothing_on_the_driver_equals_numpy(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    A = np.where(rng.random((20, 35)) < 0.4, rng.integers(1, 6, (20, 35)), 0).astype(float)
+    _check_distributed(spark, A, 2, monkeypatch)
+
+
+def test_distributed_svd_of_a_matrix_of_low_rank(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    low = rng.integers(0, 3, (12, 3)) @ rng.integers(0, 3, (3, 9)).astype(float)
+    _check_distributed(spark, low, 5, monkeypatch)
