@@ -231,3 +231,21 @@ def test_sweeps_end_by_their_stop_test(spark, sf_small, tmp_out):
     J.fit_sgd(spark, sf_small, steps=8, out_dir=tmp_out).count()
     losses = [r["loss"] for r in spark.read.parquet(f"{tmp_out}/history").orderBy("sweep").collect()]
     assert len(losses) < 8
+
+
+def test_stratum_holds_exactly_the_ratings_whose_blocks_agree(spark, sf_small):
+    from collections import Counter
+
+    from kestrel.operators.strata import assign_blocks, select_stratum, stratum_size
+    ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    for layout in ("hash", "modular"):
+        block = {(r["side"], r["id"]): r["block"] for r in assign_blocks(ratings, 3, 7, layout).collect()}
+        expected = Counter()
+        for r in ratings.collect():
+            own = block.get(("row", r["row_id"]))
+            usable = r["rating"] is not None and np.isfinite(r["rating"])
+            if usable and own is not None and own == block.get(("col", r["col_id"])):
+                expected[r["row_id"], r["col_id"], r["rating"], own] += 1
+        got = select_stratum(ratings, 3, 7, layout).select("row_id", "col_id", "rating", "block_id").collect()
+        assert Counter(tuple(r) for r in got) == expected and len(expected) > 0
+        assert stratum_size(ratings, 3, 7, layout).first()["n_updates"] == sum(expected.values())
