@@ -24,7 +24,7 @@ from kestrel.operators.ratings import (build_cells, observed_cells, rating_count
 from kestrel.operators.strata import block_fn, select_stratum
 
 HISTORY_SCHEMA = "iter int, n_updates bigint, sse double, n_cells bigint"
-SGD_HISTORY_SCHEMA = "sweep int, loss double, n_cells bigint"
+SGD_HISTORY_SCHEMA = "sweep int, loss double, n_cells bigint, stop string"
 
 
 @dataclass
@@ -42,11 +42,12 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 # Ratings that one task trains on at once: it holds them and their vectors in memory.
 TARGET_BLOCK_RATINGS = 4_000_000
 DSGD_BLOCKS = 4
+SWEEP_BLOCK_CELLS = 1_000_000
 
 
-def auto_blocks(n_ratings: int, minimum: int = 4) -> int:
-    """Ranges per axis so that a sweep's block (1/B^2 of the ratings) stays bounded."""
-    return max(minimum, math.ceil(math.sqrt(n_ratings / TARGET_BLOCK_RATINGS)))
+def auto_blocks(n_cells: int) -> int:
+    """Ranges per axis for constant-step sweeps: a block (1/B^2 of the cells) keeps a task busy for seconds."""
+    return max(1, math.ceil(math.sqrt(n_cells / SWEEP_BLOCK_CELLS)))
 
 
 def auto_parts(n_ratings: int, n_blocks: int) -> int:
@@ -165,94 +166,117 @@ def range_index(c, bounds: list[float]):
     return idx.cast("int")
 
 
-def sgd_sweep(spark: SparkSession, cells: DataFrame, factors: DataFrame, work_dir: str,
-              lr: float = 0.0002, reg: float = 0.02, n_blocks: int | None = None) -> DataFrame:
-    """One constant-step sweep over ``cells`` in row-major order, exactly.
-
-    Rows and columns are cut into ``B`` contiguous id ranges; block (i, j)
-    runs in round i + j.  Every row then sees its cells in column order and
-    every column its cells in row order, as in a single sequential sweep,
-    while the blocks of a round (no shared row or column) run in parallel.
-    ``2B - 1`` rounds make one sweep; each round's factors are written out.
+@dataclass
+class SweepGrid:
+    """Positive cells stored by diagonal of a grid of id ranges, for exact parallel sweeps.
+
+    Rows and columns are cut into contiguous id ranges.  Block (i, j) of sweep s
+    runs in round ``s * B + i + j``, with B the larger number of ranges.  Every
+    row then sees its cells in column order and every column its cells in row
+    order, sweep after sweep, as in one sequential pass; the blocks of a round
+    share no row or column.  The next sweep starts B rounds after the last one,
+    not at its end, so S sweeps take ``S * B + B - 1`` rounds.
     """
-    if n_blocks is None:
-        n_blocks = auto_blocks(cells.count())
-    rb = range_bounds(cells, "row_id", n_blocks)
-    cb = range_bounds(cells, "col_id", n_blocks)
-    nb_r, nb_c = len(rb) + 1, len(cb) + 1
-    c = cells.select("row_id", "col_id", "rating",
-                     range_index(F.col("row_id"), rb).alias("rr"),
-                     range_index(F.col("col_id"), cb).alias("cr")).persist(
-        StorageLevel.MEMORY_AND_DISK)
-    rng = F.when(F.col("side") == "row", range_index(F.col("id"), rb)).otherwise(
-        range_index(F.col("id"), cb))
-    f = factors.select("side", "id", "vec", "n")
-    for r in range(nb_r + nb_c - 1):
-        ff = f.withColumn("rg", rng)
-        # a row range i meets column range r - i in round r
-        key = F.when(F.col("side") == "row", F.col("rg")).otherwise(F.lit(r) - F.col("rg"))
-        active = (key >= 0) & (key < nb_r) & (F.lit(r) - key >= 0) & (F.lit(r) - key < nb_c)
-        moving = ff.where(active).withColumn("block_id", key)
-        still = ff.where(~active).select("side", "id", "vec", "n")
-        round_cells = c.where(F.col("rr") + F.col("cr") == r).select(
-            F.col("rr").alias("block_id"), "row_id", "col_id", "rating")
-        updated = sgd.sgd_pass(round_cells, moving, lr, reg)
-        f = _materialize(still.unionByName(updated), f"{work_dir}/round={r}")
-    c.unpersist()
-    return f
-
-
-def least_squares_start(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: int, rank: int,
-                        reg: float, seed: int, max_iter: int = 20) -> DataFrame:
-    """A vector for every id: the ALS solution of the sweeps' own objective, seeded values for ids without cells."""
-    solved = fit_als(spark, cells, rank, reg / 2.0, max_iter, seed).withColumnRenamed("vec", "solved")
-    return (FX.init_factors(spark, n_rows, n_cols, rank, seed).join(solved, ["side", "id"], "left")
-            .select("side", "id", F.coalesce("solved", "vec").alias("vec")))
+
+    cells: DataFrame
+    row_bounds: list[float]
+    col_bounds: list[float]
+
+    @classmethod
+    def store(cls, cells: DataFrame, path: str, n_blocks: int | None = None) -> SweepGrid:
+        """Cut ``cells`` into ranges of similar weight and write them by diagonal, the part that a round reads."""
+        n_blocks = n_blocks or auto_blocks(cells.count())
+        grid = cls(cells, range_bounds(cells, "row_id", n_blocks), range_bounds(cells, "col_id", n_blocks))
+        placed = cells.select("row_id", "col_id", "rating",
+                              range_index(F.col("row_id"), grid.row_bounds).alias("row_range"),
+                              range_index(F.col("col_id"), grid.col_bounds).alias("col_range"))
+        diagonal = F.pmod(F.col("row_range") + F.col("col_range"), F.lit(grid.width))
+        placed.withColumn("diagonal", diagonal).repartition("diagonal", "row_range").write.partitionBy("diagonal").parquet(path)
+        grid.cells = cells.sparkSession.read.parquet(path)
+        return grid
+
+    @property
+    def width(self) -> int:
+        return max(len(self.row_bounds), len(self.col_bounds)) + 1
+
+    def round_cells(self, number: int, sweeps: int) -> DataFrame:
+        """The cells that a round trains, with their row range as ``block_id``."""
+        late = F.lit(number) - F.col("row_range") - F.col("col_range")
+        return self.cells.where((F.col("diagonal") == number % self.width) & (late >= 0) & (late < sweeps * self.width)).select(
+            F.col("row_range").alias("block_id"), "row_id", "col_id", "rating")
+
+    def round_factors(self, factors: DataFrame, number: int, sweeps: int) -> DataFrame:
+        """``factors`` with the block that each vector belongs to in a round, null where it rests."""
+        own = F.when(F.col("side") == "row", range_index(F.col("id"), self.row_bounds)).otherwise(
+            range_index(F.col("id"), self.col_bounds))
+        late = F.lit(number) - own
+        other = F.pmod(late, F.lit(self.width))
+        others = F.when(F.col("side") == "row", len(self.col_bounds) + 1).otherwise(len(self.row_bounds) + 1)
+        active = (late >= 0) & (late < sweeps * self.width) & (other < others)
+        return factors.withColumn("block_id", F.when(active, F.when(F.col("side") == "row", own).otherwise(other)))
+
+    def sweep(self, factors: DataFrame, work_dir: str, lr: float = 0.0002, reg: float = 0.02, sweeps: int = 1) -> DataFrame:
+        """``factors`` after ``sweeps`` constant-step passes; each round's vectors are written under ``work_dir``."""
+        f = factors.select("side", "id", "vec", "n")
+        if self.width == 1:      # a single block has nothing to wait for between sweeps
+            return _materialize(sgd.sgd_pass(self.round_cells(0, 1), self.round_factors(f, 0, 1), lr, reg, sweeps), f"{work_dir}/round=0")
+        for number in range((sweeps - 1) * self.width + len(self.row_bounds) + len(self.col_bounds) + 1):
+            placed = self.round_factors(f, number, sweeps)
+            updated = sgd.sgd_pass(self.round_cells(number, sweeps), placed.where("block_id IS NOT NULL"), lr, reg)
+            resting = placed.where("block_id IS NULL").drop("block_id")
+            f = _materialize(resting.unionByName(updated), f"{work_dir}/round={number}")
+        return f
 
 
 def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int = 20,
             steps: int = 5000, lr: float = 0.0002, reg: float = 0.02, tol: float = 1e-3,
             n_blocks: int | None = None, seed: int = 0, start: DataFrame | None = None,
-            solver: str = "sgd", rel_tol: float = 1e-3) -> FitResult:
-    """Constant-step SGD sweeps over the positive cells until the penalized
-    loss is below ``tol`` or a sweep changes it by less than the share ``rel_tol``.
-
-    ``steps`` limits the sweeps.  From random vectors thousands would be
-    needed, so by default they start from the ALS solution of the same
-    objective (penalty charged per cell, ``regParam = reg / 2``).
-    ``solver='als'`` returns that solution after ``steps`` iterations.
+            solver: str = "sgd", rel_tol: float = 1e-3, check_every: int = 50) -> FitResult:
+    """Constant-step SGD from seeded vectors: sweeps over the positive cells in row-major order.
+
+    The penalized loss is measured after every ``check_every`` sweeps.  The
+    history has one row for each measurement; the last one names the stop that
+    applied: ``tolerance`` (loss below ``tol``), ``no_change`` (sweeps changed it
+    by less than the share ``rel_tol`` each) or ``limit`` (``steps`` sweeps made).
+    ``start`` gives other starting vectors.  ``solver='als'`` returns the
+    solution of the same objective (penalty charged per cell, ``regParam =
+    reg / 2``) after ``steps`` iterations of alternating least squares.
     """
     cells = observed_cells(build_cells(ratings), "positive").persist(StorageLevel.MEMORY_AND_DISK)
     if solver == "als":
         f = fit_als(spark, cells, rank, reg / 2.0, steps, seed)
         loss = FX.regularized_loss(cells, f, reg).first()
         cells.unpersist()
-        return FitResult(f, [(1, float(loss["loss"]), int(loss["n_cells"]))], work_dir)
+        return FitResult(f, [(steps, float(loss["loss"]), int(loss["n_cells"]), "limit")], work_dir)
     if solver != "sgd":
         raise ValueError(f"unknown solver {solver!r}")
-    if n_blocks is None:
-        n_blocks = auto_blocks(cells.count())
     if start is None:
-        n_rows, n_cols = shape_of(ratings)
-        start = least_squares_start(spark, cells, n_rows, n_cols, rank, reg, seed)
+        start = FX.init_factors(spark, *shape_of(ratings), rank, seed)
     f = _materialize(start.select("side", "id", "vec").withColumn("n", F.lit(0).cast("bigint")),
                      f"{work_dir}/sweep=0")
     small = max(FX.vector_bytes(f).values(), default=0) <= FX.BROADCAST_BYTES_LIMIT
+    grid = SweepGrid.store(cells, f"{work_dir}/cells", n_blocks)
 
     def penalized_loss():
         found = FX.regularized_loss(cells, f.select("side", "id", "vec"), reg, broadcast=small).first()
         return float(found["loss"]), int(found["n_cells"])
 
     before, _ = penalized_loss()
-    history = []
-    for s in range(1, steps + 1):
-        f = sgd_sweep(spark, cells, f, f"{work_dir}/sweep={s}", lr, reg, n_blocks)
+    history, done, stop = [], 0, None
+    while done < steps and stop is None:
+        sweeps = min(check_every, steps - done)
+        f = grid.sweep(f, f"{work_dir}/sweep={done + sweeps}", lr, reg, sweeps)
+        done += sweeps
         loss, n_cells = penalized_loss()
-        history.append((s, loss, n_cells))
         if not math.isfinite(loss):
-            raise FloatingPointError(f"SGD diverged at sweep {s}")
-        if loss < tol or abs(before - loss) <= rel_tol * before:
-            break
+            raise FloatingPointError(f"SGD diverged by sweep {done}; use a smaller step")
+        if loss < tol:
+            stop = "tolerance"
+        elif abs(before - loss) <= rel_tol * sweeps * before:
+            stop = "no_change"
+        elif done == steps:
+            stop = "limit"
+        history.append((done, loss, n_cells, stop))
         before = loss
     cells.unpersist()
     return FitResult(f.select("side", "id", "vec"), history, work_dir)

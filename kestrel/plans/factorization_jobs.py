@@ -125,7 +125,8 @@ def sgd_one_sweep(spark: SparkSession, tables_dir: str, lr: float = 0.0002, reg:
     out_dir = out_dir or new_work_dir(spark, "sgd_one_sweep")
     cells = observed_cells(build_cells(_ratings(spark, tables_dir)), "positive")
     start = _snapshot(spark, tables_dir, run_id, iteration).withColumn("n", F.lit(0).cast("bigint"))
-    return MF.sgd_sweep(spark, cells, start, out_dir, lr, reg, n_blocks).select("side", "id", "vec")
+    grid = MF.SweepGrid.store(cells, f"{out_dir}/cells", n_blocks)
+    return grid.sweep(start, f"{out_dir}/sweep", lr, reg).select("side", "id", "vec")
 
 
 def fit_sgd(spark: SparkSession, tables_dir: str, steps: int = 5000, rank: int = 20,
@@ -145,7 +146,7 @@ def train_sgd_from_rating_files(spark: SparkSession, tables_dir: str, steps: int
                                 tol: float = 1e-3, rel_tol: float = 1e-3,
                                 n_blocks: int | None = None, seed: int = 0,
                                 out_dir: str | None = None) -> DataFrame:
-    """Parse the rating files and run constant-step SGD; returns the loss per sweep."""
+    """Parse the rating files and run constant-step SGD; returns the loss at each measured sweep."""
     out_dir = out_dir or new_work_dir(spark, "train_sgd_from_rating_files")
     ratings = load_rating_files(spark, tables_dir, out_dir)
     r = MF.fit_sgd(spark, ratings, f"{out_dir}/work", rank, steps, lr, reg, tol, n_blocks, seed, rel_tol=rel_tol)

@@ -1,5 +1,7 @@
 """DSGD, constant-step SGD and ALS against hand-worked cases and brute force."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -227,10 +229,39 @@ def test_parts_of_a_block_train_the_whole_stratum(spark, sf_small, tmp_out):
     start.unpersist()
 
 
-def test_sweeps_end_by_their_stop_test(spark, sf_small, tmp_out):
-    J.fit_sgd(spark, sf_small, steps=8, out_dir=tmp_out).count()
-    losses = [r["loss"] for r in spark.read.parquet(f"{tmp_out}/history").orderBy("sweep").collect()]
-    assert len(losses) < 8
+def test_pipelined_sweeps_equal_sweeps_one_after_another(spark, sf_small, tmp_out):
+    cells = MF.observed_cells(MF.build_cells(spark.read.parquet(f"{sf_small}/ratings.parquet")), "positive")
+    start = FX.init_factors(spark, 51, 100, 3, 2).selectExpr("side", "id", "vec", "0L AS n")
+    found = []
+    for n_blocks in (1, 3):
+        grid = MF.SweepGrid.store(cells, f"{tmp_out}/cells{n_blocks}", n_blocks)
+        together = grid.sweep(start, f"{tmp_out}/together{n_blocks}", 0.001, 0.02, sweeps=3)
+        apart = start
+        for s in range(3):
+            apart = grid.sweep(apart, f"{tmp_out}/apart{n_blocks}/{s}", 0.001, 0.02)
+        found += [{(r["side"], r["id"]): r["vec"] for r in f.collect()} for f in (together, apart)]
+        rounds = len(list(Path(f"{tmp_out}/together{n_blocks}").glob("round=*")))
+        assert rounds == (1 if n_blocks == 1 else 3 * 3 + 3 - 1)
+    for other in found[1:]:
+        assert other.keys() == found[0].keys()
+        assert max(np.abs(np.subtract(other[k], found[0][k])).max() for k in other) < 1e-11
+
+
+def test_sweeps_alone_come_near_the_least_squares_optimum(spark, tmp_out):
+    # made-up ratings: a matrix of rank 2 with noise, two thirds of it seen
+    rng = np.random.default_rng(4)
+    full = rng.random((25, 2)) @ rng.random((2, 20)) * 3 + 1 + rng.normal(0, 0.1, (25, 20))
+    rows = [(i + 1, j + 1, float(full[i, j])) for i in range(25) for j in range(20) if rng.random() < 0.67]
+    ratings = spark.createDataFrame(rows, "row_id bigint, col_id bigint, rating double")
+    fit = MF.fit_sgd(spark, ratings, f"{tmp_out}/sgd", rank=2, lr=0.01, rel_tol=1e-6, check_every=500)
+    best = MF.fit_sgd(spark, ratings, f"{tmp_out}/als", rank=2, steps=40, solver="als").history[-1][1]
+    assert fit.history[-1][1] <= 1.01 * best
+    assert [h[3] for h in fit.history[:-1]] == [None] * (len(fit.history) - 1) and fit.history[-1][3] == "no_change"
+
+
+def test_history_names_the_stop(spark, sf_small, tmp_out):
+    out = J.train_sgd_from_rating_files(spark, sf_small, steps=3, out_dir=tmp_out).collect()
+    assert [(r["sweep"], r["stop"]) for r in out] == [(3, "limit")]
 
 
 def test_stratum_holds_exactly_the_ratings_whose_blocks_agree(spark, sf_small):
