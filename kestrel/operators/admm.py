@@ -284,3 +284,40 @@ def dual_update(state: DataFrame, lam: float = 1.0, rho: float = 1.0,
         "block_id", "idx", (F.col("t.u") + xh - F.col("z")).alias("u"))
     return un.groupBy("block_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("idx", "u"))), lambda s: s["u"]).alias("u"))
+
+
+def matrix_norms(values: DataFrame, names: list[str], norm: str = "spectral") -> dict[str, float]:
+    """Norms of matrices given by entry: ``(block_id, idx, *names)``, a column for each matrix.
+
+    The products of each matrix's columns are summed over blocks by Spark;
+    only these (d+1) x (d+1) sums reach the driver, however many blocks there are.
+    """
+    left = values.select("block_id", F.col("idx").alias("i"), *[F.col(c).alias(f"l_{c}") for c in names])
+    right = values.select("block_id", F.col("idx").alias("j"), *[F.col(c).alias(f"r_{c}") for c in names])
+    pairs = left.join(right, "block_id").where("i = j" if norm == "frobenius" else "i <= j")
+    sums = pairs.groupBy("i", "j").agg(*[F.sum(F.col(f"l_{c}") * F.col(f"r_{c}")).alias(c) for c in names]).collect()
+    width = max((r["j"] for r in sums), default=-1) + 1
+    found = {}
+    for c in names:
+        products = np.zeros((width, width))
+        for r in sums:
+            products[r["i"], r["j"]] = products[r["j"], r["i"]] = r[c]
+        found[c] = float(np.sqrt(np.trace(products) if norm == "frobenius" else max(np.linalg.eigvalsh(products)[-1], 0.0)))
+    return found
+
+
+def state_residuals(state: DataFrame, lam: float = 1.0, rho: float = 1.0, alpha: float = 1.4, abs_tol: float = 1e-4,
+                    rel_tol: float = 1e-2, norm: str = "spectral") -> dict:
+    """S5 on saved state: residuals, tolerances and stop test of the consensus step, without collecting the state."""
+    z_new = consensus_update(state, lam, rho, alpha).withColumnRenamed("z", "z_new")
+    e = state.select("block_id", F.posexplode(F.arrays_zip("x", "u", "z")).alias("idx", "t"))
+    u_new = F.col("t.u") + F.lit(alpha) * F.col("t.x") + F.lit(1.0 - alpha) * F.col("t.z") - F.col("z_new")
+    # z_new has d+1 rows: a bounded broadcast
+    values = e.join(F.broadcast(z_new), "idx").select(
+        "block_id", "idx", F.col("t.x").alias("x"), F.col("z_new").alias("z"), (F.col("t.x") - F.col("z_new")).alias("primal"),
+        (F.lit(rho) * (F.col("z_new") - F.col("t.z"))).alias("dual"), (F.lit(rho) * u_new).alias("u"))
+    size = matrix_norms(values, ["x", "z", "primal", "dual", "u"], norm)
+    slack = float(np.sqrt(state.select(F.size("x")).first()[0])) * abs_tol
+    eps_pri, eps_dual = slack + rel_tol * max(size["x"], size["z"]), slack + rel_tol * size["u"]
+    return {"r_norm": size["primal"], "s_norm": size["dual"], "eps_pri": eps_pri, "eps_dual": eps_dual,
+            "converged": size["primal"] < eps_pri and size["dual"] < eps_dual}

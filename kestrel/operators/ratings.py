@@ -118,3 +118,28 @@ def ratings_profile(ratings: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(ok, F.col("neg"))), F.lit(0)).cast("bigint").alias("n_negative"),
         F.coalesce(F.sum(F.when(ok, F.col("n") - F.col("n_distinct"))), F.lit(0)
                    ).cast("bigint").alias("n_repeated"))
+
+
+def dense_core(ratings: DataFrame, work_dir: str, m: int = 20) -> DataFrame:
+    """The largest set of cells in which every movie and every user has at least ``m`` cells of the set.
+
+    Ids with fewer are dropped until none is left; as dropping one can only
+    lower the counts of others, the order doesn't change the result.  What a
+    round keeps is written under ``work_dir``, and only its size reaches the driver.
+    """
+    spark = ratings.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work_dir}/{name}")
+        return spark.read.parquet(f"{work_dir}/{name}")
+
+    kept, step = stored(build_cells(ratings), "kept=0"), 0
+    while True:
+        step += 1
+        # written, so that Spark knows its size and can split a hot movie's cells in the joins
+        weak = stored(id_sides(kept).groupBy("side", "id").count().where(F.col("count") < m), f"weak={step}")
+        if weak.isEmpty():
+            return kept
+        for side, key in (("row", "row_id"), ("col", "col_id")):
+            kept = kept.join(weak.where(F.col("side") == side).select(F.col("id").alias(key)), key, "left_anti")
+        kept = stored(kept.select("row_id", "col_id", "rating"), f"kept={step}")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.config import new_work_dir
-from kestrel.functions.vectors import dot
+from kestrel.functions.vectors import dot, sq_norm
 from kestrel.operators import factors as FX
+from kestrel.operators.biases import fit_biases
 from kestrel.operators.ratings import valid_ratings
 from kestrel.operators.recommendation import recommend_unrated
 from kestrel.plans import factorization as MF
@@ -82,7 +83,40 @@ def recommend_unrated_movies(spark: SparkSession, tables_dir: str, run_id: int =
     return recommend_unrated(read_table(spark, tables_dir, "ratings"), saved, n)
 
 
+def similar_movies(spark: SparkSession, tables_dir: str, run_id: int = 7101, iteration: int = 5, n: int = 10) -> DataFrame:
+    """``(row_id, rank, similar_id, cosine)``: for each movie, the ``n`` others whose saved vectors point most nearly its way.
+
+    Movies take the users' part in the search for recommendations, with
+    vectors of length 1, and each movie counts as rated by itself.  Movies with an
+    all-zero vector take no part.
+    """
+    saved = FX.snapshot_factors(read_table(spark, tables_dir, "factor_snapshots"), run_id, iteration)
+    largest = F.array_max(F.transform("vec", F.abs))
+    scaled = saved.where("side = 'row' AND id >= 1").where(largest > 0).select("id", F.transform("vec", lambda x: x / largest).alias("vec"))
+    movies = scaled.select("id", F.transform("vec", lambda x: x / F.sqrt(sq_norm("vec"))).alias("vec"))
+    both = movies.select(F.explode(F.array(F.lit("row"), F.lit("col"))).alias("side"), "id", "vec")
+    itself = movies.select(F.col("id").alias("row_id"), F.col("id").alias("col_id"), F.lit(1.0).alias("rating"))
+    return recommend_unrated(itself, both, n).select(F.col("col_id").alias("row_id"), "rank", F.col("row_id").alias("similar_id"),
+                                                     F.col("prediction").alias("cosine"))
+
+
+def fit_rating_biases(spark: SparkSession, tables_dir: str, lam: float = 10.0, out_dir: str | None = None) -> DataFrame:
+    """``(side, id, bias, n_ratings)``: the baseline that a factor model has to beat.
+
+    The biases are saved with the mean rating under ``out_dir/biases``.
+    """
+    out_dir = out_dir or new_work_dir(spark, "fit_rating_biases")
+    return fit_biases(spark, read_table(spark, tables_dir, "ratings"), out_dir, lam).drop("mean")
+
+
 # Reference SQL (DuckDB dialect) for the default snapshot and n = 10.
+SIMILAR_MOVIES_SQL = f"""
+WITH f AS (SELECT id, vec FROM ({SAVED_VECTORS_SQL}) WHERE side = 'row' AND id >= 1 AND list_dot_product(vec, vec) > 0)
+SELECT a.id AS row_id, row_number() OVER (PARTITION BY a.id ORDER BY list_cosine_similarity(a.vec, b.vec) DESC, b.id)::INTEGER AS rank,
+       b.id AS similar_id, list_cosine_similarity(a.vec, b.vec) AS cosine
+FROM f a JOIN f b ON a.id <> b.id QUALIFY rank <= 10
+"""
+
 RECOMMEND_UNRATED_MOVIES_SQL = f"""
 WITH f AS ({SAVED_VECTORS_SQL}),
      r AS (SELECT DISTINCT row_id, col_id FROM ratings WHERE row_id >= 1 AND col_id >= 1 AND isfinite(rating)),

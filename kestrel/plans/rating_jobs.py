@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.config import new_work_dir
 from kestrel.operators import ratings as R
 from kestrel.operators import strata as S
 from kestrel.operators.factors import init_factors as _init_factors
@@ -44,6 +45,11 @@ def ratings_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.ratings_profile(_ratings(spark, tables_dir))
 
 
+def dense_rating_core(spark: SparkSession, tables_dir: str, m: int = 20, out_dir: str | None = None) -> DataFrame:
+    """The cells of movies and users that keep ``m`` or more ratings among each other."""
+    return R.dense_core(_ratings(spark, tables_dir), out_dir or new_work_dir(spark, "dense_rating_core"), m)
+
+
 def init_factors(spark: SparkSession, tables_dir: str, k: int = 8, seed: int = 1,
                  ids: str = "dense") -> DataFrame:
     """Seeded uniform starting vectors for every id up to the shape

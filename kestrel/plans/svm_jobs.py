@@ -153,9 +153,7 @@ def admm_residuals(spark: SparkSession, tables_dir: str, run_id: int = 5502,
     """Residuals, tolerances and stop test of the consensus step on a saved
     round: X = the saved block models, z_old = the saved consensus.
     ``norm='frobenius'`` uses Frobenius instead of spectral matrix norms."""
-    ids, X, U, z_old = admm.state_arrays(_state(spark, tables_dir, run_id, iteration))
-    _, z, U_new = admm.consensus(X, U, z_old, lam, rho, alpha)
-    res = admm.residuals(X, U_new, z, z_old, rho, abs_tol, rel_tol, norm)
+    res = admm.state_residuals(_state(spark, tables_dir, run_id, iteration), lam, rho, alpha, abs_tol, rel_tol, norm)
     return spark.createDataFrame(
         [(run_id, iteration, res["r_norm"], res["s_norm"], res["eps_pri"], res["eps_dual"],
           res["converged"])],
@@ -288,6 +286,20 @@ def tune_svm_lambda(spark: SparkSession, tables_dir: str, lambdas: tuple[float,
         "lam double, n_points bigint, accuracy double, hinge double, best boolean")
 
 
+def suspect_labels(spark: SparkSession, tables_dir: str, n_folds: int = 5, lam: float = 1.0,
+                   limit: float = 1.0) -> DataFrame:
+    """``(point_id, label, score, margin)`` of points whose label an SVM trained without them contradicts.
+
+    A point's fold is ``point_id mod n_folds``.  ``margin`` is label times score;
+    points with a margin of ``-limit`` or less are returned, for a person to check.
+    """
+    pts = _points(spark, tables_dir)
+    models = T.cross_validated_models(pts, [float(lam)], n_folds)[float(lam)]
+    theta = F.element_at(F.array(*[literal_vector(m) for m in models]), F.pmod("point_id", F.lit(n_folds)).cast("int") + 1)
+    scored = pts.select("point_id", "label", dot(F.concat("features", F.array(F.lit(1.0))), theta).alias("score"))
+    return scored.withColumn("margin", F.col("label") * F.col("score")).where(F.col("margin") <= -limit)
+
+
 def train_svm_from_point_files(spark: SparkSession, tables_dir: str,
                                out_dir: str | None = None) -> DataFrame:
     """Parse point lines (rejects set aside), train by ADMM, save model and history.

@@ -193,6 +193,7 @@ def test_transposed_lines_use_exact_decimal_expansion(spark, sf_small):
     assert got[("row", 1)] == "-2.500000000000000052e-03,,2.000000000000000000e+00"
     assert got[("col", 0)] == ",2.171011539999999906e-01"
     assert got[("col", 1)] == "," + "%.18e" % 1e-300
+    assert {(r["side"], r["factor"]): r["line"] for r in transposed_lines(f, part_ids=2).collect()} == got
     snap = _snapshot(sf_small)
     lines = {(r["side"], r["factor"]): r["line"] for r in J.write_factors_transposed(spark, sf_small).collect()}
     for side in ("row", "col"):

@@ -139,3 +139,20 @@ def test_a_file_of_one_blank_line_has_one_line(spark, tmp_out):
     Path(tmp_out, "blank.csv").write_text("\n")
     Path(tmp_out, "empty.csv").write_text("")
     assert [(r["line_no"], r["line"]) for r in read_text_lines(spark, tmp_out, "*.csv").collect()] == [(1, "")]
+
+
+def test_one_file_read_in_splits_keeps_its_line_numbers(spark, tmp_out):
+    from kestrel.sources.lines import read_text_lines
+    lines = [f"{i},{'x' * (i % 37)}" + ("\r" if i % 5 == 0 else "") for i in range(1, 400)] + ["", "end"]
+    for name in ("a.csv", "b.csv"):
+        with open(f"{tmp_out}/{name}", "w", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        read = read_text_lines(spark, tmp_out, "*.csv")
+        assert read.rdd.getNumPartitions() > 10
+        got = sorted((r["file_name"][-5:], r["line_no"], r["line"]) for r in read.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(name, i + 1, line) for name in ("a.csv", "b.csv") for i, line in enumerate(lines)]

@@ -1,13 +1,16 @@
 """Held-out accuracy of a trained factor model, and vectors of new users against NumPy."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from conftest import duck
 
 from kestrel.operators import factors as FX
 from kestrel.operators import recommendation
-from kestrel.operators.ratings import valid_ratings
+from kestrel.operators.ratings import build_cells, valid_ratings
 from kestrel.plans import prediction_jobs as J
+from kestrel.plans import rating_jobs
 
 
 def test_model_beats_the_mean_on_heldout_ratings(spark, sf_mid):
@@ -59,3 +62,45 @@ def test_recommendations_of_few_movies(spark):
     assert [tuple(r) for r in got] == [(1, 1, 5, 2.0), (1, 2, 1, 1.0), (1, 3, 4, 1.0), (1, 4, 3, 0.0),
                                        (2, 1, 3, 0.0), (2, 2, 1, -1.0), (2, 3, 4, -1.0), (2, 4, 2, -2.0)]
     assert recommendation.recommend_unrated(ratings, factors.where("side = 'row'")).count() == 0
+
+
+@pytest.mark.parametrize("lam", [10.0, 0.5])
+def test_biases_are_the_joint_minimizer(spark, sf_small, tmp_out, lam):
+    rated = [(r["row_id"], r["col_id"], r["rating"]) for r in valid_ratings(spark.read.parquet(f"{sf_small}/ratings.parquet")).collect()]
+    place = {k: i for i, k in enumerate(sorted({("row", r) for r, _, _ in rated} | {("col", c) for _, c, _ in rated}))}
+    mean = np.mean([v for _, _, v in rated])
+    matrix, target, n = lam * np.eye(len(place)), np.zeros(len(place)), np.zeros(len(place), int)
+    for r, c, v in rated:
+        both = [place["row", r], place["col", c]]
+        matrix[np.ix_(both, both)] += 1
+        target[both] += v - mean
+        n[both] += 1
+    want = np.linalg.solve(matrix, target)
+    got = {(r["side"], r["id"]): r for r in J.fit_rating_biases(spark, sf_small, lam, tmp_out + "/biases").collect()}
+    assert got.keys() == place.keys()
+    assert max(abs(got[k]["bias"] - want[i]) for k, i in place.items()) < 2e-4
+    assert all(got[k]["n_ratings"] == n[i] for k, i in place.items())
+    saved = spark.read.parquet(f"{tmp_out}/biases/biases").select("mean").distinct().collect()
+    assert len(saved) == 1 and abs(saved[0]["mean"] - mean) < 1e-9
+
+
+def test_similar_movies_match_sql(spark, sf_small):
+    got = {(r["row_id"], r["rank"]): r for r in J.similar_movies(spark, sf_small).collect()}
+    want = duck(sf_small).execute(J.SIMILAR_MOVIES_SQL).fetchall()
+    assert len(got) == len(want) > 0
+    assert all(abs(got[movie, rank]["cosine"] - cosine) < 1e-9 for movie, rank, _, cosine in want)
+    assert sum(got[movie, rank]["similar_id"] != other for movie, rank, other, _ in want) <= 0.001 * len(want)
+
+
+@pytest.mark.parametrize("m", [1, 20, 10_000])
+def test_dense_core_equals_dropping_ids_one_by_one(spark, sf_small, tmp_out, m):
+    cells = {(r["row_id"], r["col_id"]): r["rating"] for r in build_cells(spark.read.parquet(f"{sf_small}/ratings.parquet")).collect()}
+    want = set(cells)
+    while True:
+        n = Counter(("row", r) for r, _ in want) + Counter(("col", c) for _, c in want)
+        weak = next((k for k in n if n[k] < m), None)
+        if weak is None:
+            break
+        want = {(r, c) for r, c in want if weak not in (("row", r), ("col", c))}
+    got = {(r["row_id"], r["col_id"]): r["rating"] for r in rating_jobs.dense_rating_core(spark, sf_small, m, tmp_out + "/core").collect()}
+    assert got.keys() == want and all(abs(got[k] - cells[k]) < 1e-9 for k in want)

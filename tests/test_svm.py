@@ -193,3 +193,12 @@ def test_lambda_is_tuned_on_held_out_folds(spark, sf_small, tmp_out):
     assert [lam for lam, r in got.items() if r["best"]] == [min(losses, key=losses.get)]
     saved = spark.read.parquet(f"{tmp_out}/model")
     assert saved.count() == 17 and {r["lam"] for r in saved.collect()} == {min(losses, key=losses.get)}
+
+
+def test_suspect_labels_are_judged_by_models_trained_without_them(spark, tmp_out):
+    # made-up points on a line, labelled by side; the labels of 7 and 33 are turned round
+    rows = [(i, [float(i - 20)] + [0.0] * 15, (1.0 if i >= 20 else -1.0) * (-1.0 if i in (7, 33) else 1.0)) for i in range(40) if i != 20]
+    spark.createDataFrame(rows, "point_id long, features array<double>, label double").write.parquet(f"{tmp_out}/points.parquet")
+    found = svm_jobs.suspect_labels(spark, tmp_out, limit=0.5).collect()
+    assert {r["point_id"] for r in found} == {7, 33}
+    assert all(r["margin"] == r["label"] * r["score"] <= -0.5 for r in found)
