@@ -10,6 +10,7 @@ losses, block boundaries) reach the driver.
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -21,7 +22,7 @@ from kestrel.operators import factors as FX
 from kestrel.operators import sgd
 from kestrel.operators.ratings import (build_cells, observed_cells, rating_counts, shape_of,
                                        valid_ratings)
-from kestrel.operators.strata import block_fn, select_stratum
+from kestrel.operators.strata import block_fn, hashed_block, select_stratum
 
 HISTORY_SCHEMA = "iter int, n_updates bigint, sse double, n_cells bigint"
 SGD_HISTORY_SCHEMA = "sweep int, loss double, n_cells bigint, stop string"
@@ -50,36 +51,38 @@ def auto_blocks(n_cells: int) -> int:
     return max(1, math.ceil(math.sqrt(n_cells / SWEEP_BLOCK_CELLS)))
 
 
-def auto_parts(n_ratings: int, n_blocks: int) -> int:
-    """Parts per axis of a stratum's block, so that one task's ratings stay bounded."""
-    return max(1, math.ceil(math.sqrt(n_ratings / TARGET_BLOCK_RATINGS) / n_blocks))
-
-
 def stratum_seed(seed: int, iteration: int) -> int:
-    """Seed of iteration ``t``'s random stratum: a fresh, repeatable value."""
+    """A fresh, repeatable seed for an iteration or a cycle of them."""
     return (int(seed) * 1_000_003 + int(iteration)) % (2 ** 31 - 1)
 
 
 def dsgd_iteration(ratings: DataFrame, factors: DataFrame, n_blocks: int, key: int,
                    layout: str, n_done: int, decay: float, lam: float,
                    n_parts: int = 1, work_dir: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """One DSGD iteration: ``(stratum, updated factors)``.
+    """One DSGD iteration on unsorted ratings: ``(stratum, updated factors)``.
 
     ``layout='hash'`` draws a random stratum from ``key`` (a seed);
     ``layout='modular'`` takes stratum number ``key`` of the cyclic layout.
+    """
+    stratum = select_stratum(ratings, n_blocks, key, layout)
+    return stratum, train_stratum(stratum, factors, block_fn(n_blocks, key, layout), n_blocks, key, n_done, decay, lam,
+                                  n_parts, work_dir)
 
-    With ``n_parts`` = P > 1, the rows and columns of every block are dealt into
+
+def train_stratum(stratum: DataFrame, factors: DataFrame, blk, n_blocks: int, key: int, n_done: int,
+                  decay: float, lam: float, n_parts: int = 1, work_dir: str | None = None) -> DataFrame:
+    """``factors`` after one pass over a stratum ``(row_id, col_id, rating, block_id)``.
+
+    ``blk(side, id)`` is the block of a vector.  With ``n_parts`` = P > 1, the rows and columns of every block are dealt into
     P parts, and P rounds train the block's P x P pieces: in each round every
     row part meets another column part, so no vector is shared.  The whole
     stratum is trained as before, but a task holds 1/P^2 of a block, and a hot
     movie's ratings are spread over the rounds.  Each round's factors are
     written under ``work_dir``.
     """
-    blk = block_fn(n_blocks, key, layout)
-    stratum = select_stratum(ratings, n_blocks, key, layout)
     f = factors.withColumn("block_id", blk(F.col("side"), F.col("id")))
     if n_parts == 1:
-        return stratum, sgd.dsgd_pass(stratum, f, n_done, decay, lam)
+        return sgd.dsgd_pass(stratum, f, n_done, decay, lam)
     part = lambda side, c: bucket(n_parts, F.lit("part"), F.lit(int(key)), side, c)
     dealt = stratum.withColumn("row_part", part(F.lit("row"), F.col("row_id"))).withColumn(
         "shift", F.pmod(part(F.lit("col"), F.col("col_id")) - F.col("row_part"), F.lit(n_parts)))
@@ -96,28 +99,101 @@ def dsgd_iteration(ratings: DataFrame, factors: DataFrame, n_blocks: int, key: i
         n_done += sizes.get(shift, 0) // n_blocks
         if shift < n_parts - 1:
             f = _materialize(f, f"{work_dir}/part={shift}")
-    return stratum, f
+    return f
+
+
+@dataclass
+class StoredStrata:
+    """Ratings written by stratum, so that an iteration reads only its own files.
+
+    Movies and users are hashed once into B groups each.  Stratum ``s`` pairs
+    movie group g with user group g + s (modulo B): B strata hold every rating
+    once.  Ratings of movies with more than ``hot_above`` ratings are marked.
+    """
+
+    ratings: DataFrame
+    n_blocks: int
+    seed: int
+    sizes: dict[tuple[int, bool], int]
+
+    @classmethod
+    def store(cls, ratings: DataFrame, counts: DataFrame, path: str, n_blocks: int, seed: int, hot_above: int) -> StoredStrata:
+        group = lambda side, c: hashed_block(side, c, n_blocks, seed)
+        # few movies can have that many ratings, so their ids broadcast safely
+        hot = counts.where((F.col("side") == "row") & (F.col("n_ratings") > hot_above)).select(F.col("id").alias("row_id"), F.lit(1).alias("hot"))
+        placed = ratings.join(F.broadcast(hot), "row_id", "left").select(
+            "row_id", "col_id", "rating", group("row", F.col("row_id")).alias("block_id"), F.coalesce("hot", F.lit(0)).alias("hot"),
+            F.pmod(group("col", F.col("col_id")) - group("row", F.col("row_id")), F.lit(n_blocks)).alias("stratum"))
+        placed.write.partitionBy("stratum", "hot").parquet(path)
+        stored = ratings.sparkSession.read.parquet(path)
+        return cls(stored, n_blocks, seed, {(r["stratum"], bool(r["hot"])): r["count"] for r in stored.groupBy("stratum", "hot").count().collect()})
+
+    def size(self, number: int) -> int:
+        return self.sizes.get((number, False), 0) + self.sizes.get((number, True), 0)
+
+    def read(self, number: int, hot: bool) -> DataFrame:
+        return self.ratings.where((F.col("stratum") == number) & (F.col("hot") == int(hot))).select("row_id", "col_id", "rating", "block_id")
+
+    def block(self, number: int):
+        """The block of a vector in one stratum, by side and id."""
+        own = lambda side, c: hashed_block(side, c, self.n_blocks, self.seed)
+        return lambda side, c: F.pmod(own(side, c) - F.when(side == "col", number).otherwise(0), F.lit(self.n_blocks))
+
+
+def in_pieces(stratum: DataFrame, n_pieces: int) -> DataFrame:
+    """A stratum's ratings with each block cut into ``n_pieces`` by user."""
+    return stratum.withColumn("block_id", F.col("block_id") * n_pieces + bucket(n_pieces, F.lit("piece"), F.col("col_id")))
+
+
+def train_hot_movies(stratum: DataFrame, factors: DataFrame, blk, n_pieces: int, hot_above: int, rank: int,
+                     n_done: int, decay: float, lam: float) -> DataFrame:
+    """``factors`` after a pass over the ratings of movies too hot for one task.
+
+    Each piece of a block trains its own users against a replica of the movie's
+    vector; the replicas' mean is the new vector.
+    """
+    is_hot = (F.col("side") == "row") & (F.col("n") > hot_above)
+    piece = F.when(is_hot, F.sequence(F.lit(0), F.lit(n_pieces - 1))).otherwise(F.array(bucket(n_pieces, F.lit("piece"), F.col("id"))))
+    moving = factors.where(is_hot | (F.col("side") == "col")).select("*", F.explode(piece).alias("piece"))
+    moving = moving.withColumn("block_id", blk(F.col("side"), F.col("id")) * n_pieces + F.col("piece"))
+    moved = sgd.dsgd_pass(in_pieces(stratum, n_pieces), moving, n_done, decay, lam)
+    mean = F.array(*[F.avg(F.col("vec")[i]) for i in range(rank)]).alias("vec")
+    return (factors.where(~is_hot & (F.col("side") == "row")).select("side", "id", "vec", "n")
+            .unionByName(moved.groupBy("side", "id").agg(mean, F.max("n").alias("n"))))
+
+
+def stratum_number(seed: int, iteration: int, n_blocks: int, schedule: str = "random") -> int:
+    """The stratum of an iteration (from 1): each run of B iterations takes all B, in an order of its own if random."""
+    cycle, place = divmod(iteration - 1, n_blocks)
+    if schedule == "cyclic":
+        return place
+    order = list(range(n_blocks))
+    random.Random(stratum_seed(seed, cycle)).shuffle(order)
+    return order[place]
 
 
 def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations: int = 5,
              n_blocks: int = DSGD_BLOCKS, rank: int = 8, decay: float = 0.6, lam: float = 0.1,
              seed: int = 1, schedule: str = "random", start: DataFrame | None = None,
-             start_iter: int = 0, n_done: int | None = None) -> FitResult:
+             start_iter: int = 0, n_done: int | None = None, task_ratings: int = TARGET_BLOCK_RATINGS) -> FitResult:
     """Distributed stratified SGD.
 
-    ``schedule='random'``: each iteration hashes ids into blocks with a fresh
-    seed and trains one stratum (about 1/B of the ratings).  ``'cyclic'``:
-    iteration t trains stratum ``t mod B`` of a fixed layout, so B
-    iterations visit every rating once.  The observed squared error is
-    reported after every iteration; a non-finite error stops the run.
+    The ratings are stored by stratum, and each iteration reads and trains one of
+    them (about 1/B of the ratings), so that B iterations visit every rating once.
+    ``schedule='random'`` shuffles the strata anew for each such cycle,
+    ``'cyclic'`` takes them in turn.  The observed squared error is reported
+    after every iteration; a non-finite error stops the run.
     ``start``/``start_iter`` resume from saved factors.  ``n_blocks`` alone
-    decides how much an iteration trains; blocks too large for a task are
-    trained in parts (see ``dsgd_iteration``).
+    decides how much an iteration trains.  Blocks of more than ``task_ratings``
+    are trained in parts (see ``train_stratum``), and movies that alone would
+    fill a task in pieces (see ``train_hot_movies``).
     """
-    v = valid_ratings(ratings).select("row_id", "col_id", "rating").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    n_parts = auto_parts(v.count(), n_blocks)
-    counts = rating_counts(v)
+    v = valid_ratings(ratings).select("row_id", "col_id", "rating")
+    counts = _materialize(rating_counts(v), f"{work_dir}/counts")
+    total = counts.where("side = 'row'").agg(F.sum("n_ratings")).first()[0] or 0
+    n_parts = max(1, math.ceil(math.sqrt(total / task_ratings) / n_blocks))
+    hot_above = task_ratings * n_blocks * n_parts // 2
+    strata = StoredStrata.store(v, counts, f"{work_dir}/strata", n_blocks, seed, hot_above)
     if start is None:
         n_rows, n_cols = shape_of(v)
         start = FX.init_factors(spark, n_rows, n_cols, rank, seed)
@@ -126,26 +202,26 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
     # the factor table's size is fixed for the run: decide the join strategy once
     small = max(FX.vector_bytes(factors).values(), default=0) <= FX.BROADCAST_BYTES_LIMIT
     cells = observed_cells(build_cells(v), "nonzero").persist(StorageLevel.MEMORY_AND_DISK)
-    layout = "hash" if schedule == "random" else "modular"
-
-    def key(t):
-        return stratum_seed(seed, t) if schedule == "random" else (t - 1) % n_blocks
-
     if n_done is None:       # updates made by the iterations before start_iter
-        n_done = sum(select_stratum(v, n_blocks, key(t), layout).count()
-                     for t in range(1, start_iter + 1))
+        n_done = sum(strata.size(stratum_number(seed, t, n_blocks, schedule)) for t in range(1, start_iter + 1))
     history = []
     for t in range(start_iter + 1, start_iter + iterations + 1):
-        stratum, updated = dsgd_iteration(v, factors, n_blocks, key(t), layout, n_done, decay, lam,
-                                          n_parts, f"{work_dir}/parts/iter={t}")
-        n_updates = stratum.count()
+        number = stratum_number(seed, t, n_blocks, schedule)
+        blk = strata.block(number)
+        updated = train_stratum(strata.read(number, hot=False), factors, blk, n_blocks, stratum_seed(seed, t), n_done, decay, lam,
+                                n_parts, f"{work_dir}/parts/iter={t}")
+        n_hot = strata.sizes.get((number, True), 0)
+        if n_hot:
+            updated = _materialize(updated, f"{work_dir}/cold/iter={t}")
+            # at worst all of them are in one block
+            updated = train_hot_movies(strata.read(number, hot=True), updated, blk, math.ceil(n_hot / task_ratings) + 1, hot_above,
+                                       len(factors.first()["vec"]), n_done, decay, lam)
         factors = _materialize(updated, f"{work_dir}/factors/iter={t}")
         err = FX.observed_sse(cells, factors.select("side", "id", "vec"), broadcast=small).first()
         if err["sse"] is None or not math.isfinite(err["sse"]):
             raise FloatingPointError(f"DSGD diverged at iteration {t}; use a larger decay or a smaller rank")
-        n_done += n_updates
-        history.append((t, n_updates, float(err["sse"]), int(err["n_cells"])))
-    v.unpersist()
+        n_done += strata.size(number)
+        history.append((t, strata.size(number), float(err["sse"]), int(err["n_cells"])))
     cells.unpersist()
     return FitResult(factors.select("side", "id", "vec", "n"), history, work_dir)
 

@@ -1,11 +1,13 @@
 """DSGD, constant-step SGD and ALS against hand-worked cases and brute force."""
 
+import re
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.operators import factors as FX
 from kestrel.operators.sgd import dsgd_block, sgd_block
@@ -281,3 +283,34 @@ def test_stratum_holds_exactly_the_ratings_whose_blocks_agree(spark, sf_small):
         got = select_stratum(ratings, 3, 7, layout).select("row_id", "col_id", "rating", "block_id").collect()
         assert Counter(tuple(r) for r in got) == expected and len(expected) > 0
         assert stratum_size(ratings, 3, 7, layout).first()["n_updates"] == sum(expected.values())
+
+
+def test_an_iteration_reads_only_its_own_stratum(spark, sf_small, tmp_out):
+    v = MF.valid_ratings(spark.read.parquet(f"{sf_small}/ratings.parquet"))
+    strata = MF.StoredStrata.store(v, MF.rating_counts(v), tmp_out + "/strata", 4, 9, hot_above=400)
+    assert {hot for _, hot in strata.sizes} == {True, False} and sum(strata.sizes.values()) == v.count()
+    for number in range(4):
+        part = strata.read(number, hot=False)
+        filters = re.findall(r"PartitionFilters: \[(.*?)\]", part._jdf.queryExecution().toString())
+        assert filters and all(f"= {number})" in f for f in filters)
+        blk = strata.block(number)
+        for hot in (True, False):
+            met = strata.read(number, hot)
+            assert met.where((F.col("block_id") != blk(F.lit("row"), F.col("row_id")))
+                             | (F.col("block_id") != blk(F.lit("col"), F.col("col_id")))).isEmpty()
+
+
+def test_a_movie_with_half_of_all_ratings_is_trained_in_pieces(spark, tmp_out):
+    # made-up ratings: every user rates movie 1 and one of 20 others
+    rng = np.random.default_rng(3)
+    taste = rng.random(3000)
+    rows = [(m, u + 1, float(1 + 3 * taste[u] * (m % 5) / 4 + rng.normal(0, 0.2))) for u in range(3000) for m in (1, int(rng.integers(2, 22)))]
+    ratings = spark.createDataFrame(rows, "row_id bigint, col_id bigint, rating double")
+    fit = lambda name, **kw: MF.fit_dsgd(spark, ratings, f"{tmp_out}/{name}", iterations=8, n_blocks=2, rank=2, seed=5, **kw)
+    whole, pieces = fit("whole"), fit("pieces", task_ratings=700)
+    assert not Path(f"{tmp_out}/whole/cold").exists() and Path(f"{tmp_out}/pieces/cold").exists()
+    assert pieces.history[-1][2] <= 1.02 * whole.history[-1][2]
+    hot = spark.read.parquet(f"{tmp_out}/pieces/strata").where("hot = 1 AND stratum = 0")
+    assert {r["row_id"] for r in hot.select("row_id").distinct().collect()} == {1}
+    largest = MF.in_pieces(hot, -(-hot.count() // 700) + 1).groupBy("block_id").count().agg(F.max("count")).first()[0]
+    assert largest <= 700 < hot.count()
