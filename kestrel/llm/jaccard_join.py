@@ -198,13 +198,13 @@ def verify_pairs(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFr
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
-def duplicate_classes(spark: SparkSession, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def duplicate_classes(spark: SparkSession, documents: DataFrame, threshold: float = THRESHOLD, count_links: bool = True) -> DataFrame:
     """``text_key, node, class, n_links`` for every distinct text with words among ``documents``.
 
     ``text_key`` is ``xxhash64(text)``.  Texts whose shingle sets are at least
     ``threshold`` similar are linked, and linked texts share a class, directly
     or through others.  ``n_links`` counts all other texts that a text is
-    similar to.
+    similar to; without ``count_links`` that column and its work are left out.
 
     Every text is first compared with the leader of each of its buckets, which
     differs by band.  Pairs that share a bucket but not yet a class are compared
@@ -282,6 +282,10 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, threshold: floa
         links = links.unionByName(rest).distinct()
         classes = connected_components(spark, links, f"{work}/classes")
 
+    texts = signed.select("text_key", "node").distinct()
+    if not count_links:
+        return texts.join(classes, "node", "left").select("text_key", "node", F.coalesce("component", "node").alias("class"))
+
     # Count the links inside each class; the two texts of a pair have one each.
     classes.join(classes.groupBy("component").agg(F.count("*").alias("n")), "component").write.parquet(f"{work}/sized")
     sized = spark.read.parquet(f"{work}/sized")
@@ -296,7 +300,7 @@ def duplicate_classes(spark: SparkSession, documents: DataFrame, threshold: floa
                .union(sized.filter("n = 2").select("node", one)).union(counted)
                .groupBy("node").agg(F.sum("n_links").alias("n_links")))
     known = classes.join(degrees, "node")
-    return (signed.select("text_key", "node").distinct().join(known, "node", "left")
+    return (texts.join(known, "node", "left")
             .select("text_key", "node", F.coalesce("component", "node").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
@@ -331,7 +335,7 @@ def one_per_class(spark: SparkSession, documents: DataFrame, threshold: float =
     stay, as they are nobody's duplicate.
     """
     work = new_work_dir(spark, "one-per-class")
-    duplicate_classes(spark, documents, threshold).write.parquet(f"{work}/classes")
+    duplicate_classes(spark, documents, threshold, count_links=False).write.parquet(f"{work}/classes")
     classes = spark.read.parquet(f"{work}/classes")
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
     placed = documents.select("doc_id", F.xxhash64("text").alias("text_key")).join(classes, "text_key")
