@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import random
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -193,7 +194,7 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
     total = counts.where("side = 'row'").agg(F.sum("n_ratings")).first()[0] or 0
     n_parts = max(1, math.ceil(math.sqrt(total / task_ratings) / n_blocks))
     hot_above = task_ratings * n_blocks * n_parts // 2
-    strata = StoredStrata.store(v, counts, f"{work_dir}/strata", n_blocks, seed, hot_above)
+    strata = StoredStrata.store(v, counts, f"{work_dir}/strata/{uuid.uuid4().hex}", n_blocks, seed, hot_above)
     if start is None:
         n_rows, n_cols = shape_of(v)
         start = FX.init_factors(spark, n_rows, n_cols, rank, seed)
@@ -331,7 +332,7 @@ def fit_sgd(spark: SparkSession, ratings: DataFrame, work_dir: str, rank: int =
     f = _materialize(start.select("side", "id", "vec").withColumn("n", F.lit(0).cast("bigint")),
                      f"{work_dir}/sweep=0")
     small = max(FX.vector_bytes(f).values(), default=0) <= FX.BROADCAST_BYTES_LIMIT
-    grid = SweepGrid.store(cells, f"{work_dir}/cells", n_blocks)
+    grid = SweepGrid.store(cells, f"{work_dir}/cells/{uuid.uuid4().hex}", n_blocks)
 
     def penalized_loss():
         found = FX.regularized_loss(cells, f.select("side", "id", "vec"), reg, broadcast=small).first()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,7 +127,7 @@ def sgd_one_sweep(spark: SparkSession, tables_dir: str, lr: float = 0.0002, reg:
     out_dir = out_dir or new_work_dir(spark, "sgd_one_sweep")
     cells = observed_cells(build_cells(_ratings(spark, tables_dir)), "positive")
     start = _snapshot(spark, tables_dir, run_id, iteration).withColumn("n", F.lit(0).cast("bigint"))
-    grid = MF.SweepGrid.store(cells, f"{out_dir}/cells", n_blocks)
+    grid = MF.SweepGrid.store(cells, f"{out_dir}/cells/{uuid.uuid4().hex}", n_blocks)
     return grid.sweep(start, f"{out_dir}/sweep", lr, reg).select("side", "id", "vec")
 
 

@@ -310,7 +310,14 @@ def test_a_movie_with_half_of_all_ratings_is_trained_in_pieces(spark, tmp_out):
     whole, pieces = fit("whole"), fit("pieces", task_ratings=700)
     assert not Path(f"{tmp_out}/whole/cold").exists() and Path(f"{tmp_out}/pieces/cold").exists()
     assert pieces.history[-1][2] <= 1.02 * whole.history[-1][2]
-    hot = spark.read.parquet(f"{tmp_out}/pieces/strata").where("hot = 1 AND stratum = 0")
+    hot = spark.read.parquet(str(next(Path(f"{tmp_out}/pieces/strata").iterdir()))).where("hot = 1 AND stratum = 0")
     assert {r["row_id"] for r in hot.select("row_id").distinct().collect()} == {1}
     largest = MF.in_pieces(hot, -(-hot.count() // 700) + 1).groupBy("block_id").count().agg(F.max("count")).first()[0]
     assert largest <= 700 < hot.count()
+
+
+def test_jobs_run_again_in_the_same_folder(spark, sf_small, tmp_out):
+    for _ in range(2):
+        resumed = J.resume_dsgd_from_snapshot(spark, sf_small, out_dir=f"{tmp_out}/dsgd").collect()
+        assert resumed and resumed[-1]["iter"] == 5 and np.isfinite(resumed[-1]["sse"])
+        assert J.sgd_one_sweep(spark, sf_small, out_dir=f"{tmp_out}/sgd").count() > 0
