@@ -34,6 +34,14 @@ def _huber(g: np.ndarray, mu: float) -> np.ndarray:
     return np.where(g <= 0.0, 0.0, np.where(g < mu, g * g / (2.0 * mu), g - mu / 2.0))
 
 
+def newton_step(H: np.ndarray, grad: np.ndarray) -> np.ndarray:
+    """``H^-1 grad``; the shortest such step if ``H`` is singular in double precision."""
+    try:
+        return np.linalg.solve(H, grad)
+    except np.linalg.LinAlgError:
+        return np.linalg.lstsq(H, grad, rcond=None)[0]
+
+
 def _polish(A, v, rho, g, mu, s0):
     """Exact minimizer for the active set read off a smoothed solution, or None.
 
@@ -49,19 +57,19 @@ def _solve_active_set(A, v, rho, upper, free, s0):
     """Minimizer for a guessed partition into violated (``upper``), margin
     (``free``) and satisfied rows, or None when the guess is wrong.
 
-    The margin duals solve a small linear system, started from ``s0``; the
-    result is accepted only if it satisfies the optimality conditions.
+    The margin duals solve a linear system of rank d+1 at most, started from
+    ``s0``, so many equal rows may lie on the margin.  The result is accepted
+    only if it satisfies the optimality conditions.
     """
     cap = 1.0 / rho
-    if int(free.sum()) > 4 * A.shape[1]:
-        return None            # not yet settled: smooth further first
     c = v - cap * A[upper].sum(axis=0)
     if free.any():
         Af = A[free]
-        G = Af @ Af.T
         sf0 = s0[free]
-        resid = (1.0 + Af @ c) - G @ sf0
-        delta, *_ = np.linalg.lstsq(G, resid, rcond=None)
+        resid = 1.0 + Af @ (c - Af.T @ sf0)
+        # Af Af^T delta = resid, without that square matrix
+        move, *_ = np.linalg.lstsq(Af, resid, rcond=None)
+        delta, *_ = np.linalg.lstsq(Af.T, move, rcond=None)
         sf = sf0 + delta
         if sf.min() < -1e-9 * cap or sf.max() > cap * (1 + 1e-9):
             return None
@@ -114,7 +122,7 @@ def solve_prox_hinge(A: np.ndarray, v: np.ndarray, rho: float,
             quad = (g > 0.0) & (g < mu)
             Aq = A[quad]
             H = rho * eye + (Aq.T @ Aq) / mu
-            step = np.linalg.solve(H, grad)
+            step = newton_step(H, grad)
             f0 = _huber(g, mu).sum() + 0.5 * rho * float((x - v) @ (x - v))
             slope = float(grad @ step)
             t = 1.0

@@ -202,3 +202,13 @@ def test_suspect_labels_are_judged_by_models_trained_without_them(spark, tmp_out
     found = svm_jobs.suspect_labels(spark, tmp_out, limit=0.5).collect()
     assert {r["point_id"] for r in found} == {7, 33}
     assert all(r["margin"] == r["label"] * r["score"] <= -0.5 for r in found)
+
+
+def test_many_equal_points_on_the_margin():
+    # made-up points, each repeated: thousands of equal rows end up on the margin
+    distinct = [(3.0, 3.0, 1), (3.5, 2.5, 1), (4.0, 3.5, 1), (2.6, 2.6, -1), (1.5, 1.0, -1), (2.0, 2.5, -1)]
+    A = np.array([[-y * x1, -y * x2, -y] for x1, x2, y in distinct], dtype=float)
+    # copies weigh as much as one point with a penalty that many times smaller
+    exact = admm.solve_prox_hinge(A, np.zeros(3), 1.0 / 2000)
+    found = admm.solve_prox_hinge(np.repeat(A, 2000, axis=0), np.zeros(3), 1.0)
+    assert np.abs(found - exact).max() < 1e-8
