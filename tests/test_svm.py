@@ -204,6 +204,16 @@ def test_suspect_labels_are_judged_by_models_trained_without_them(spark, tmp_out
     assert all(r["margin"] == r["label"] * r["score"] <= -0.5 for r in found)
 
 
+def test_left_out_folds_are_trained_from_zero(spark):
+    # the first steps are long ones: no point is near the margin of the zero model
+    pts, X, y = _two_clusters(spark, n=3000, seed=5)
+    A = -y[:, None] * np.hstack([X, np.ones((len(y), 1))])
+    fold = (np.arange(len(y)) * 7919 + 13) % 3
+    models = T.cross_validated_models(pts, [10.0], 3)[10.0]
+    for k, model in enumerate(models):
+        assert np.abs(model - admm.solve_prox_hinge(A[fold != k], np.zeros(4), 0.1)).max() < 1e-3
+
+
 def test_many_equal_points_on_the_margin():
     # made-up points, each repeated: thousands of equal rows end up on the margin
     distinct = [(3.0, 3.0, 1), (3.5, 2.5, 1), (4.0, 3.5, 1), (2.6, 2.6, -1), (1.5, 1.0, -1), (2.0, 2.5, -1)]
