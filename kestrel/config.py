@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,7 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -44,8 +46,14 @@ def ship_package(spark: SparkSession) -> None:
     Operators that run Python inside tasks (grouped Pandas kernels) call
     this first.  The package is zipped once per application on the driver
     and registered with ``addPyFile``, which distributes it to every
-    executor, including ones started later.
+    executor, including ones started later.  Threads that train models at
+    the same time may all call this: the first one ships.
     """
+    with _SHIPPING:
+        _ship_once(spark)
+
+
+def _ship_once(spark: SparkSession) -> None:
     import os
     import zipfile
 

@@ -1,7 +1,10 @@
 """ADMM SVM: hand-worked cases, the exact local solver and training."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 
+from kestrel import config
 from kestrel.operators import admm
 from kestrel.operators.points import margin_rows, valid_points
 from kestrel.plans import svm_jobs
@@ -222,3 +225,21 @@ def test_many_equal_points_on_the_margin():
     exact = admm.solve_prox_hinge(A, np.zeros(3), 1.0 / 2000)
     found = admm.solve_prox_hinge(np.repeat(A, 2000, axis=0), np.zeros(3), 1.0)
     assert np.abs(found - exact).max() < 1e-8
+
+
+def test_package_is_shipped_once_by_concurrent_threads(monkeypatch):
+    shipped = []
+
+    class Context:
+        applicationId = "made-up application"
+
+        def addPyFile(self, path):
+            shipped.append(path)
+
+    class Session:
+        sparkContext = Context()
+
+    monkeypatch.setattr(config, "_SHIPPED", set())
+    with ThreadPoolExecutor(8) as pool:
+        list(pool.map(config.ship_package, [Session()] * 8))
+    assert len(shipped) == 1
