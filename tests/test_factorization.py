@@ -1,6 +1,7 @@
 """DSGD, constant-step SGD and ALS against hand-worked cases and brute force."""
 
 import re
+import tracemalloc
 from pathlib import Path
 
 import duckdb
@@ -321,3 +322,15 @@ def test_jobs_run_again_in_the_same_folder(spark, sf_small, tmp_out):
         resumed = J.resume_dsgd_from_snapshot(spark, sf_small, out_dir=f"{tmp_out}/dsgd").collect()
         assert resumed and resumed[-1]["iter"] == 5 and np.isfinite(resumed[-1]["sse"])
         assert J.sgd_one_sweep(spark, sf_small, out_dir=f"{tmp_out}/sgd").count() > 0
+
+
+def test_dsgd_block_lists_only_some_ratings_at_a_time():
+    n, rng = 200_000, np.random.default_rng(2)
+    ratings = pd.DataFrame({"row_id": rng.integers(1, 100, n), "col_id": rng.integers(1, 5000, n), "rating": rng.random(n)})
+    factors = pd.concat([pd.DataFrame({"side": side, "id": np.arange(1, k), "vec": list(rng.random((k - 1, 2))), "n": 1})
+                         for side, k in (("row", 100), ("col", 5000))])
+    tracemalloc.start()
+    dsgd_block(ratings, factors, 0, 0.6, 0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 110 * n
