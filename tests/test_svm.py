@@ -243,3 +243,19 @@ def test_package_is_shipped_once_by_concurrent_threads(monkeypatch):
     with ThreadPoolExecutor(8) as pool:
         list(pool.map(config.ship_package, [Session()] * 8))
     assert len(shipped) == 1
+
+
+def test_lambda_is_tuned_over_folds(spark, tmp_path):
+    # made-up points in two clusters, one label in ten wrong
+    rng = np.random.default_rng(8)
+    y = np.where(rng.random(1000) < 0.5, 1.0, -1.0)
+    X = rng.normal(size=(1000, 16)) + y[:, None]
+    y = np.where(rng.random(1000) < 0.1, -y, y)
+    rows = [(i, x.tolist(), float(label)) for i, (x, label) in enumerate(zip(X, y))]
+    spark.createDataFrame(rows, "point_id bigint, features array<double>, label double").write.parquet(f"{tmp_path}/points.parquet")
+    found = svm_jobs.tune_svm_lambda(spark, str(tmp_path), lambdas=(1.0, 1000.0), n_folds=2).orderBy("lam").collect()
+    A = -y[:, None] * np.hstack([X, np.ones((1000, 1))])
+    for r in found:
+        hinge = sum(admm.block_hinge(A[k::2], admm.solve_prox_hinge(A[1 - k::2], np.zeros(17), 1.0 / r["lam"])) for k in (0, 1))
+        assert r["n_points"] == 1000 and abs(r["hinge"] - hinge / 1000) < 0.02 * hinge / 1000
+    assert [r["best"] for r in found].count(True) == 1
