@@ -91,33 +91,32 @@ def unrated_ids(spark: SparkSession, ratings: DataFrame) -> DataFrame:
     return full.join(rated, ["side", "id"], "left_anti")
 
 
+#: Valid ratings that one task groups while a feed is profiled.
+PROFILE_TASK_RATINGS = 250_000
+
+
 def ratings_profile(ratings: DataFrame) -> DataFrame:
     """One-row summary of a rating feed before training.
 
-    Two aggregation levels over one scan: first by the whole row (to count
-    exact repeats), then by cell, then a global fold.
+    The valid ratings are dealt out by cell, so that one exchange serves both
+    levels of grouping, by the whole row (to count exact repeats) and by cell.
+    The number of tasks follows the feed, so each groups a bounded part of it.
     """
-    valid = is_valid_rating()
     cols = ["row_id", "col_id", "rating", "rated_at", "batch_id"]
-    by_row = ratings.select(*cols, F.coalesce(valid, F.lit(False)).alias("ok")).groupBy(
-        "ok", *cols).agg(F.count(F.lit(1)).alias("n"))
-    by_cell = by_row.groupBy("ok", "row_id", "col_id").agg(
+    n_all = ratings.count()
+    dealt = valid_ratings(ratings).select(*cols).repartition(max(1, -(-n_all // PROFILE_TASK_RATINGS)), *CELL_KEYS)
+    by_row = dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    by_cell = by_row.groupBy(*CELL_KEYS).agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_distinct"),
         F.sum(F.col("rating") * F.col("n")).alias("s"),
         F.sum(F.when(F.col("rating") == 0, F.col("n")).otherwise(0)).alias("z"),
         F.sum(F.when(F.col("rating") < 0, F.col("n")).otherwise(0)).alias("neg"))
-    ok = F.col("ok")
+    whole = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     return by_cell.agg(
-        F.coalesce(F.sum(F.when(ok, F.col("n"))), F.lit(0)).cast("bigint").alias("n_valid"),
-        F.coalesce(F.sum(F.when(~ok, F.col("n"))), F.lit(0)).cast("bigint").alias("n_invalid"),
-        F.count(F.when(ok, 1)).cast("bigint").alias("n_cells"),
-        F.max(F.when(ok, F.col("row_id"))).alias("n_rows"),
-        F.max(F.when(ok, F.col("col_id"))).alias("n_cols"),
-        F.sum(F.when(ok, F.col("s"))).alias("rating_sum"),
-        F.coalesce(F.sum(F.when(ok, F.col("z"))), F.lit(0)).cast("bigint").alias("n_zero"),
-        F.coalesce(F.sum(F.when(ok, F.col("neg"))), F.lit(0)).cast("bigint").alias("n_negative"),
-        F.coalesce(F.sum(F.when(ok, F.col("n") - F.col("n_distinct"))), F.lit(0)
-                   ).cast("bigint").alias("n_repeated"))
+        whole(F.col("n")).alias("n_valid"), (F.lit(n_all) - whole(F.col("n"))).cast("bigint").alias("n_invalid"),
+        F.count(F.lit(1)).alias("n_cells"), F.max("row_id").alias("n_rows"), F.max("col_id").alias("n_cols"),
+        F.sum("s").alias("rating_sum"), whole(F.col("z")).alias("n_zero"), whole(F.col("neg")).alias("n_negative"),
+        whole(F.col("n") - F.col("n_distinct")).alias("n_repeated"))
 
 
 def dense_core(ratings: DataFrame, work_dir: str, m: int = 20) -> DataFrame:
