@@ -16,9 +16,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.config import ship_package
 from kestrel.functions.vectors import dot
 from kestrel.operators.krylov_svd import krylov_svd
 from kestrel.operators.ratings import observed_cells
@@ -155,18 +157,60 @@ def svd_error(cells: DataFrame, result: SvdResult) -> DataFrame:
     return j.agg(F.count(F.lit(1)).alias("n_cells"), F.coalesce(F.sum(r * r), F.lit(0.0)).alias("sse"))
 
 
+def _gram_part(batches, Q: np.ndarray):
+    """``A^T (A Q)`` over one task's cells ``(t, s, v)``, sorted by ``t``: each touched ``s`` with its row.
+
+    The cells of a ``t`` may go on in the next batch, so the last one waits for it.
+    """
+    import pyarrow as pa
+
+    Z = np.zeros_like(Q)
+    touched = np.zeros(len(Q), bool)
+
+    def add(t, s, v):
+        starts = np.flatnonzero(np.concatenate([[True], t[1:] != t[:-1]]))
+        y = np.add.reduceat(v[:, None] * Q[s], starts)
+        z = v[:, None] * np.repeat(y, np.diff(starts, append=len(t)), axis=0)
+        order = np.argsort(s, kind="stable")
+        first = np.flatnonzero(np.diff(s[order], prepend=-1))
+        Z[s[order][first]] += np.add.reduceat(z[order], first)
+        touched[s] = True
+
+    waiting: list[tuple] = []
+    for batch in batches:
+        t, s, v = (batch.column(c).to_numpy() for c in ("t", "s", "v"))
+        if not len(t):
+            continue
+        last = int(np.searchsorted(t, t[-1]))
+        if waiting and (last > 0 or waiting[0][0][0] != t[0]):
+            same = int(np.searchsorted(t, waiting[0][0][0], side="right"))
+            add(*(np.concatenate(c) for c in zip(*waiting, (t[:same], s[:same], v[:same]))))
+            waiting = []
+            t, s, v, last = t[same:], s[same:], v[same:], last - same
+        if last > 0:
+            add(t[:last], s[:last], v[:last])
+        waiting.append((t[last:].copy(), s[last:].copy(), v[last:].copy()))
+    if waiting:
+        add(*(np.concatenate(c) for c in zip(*waiting)))
+    at = np.flatnonzero(touched)
+    for start in range(0, len(at), 10_000):
+        own = at[start:start + 10_000]
+        yield pa.RecordBatch.from_arrays([pa.array(own), *(pa.array(c) for c in Z[own].T)], ["s", *(f"z{p}" for p in range(Q.shape[1]))])
+
+
 def approx_singular_values(spark: SparkSession, cells: DataFrame, n_rows: int, n_cols: int,
                            k: int = 5, oversample: int = 15, power_iters: int = 6,
                            seed: int = 0) -> np.ndarray:
     """Leading ``k`` singular values by randomized subspace iteration.
 
-    With the short axis as the column space, ``Z = A^T (A Q)`` is formed by
-    two joins and two aggregations over the cells (no matrix is ever
-    materialized), ``Q`` is re-orthonormalized on the driver (it is
+    With the short axis as the column space, ``Z = A^T (A Q)`` is formed in one
+    pass: the cells are stored by long id, so a task computes its rows of
+    ``A Q`` and their share of ``Z`` alone, and only sums per short id are
+    exchanged.  ``Q`` is re-orthonormalized on the driver (it is
     ``n_short x l``, the same bound as the exact path's vectors), and the
     final Rayleigh-Ritz step takes the eigenvalues of the ``l x l`` matrix
-    ``Q^T Z``.  Cost: ``power_iters + 1`` rounds of two shuffles each,
-    independent of ``k``'s convergence behaviour in Lanczos.
+    ``Q^T Z``.  Cost: ``power_iters + 1`` passes, independent of ``k``'s
+    convergence behaviour in Lanczos.
     """
     if k < 1 or k >= min(n_rows, n_cols):
         raise ValueError(f"k = {k} must be below min(n_rows, n_cols) = {min(n_rows, n_cols)}")
@@ -175,28 +219,30 @@ def approx_singular_values(spark: SparkSession, cells: DataFrame, n_rows: int, n
     n_short = min(n_rows, n_cols)
     l = min(k + oversample, n_short)
     _check_basis(n_short, 2 * l)
-    c = cells.where(F.col("rating") != 0).select(
-        F.col(short_id).alias("s"), F.col(long_id).alias("t"), F.col("rating").alias("v"))
+    ship_package(spark)
+    # one part for each core: every part may return a row for each short id
+    c = (cells.where(F.col("rating") != 0)
+         .select(F.col(long_id).alias("t"), (F.col(short_id) - 1).alias("s"), F.col("rating").alias("v"))
+         .repartition(spark.sparkContext.defaultParallelism, "t").sortWithinPartitions("t").persist(StorageLevel.MEMORY_AND_DISK))
+    names = [f"z{p}" for p in range(l)]
+    schema = ", ".join(["s bigint", *(f"{z} double" for z in names)])
     rng = np.random.default_rng(seed)
     Q, _ = np.linalg.qr(rng.standard_normal((n_short, l)))
 
     def gram_times(Q: np.ndarray) -> np.ndarray:
-        q = spark.createDataFrame([(i + 1, Q[i].tolist()) for i in range(n_short)],
-                                  "s bigint, q array<double>")
-        # Y = A Q, one row per (long id, position)
-        y = (c.join(F.broadcast(q) if n_short <= 200_000 else q, "s")
-             .select("t", F.posexplode(F.transform("q", lambda x: x * F.col("v"))).alias("p", "y"))
-             .groupBy("t", "p").agg(F.sum("y").alias("y")))
-        # Z = A^T Y, one row per (short id, position)
-        z = (c.join(y, "t").groupBy("s", "p").agg(F.sum(F.col("v") * F.col("y")).alias("z"))
-             .collect())
+        shared = spark.sparkContext.broadcast(Q)
+        sums = c.mapInArrow(lambda batches: _gram_part(batches, shared.value), schema).groupBy("s").agg(*[F.sum(z).alias(z) for z in names])
+        found = sums.toArrow()
+        shared.destroy()
         Z = np.zeros((n_short, l))
-        for r in z:
-            Z[int(r["s"]) - 1, int(r["p"])] = r["z"]
+        Z[found["s"].to_numpy()] = np.stack([found[z].to_numpy() for z in names], axis=1)
         return Z
 
-    for _ in range(power_iters):
-        Q, _ = np.linalg.qr(gram_times(Q))
-    T = Q.T @ gram_times(Q)
+    try:
+        for _ in range(power_iters):
+            Q, _ = np.linalg.qr(gram_times(Q))
+        T = Q.T @ gram_times(Q)
+    finally:
+        c.unpersist()
     evals = np.sort(np.linalg.eigvalsh((T + T.T) / 2.0))[::-1][:k]
     return np.sqrt(np.clip(evals, 0.0, None))

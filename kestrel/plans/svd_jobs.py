@@ -65,10 +65,8 @@ def approx_truncated_svd(spark: SparkSession, tables_dir: str, k: int = 5,
     iteration (a fixed number of passes, no vectors kept)."""
     ratings = read_table(spark, tables_dir, "ratings")
     n_rows, n_cols = shape_of(ratings)
-    cells = build_cells(ratings).cache()
-    sigma = SV.approx_singular_values(spark, cells, n_rows, n_cols, k, power_iters=power_iters,
+    sigma = SV.approx_singular_values(spark, build_cells(ratings), n_rows, n_cols, k, power_iters=power_iters,
                                       seed=seed)
-    cells.unpersist()
     return spark.createDataFrame([(i + 1, float(s)) for i, s in enumerate(sigma)],
                                  "component int, sigma double")
 

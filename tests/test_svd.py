@@ -2,10 +2,12 @@
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kestrel.operators import svd as SV
 from kestrel.operators.ratings import build_cells, shape_of
+from kestrel.operators.svd import _gram_part
 from kestrel.plans import svd_jobs
 
 
@@ -61,6 +63,18 @@ def test_approx_within_one_percent(spark, sf_small):
     assert np.all(np.abs(np.array(got) - s[:5]) <= 0.01 * s[:5])
 
 
+def test_gram_part_joins_ids_that_span_batches():
+    rng = np.random.default_rng(5)
+    t = np.sort(rng.integers(0, 6, 60))
+    s, v, Q = rng.integers(0, 9, 60), rng.standard_normal(60), rng.standard_normal((9, 3))
+    A = np.zeros((6, 9))
+    np.add.at(A, (t, s), v)
+    for size in (1, 4, 7, 60):
+        batches = [pa.RecordBatch.from_arrays([pa.array(x[i:i + size]) for x in (t, s, v)], ["t", "s", "v"]) for i in range(0, 60, size)]
+        found = pa.Table.from_batches(_gram_part(batches, Q)).to_pandas().set_index("s")
+        assert np.allclose(found.to_numpy(), (A.T @ (A @ Q))[found.index])
+
+
 def test_reconstruct_with_spectrum_matches_numpy(spark, sf_small):
     from kestrel.operators.factors import reconstruct
     M = _dense(sf_small)
