@@ -42,7 +42,7 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 
 
 # Ratings that one task trains on at once: it holds them and their vectors in memory.
-TARGET_BLOCK_RATINGS = 4_000_000
+TARGET_BLOCK_RATINGS = 500_000
 DSGD_BLOCKS = 4
 SWEEP_BLOCK_CELLS = 1_000_000
 
@@ -52,6 +52,11 @@ def auto_blocks(n_cells: int) -> int:
     return max(1, math.ceil(math.sqrt(n_cells / SWEEP_BLOCK_CELLS)))
 
 
+def dsgd_parts(n_ratings: int, n_blocks: int, task_ratings: int = TARGET_BLOCK_RATINGS) -> int:
+    """Parts P per block and axis: one of a block's P x P pieces (1 / (B P)^2 of all ratings) fits a task."""
+    return max(1, math.ceil(math.sqrt(n_ratings / task_ratings) / n_blocks))
+
+
 def stratum_seed(seed: int, iteration: int) -> int:
     """A fresh, repeatable seed for an iteration or a cycle of them."""
     return (int(seed) * 1_000_003 + int(iteration)) % (2 ** 31 - 1)
@@ -192,7 +197,7 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
     v = valid_ratings(ratings).select("row_id", "col_id", "rating")
     counts = _materialize(rating_counts(v), f"{work_dir}/counts")
     total = counts.where("side = 'row'").agg(F.sum("n_ratings")).first()[0] or 0
-    n_parts = max(1, math.ceil(math.sqrt(total / task_ratings) / n_blocks))
+    n_parts = dsgd_parts(total, n_blocks, task_ratings)
     hot_above = task_ratings * n_blocks * n_parts // 2
     strata = StoredStrata.store(v, counts, f"{work_dir}/strata/{uuid.uuid4().hex}", n_blocks, seed, hot_above)
     if start is None:
