@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kestrel.operators.factors import seeded_vectors
 from kestrel.operators.ratings import id_sides, rating_counts, valid_ratings
 from kestrel.operators import sgd
-from kestrel.plans.factorization import dsgd_iteration
+from kestrel.plans.factorization import dsgd_iteration, dsgd_parts
 
 
 def _last_commit(spark: SparkSession, out_dir: str, before: int):
@@ -59,8 +59,10 @@ def refine_stream(spark: SparkSession, ratings: DataFrame, start: DataFrame, out
                                             "left_anti")
         fresh = seeded_vectors(fresh, rank, seed)
         f = sgd.with_counts(factors.unionByName(fresh), new_counts)
+        n_parts = dsgd_parts(v.count(), n_blocks)
         for s in range(n_blocks):
-            stratum, f = dsgd_iteration(v, f, n_blocks, s, "modular", n_done, decay, lam)
+            stratum, f = dsgd_iteration(v, f, n_blocks, s, "modular", n_done, decay, lam, n_parts,
+                                        f"{out_dir}/work/epoch={epoch}/parts={s}")
             n_done += stratum.count()
             path = f"{out_dir}/work/epoch={epoch}/stratum={s}"
             f.write.mode("overwrite").parquet(path)
