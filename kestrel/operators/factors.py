@@ -75,14 +75,15 @@ def _skew_split_join(cells: DataFrame, side: DataFrame, key: str, how: str) -> D
 
 
 def attach_vectors(cells: DataFrame, factors: DataFrame, how: str = "inner",
-                   broadcast: bool | None = None) -> DataFrame:
+                   broadcast: bool | set[str] | None = None) -> DataFrame:
     """Cells with their row vector ``w`` and column vector ``h``.
 
     The movie side is the hot one (one movie may hold a large share of all
     ratings).  A side whose counted bytes are few is broadcast; a larger
     side is joined with its hot ids split off (``_skew_split_join``).
     ``broadcast=None`` counts the sides to decide; callers that already
-    know the sizes pass True or False.
+    know the sizes pass True or False, or the names of the small sides.  Large
+    sides are joined first, where the cells are still as the caller stored them.
     """
     w = side_vectors(factors, "row", "row_id", "w")
     h = side_vectors(factors, "col", "col_id", "h")
@@ -90,12 +91,14 @@ def attach_vectors(cells: DataFrame, factors: DataFrame, how: str = "inner",
         sizes = vector_bytes(factors)
         small_w = sizes.get("row", 0) <= BROADCAST_BYTES_LIMIT
         small_h = sizes.get("col", 0) <= BROADCAST_BYTES_LIMIT
+    elif isinstance(broadcast, set):
+        small_w, small_h = "row" in broadcast, "col" in broadcast
     else:
         small_w = small_h = bool(broadcast)
-    out = (cells.join(F.broadcast(w), "row_id", how) if small_w
-           else _skew_split_join(cells, w, "row_id", how))
-    return (out.join(F.broadcast(h), "col_id", how) if small_h
-            else _skew_split_join(out, h, "col_id", how))
+    out = cells
+    for is_small, side, key in sorted([(small_w, w, "row_id"), (small_h, h, "col_id")], key=lambda s: s[0]):
+        out = out.join(F.broadcast(side), key, how) if is_small else _skew_split_join(out, side, key, how)
+    return out
 
 
 def predict_cells(cells: DataFrame, factors: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def predict_cells(cells: DataFrame, factors: DataFrame) -> DataFrame:
                     (F.col("rating") - pred).alias("residual"))
 
 
-def observed_sse(cells: DataFrame, factors: DataFrame, broadcast: bool | None = None) -> DataFrame:
+def observed_sse(cells: DataFrame, factors: DataFrame, broadcast: bool | set[str] | None = None) -> DataFrame:
     """Sum of squared residuals over non-zero cells (no mean, root or penalty).
 
     ``n_missing`` counts non-zero cells left out because a vector is missing.

@@ -44,6 +44,9 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 # Ratings that one task trains on at once: it holds them and their vectors in memory.
 TARGET_BLOCK_RATINGS = 500_000
 DSGD_BLOCKS = 4
+# Bytes of user vectors up to which each measured error broadcasts them.  Beyond, the cells are
+# stored by user, so that only the vectors move.
+USER_BROADCAST_LIMIT = 16 << 20
 SWEEP_BLOCK_CELLS = 1_000_000
 
 
@@ -206,8 +209,12 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
     factors = _materialize(sgd.with_counts(start.select("side", "id", "vec"), counts),
                            f"{work_dir}/factors/iter={start_iter}")
     # the factor table's size is fixed for the run: decide the join strategy once
-    small = max(FX.vector_bytes(factors).values(), default=0) <= FX.BROADCAST_BYTES_LIMIT
-    cells = observed_cells(build_cells(v), "nonzero").persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = FX.vector_bytes(factors)
+    small = {side for side, most in (("row", FX.BROADCAST_BYTES_LIMIT), ("col", USER_BROADCAST_LIMIT)) if sizes.get(side, 0) <= most}
+    cells = observed_cells(build_cells(v), "nonzero")
+    if "col" not in small:
+        cells = cells.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / 1_000_000)), "col_id")
+    cells = cells.persist(StorageLevel.MEMORY_AND_DISK)
     if n_done is None:       # updates made by the iterations before start_iter
         n_done = sum(strata.size(stratum_number(seed, t, n_blocks, schedule)) for t in range(1, start_iter + 1))
     history = []

@@ -76,6 +76,14 @@ def test_dsgd_stratum_pass_equals_sequential_blocks(spark, sf_small):
     assert max(np.abs(got[k] - vec[k]).max() for k in vec) < 1e-9
 
 
+def test_errors_are_the_same_with_cells_stored_by_user(spark, sf_small, tmp_out, monkeypatch):
+    ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    fit = lambda name: MF.fit_dsgd(spark, ratings, f"{tmp_out}/{name}", iterations=2, rank=4).history
+    sent = fit("sent")
+    monkeypatch.setattr(MF, "USER_BROADCAST_LIMIT", 0)
+    assert np.allclose(fit("stored"), sent, rtol=1e-12)
+
+
 def test_sgd_sweep_equals_sequential_row_major(spark, sf_small, tmp_out):
     lr, reg = 0.0002, 0.02
     cells = {}
