@@ -76,6 +76,15 @@ def test_dsgd_stratum_pass_equals_sequential_blocks(spark, sf_small):
     assert max(np.abs(got[k] - vec[k]).max() for k in vec) < 1e-9
 
 
+def test_a_block_trained_by_many_tasks_equals_one_sequential_pass(spark, sf_small, tmp_out):
+    whole = {(x["side"], x["id"]): np.array(x["vec"]) for x in J.dsgd_stratum_pass(spark, sf_small).collect()}
+    parts = J.dsgd_stratum_pass(spark, sf_small, out_dir=tmp_out, task_ratings=150)
+    got = {(x["side"], x["id"]): np.array(x["vec"]) for x in parts.collect()}
+    assert len(spark.read.parquet(f"{tmp_out}/placed").select("round").distinct().collect()) > 1
+    assert set(got) == set(whole)
+    assert max(np.abs(got[k] - whole[k]).max() for k in whole) < 1e-12
+
+
 def test_errors_are_the_same_with_cells_stored_by_user(spark, sf_small, tmp_out, monkeypatch):
     ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
     fit = lambda name: MF.fit_dsgd(spark, ratings, f"{tmp_out}/{name}", iterations=2, rank=4).history
