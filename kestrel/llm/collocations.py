@@ -1,21 +1,22 @@
 """Collocations: phrases whose words stand together more often than apart.
 
-Phrases are mined as relations.  The occurrence relation of length 1 holds every
-word with its place; an empty place separates pieces, so neighbours in a piece are
-those at adjacent places.  Each length is made by merge-joining the relation of the
-length before with the words at the next place, counting groups, and semi-joining
-the frequent ones before the next extension.  A phrase can only be frequent if its
-parts are, so no occurrence of a frequent phrase is lost.
-
-Relations are written as Parquet in blocks: a row holds the occurrences of many
-texts of one language, sorted by place, as codes of the block's distinct phrases.
-Both sides of a merge-join lie in the same row, so no occurrence is shuffled, only
-counts are.  The semi-join uses a Bloom filter of the frequent phrases, whose size is
-bounded; what it lets through wrongly fails the exact count of the next length.
+Texts are written once as Parquet in blocks: a row holds the words of many texts of
+one language by place, as codes of the block's distinct words.  An empty place
+separates pieces, so neighbours in a piece are those at adjacent places.  Each length
+is counted in one pass over these blocks.  A phrase can only be frequent if all shorter
+phrases in it are, so only those places are counted, and no frequent phrase is lost.
+
+No occurrence is shuffled, only counts are.  Frequent phrases reach the next pass as
+a Bloom filter, whose size is bounded; what it lets through wrongly fails the exact
+count.  A count also names one block that holds the phrase.  Only that block gives the
+phrase's words later, so they are sent once and not by every task that met them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,8 +34,8 @@ MAX_WORDS = 3
 TOP = 2000
 #: A phrase is dropped if a longer one holds it in at least this share of its occurrences (percent).
 COVERED = 50
-#: Bytes of text in one block of the occurrence relation; one longer text is one block.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text that are cut into blocks together, one for each language; one longer text is one block.
+BLOCK_BYTES = 4 << 20
 #: Bytes of one segment of the Bloom filter, and how many segments there may be.
 SEGMENT, MOST_SEGMENTS = 1 << 20, 64
 #: Segments, copies included, that may reach the driver while a filter is built.
@@ -42,9 +43,8 @@ MOST_COPIES = 256
 #: Parts that each language is ranked in before its best are ranked together.
 SALTS = 64
 
-#: Code of an empty place: between pieces, or where a phrase isn't frequent.
+#: Code of an empty place between pieces.
 NOTHING = -1
-_RELATION = "lang string, words binary, known binary, phrases binary, distinct binary"
 #: Phrases that a task counts together before it passes the counts on.
 COUNTED = 1 << 20
 #: Rows of counts that leave a task at once.
@@ -60,8 +60,8 @@ def _row(lang: str, **columns) -> pa.RecordBatch:
 
 
 def _unpack(batch: pa.RecordBatch, name: str, row: int) -> np.ndarray:
-    """A packed column of one block: 32-bit codes in ``words`` and ``phrases``, 64-bit hashes in the others."""
-    kind = np.int32 if name in ("words", "phrases") else np.uint64
+    """A packed column of one block: 32-bit codes in ``words``, 64-bit numbers in the others."""
+    kind = np.int32 if name == "words" else np.uint64
     return np.frombuffer(zstandard.decompress(batch.column(name)[row].as_py()), kind)
 
 
@@ -89,7 +89,7 @@ def split_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def occurrence_blocks(documents: DataFrame) -> DataFrame:
-    """The occurrence relation of single words in blocks, each with its own dictionary.
+    """The words of all texts in numbered blocks, each with its own dictionary.
 
     ``words`` holds a code for every place; ``known``, ``counts`` and ``texts`` hold hash,
     number and text by code, and ``n_words`` the number of all words.
@@ -113,7 +113,8 @@ def occurrence_blocks(documents: DataFrame) -> DataFrame:
         pa.default_memory_pool().release_unused()       # the worker lives on and serves other stages
 
     named = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    return named.mapInArrow(split, "lang string, words binary, known binary, counts binary, texts array<string>, n_words long")
+    blocks = named.mapInArrow(split, "lang string, words binary, known binary, counts binary, texts array<string>, n_words long")
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
 class FrequentFilter:
@@ -172,139 +173,132 @@ def frequent_filter(frequent: DataFrame) -> FrequentFilter:
     return FrequentFilter({k: v.tobytes() for k, v in segments.items()}, n_segments)
 
 
-def _keep_codes(codes: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """Codes among the ``kept`` ones only, numbered anew; other places become empty."""
-    anew = np.append(np.where(kept, np.cumsum(kept) - 1, NOTHING), NOTHING).astype(np.int32)
-    return anew[codes]                                  # NOTHING reads the last entry
-
+def _own(frequent: DataFrame) -> DataFrame:
+    """Frequent phrases joined with the number of the block that gives their words, as keys of a filter."""
+    return frequent.select("lang", F.col("phrase").bitwiseXOR(F.col("block")).alias("phrase"))
 
-def keep_frequent_words(spark: SparkSession, blocks: DataFrame, frequent: FrequentFilter) -> DataFrame:
-    """The relation of frequent words: ``words`` and ``known`` as before, ``phrases`` and ``distinct`` the same again."""
-    shared = spark.sparkContext.broadcast(frequent)
 
-    def keep(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                lang, known = batch.column("lang")[row].as_py(), _unpack(batch, "known", row)
-                kept = shared.value.holds(known ^ _lang_key(lang))
-                codes, known = _keep_codes(_unpack(batch, "words", row), kept), known[kept]
-                yield _row(lang, words=codes, known=known, phrases=codes, distinct=known)
+def _read_block(batch: pa.RecordBatch, row: int) -> tuple[str, int, np.uint64]:
+    """Language and number of a block, and the language's key in filters."""
+    lang = batch.column("lang")[row].as_py()
+    return lang, batch.column("block")[row].as_py(), _lang_key(lang)
 
-    return blocks.select("lang", "words", "known").mapInArrow(keep, _RELATION)
 
+def _find_phrases(batch: pa.RecordBatch, row: int, frequent: list[FrequentFilter]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrases of 2, 3, ... words in a block: their hashes, their places and the hashes of all words by place.
 
-def _join_next(batch: pa.RecordBatch, row: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Merge-join of a block's phrases with the words at the place after them: places and hashes of the longer phrases."""
-    found, phrases = _unpack(batch, "words", row), _unpack(batch, "phrases", row)
-    following = found[length - 1:]
-    at = np.flatnonzero((phrases[:len(following)] != NOTHING) & (following != NOTHING))
-    return at, _extend(_unpack(batch, "distinct", row)[phrases[at]], _unpack(batch, "known", row)[following[at]])
+    ``frequent`` has a filter for each shorter length.  A phrase is found if the two phrases that lack
+    its last or first word pass.
+    """
+    codes, known, key = _unpack(batch, "words", row), _unpack(batch, "known", row), _read_block(batch, row)[2]
+    if not len(codes):
+        return
+    by_place = known[codes]
+    passed = (codes != NOTHING) & frequent[0].holds(known ^ key)[codes]
+    shorter = by_place
+    for length in range(2, len(frequent) + 2):
+        at = np.flatnonzero(passed[:-1] & passed[1:])
+        found = _extend(shorter[at], by_place[at + length - 1])
+        yield found, at, by_place
+        if length <= len(frequent):
+            passed, shorter = np.zeros(len(passed) - 1, bool), np.zeros(len(passed) - 1, np.uint64)
+            passed[at], shorter[at] = frequent[length - 1].holds(found ^ key), found
 
 
 def _count(blocks: DataFrame, read) -> DataFrame:
-    """``lang, phrase, a``: the sums of what ``read(batch, row)`` finds in each block, as phrases and numbers.
+    """``lang, phrase, a, block``: the sums of what ``read(batch, row)`` finds in each block, as phrases and numbers.
 
-    Tasks add up many blocks before the exchange, so a phrase found everywhere sends few rows.
+    ``block`` is one of the blocks that hold the phrase.  Tasks add up many blocks before the
+    exchange, so a phrase found everywhere sends few rows.
     """
     def add(lang, pending):
-        found, codes = np.unique(np.concatenate([p for p, _ in pending]), return_inverse=True)
-        counts = np.bincount(codes, np.concatenate([n for _, n in pending])).astype(np.int64)
+        found, codes = np.unique(np.concatenate([p for _, p, _ in pending]), return_inverse=True)
+        counts = np.bincount(codes, np.concatenate([n for _, _, n in pending])).astype(np.int64)
+        holders = np.zeros(len(found), np.int64)
+        holders[codes] = np.repeat([b for b, _, _ in pending], [len(p) for _, p, _ in pending])
         for at in range(0, len(found), SENT):
             own = found[at:at + SENT].view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own), pa.array(counts[at:at + SENT])],
-                                             ["lang", "phrase", "a"])
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own), pa.array(counts[at:at + SENT]),
+                                              pa.array(holders[at:at + SENT])], ["lang", "phrase", "a", "block"])
 
     def count(batches):
-        pending: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        pending: dict[str, list[tuple[int, np.ndarray, np.ndarray]]] = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                lang = batch.column("lang")[row].as_py()
+                lang, block, _ = _read_block(batch, row)
                 own = pending.setdefault(lang, [])
-                own.append(read(batch, row))
-                if sum(len(p) for p, _ in own) > COUNTED:
+                own.append((block, *read(batch, row)))
+                if sum(len(p) for _, p, _ in own) > COUNTED:
                     yield from add(lang, pending.pop(lang))
         for lang, own in pending.items():
             yield from add(lang, own)
 
-    sent = blocks.mapInArrow(count, "lang string, phrase long, a long")
-    return sent.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    sent = blocks.mapInArrow(count, "lang string, phrase long, a long, block long")
+    return sent.repartition("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("a").alias("a"), F.min("block").alias("block"))
 
 
 def count_words(blocks: DataFrame) -> DataFrame:
-    """``lang, phrase, a``: how often each word occurs."""
-    return _count(blocks.select("lang", "known", "counts"), lambda batch, row: (_unpack(batch, "known", row), _unpack(batch, "counts", row)))
+    """``lang, phrase, a, block``: how often each word occurs."""
+    return _count(blocks.select("lang", "block", "known", "counts"), lambda batch, row: (_unpack(batch, "known", row), _unpack(batch, "counts", row)))
 
 
-def count_extended(relation: DataFrame, length: int) -> DataFrame:
-    """``lang, phrase, a``: exact counts of all phrases of ``length`` words that extend those of ``relation``."""
-    def read(batch, row):
-        found, counts = np.unique(_join_next(batch, row, length)[1], return_counts=True)
-        return found, counts
+def count_phrases(spark: SparkSession, blocks: DataFrame, frequent: list[FrequentFilter]) -> DataFrame:
+    """``lang, phrase, a, block``: exact counts of phrases with one word more than ``frequent`` has filters."""
+    shared = spark.sparkContext.broadcast(frequent)
 
-    return _count(relation, read)
+    def read(batch, row):
+        found = np.zeros(0, np.uint64)
+        for found, _, _ in _find_phrases(batch, row, shared.value):
+            pass                                        # the longest come last
+        return np.unique(found, return_counts=True)
 
+    return _count(blocks.select("lang", "block", "words", "known"), read)
 
-def _unseen(seen: dict[str, np.ndarray], lang: str, keys: np.ndarray) -> np.ndarray:
-    """Positions of the keys that a task meets for the first time; ``seen`` is brought up to date."""
-    before = seen.get(lang, np.zeros(0, np.uint64))
-    new = np.flatnonzero(~np.isin(keys, before))
-    seen[lang] = np.union1d(before, keys[new])
-    return new
 
-
-def spell_words(spark: SparkSession, blocks: DataFrame, frequent: FrequentFilter) -> DataFrame:
-    """``lang, phrase, text`` of every frequent word."""
-    shared = spark.sparkContext.broadcast(frequent)
+def spell_words(spark: SparkSession, blocks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``lang, word, text`` of the ``wanted`` words (``lang, phrase, block``)."""
+    shared = spark.sparkContext.broadcast(frequent_filter(_own(wanted)))
 
     def spell(batches):
-        seen: dict[str, np.ndarray] = {}
         for batch in batches:
             for row in range(batch.num_rows):
-                lang, known = batch.column("lang")[row].as_py(), _unpack(batch, "known", row)
-                kept = np.flatnonzero(shared.value.holds(known ^ _lang_key(lang)))
-                new = kept[_unseen(seen, lang, known[kept])]
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(new), pa.string()), pa.array(known[new].view(np.int64)),
-                                                  batch.column("texts")[row].values.take(pa.array(new))], ["lang", "phrase", "text"])
+                (lang, block, key), known = _read_block(batch, row), _unpack(batch, "known", row)
+                own = np.flatnonzero(shared.value.holds(known ^ key ^ np.uint64(block)))
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array([block] * len(own), pa.int64()),
+                                                  pa.array(known[own].view(np.int64)), batch.column("texts")[row].values.take(pa.array(own))],
+                                                 ["lang", "block", "phrase", "text"])
 
-    return blocks.select("lang", "known", "texts").mapInArrow(spell, "lang string, phrase long, text string").distinct()
+    spelled = blocks.select("lang", "block", "known", "texts").mapInArrow(spell, "lang string, block long, phrase long, text string")
+    return spelled.join(wanted, ["lang", "phrase", "block"]).select("lang", F.col("phrase").alias("word"), "text")
 
 
-def keep_frequent(spark: SparkSession, relation: DataFrame, length: int, frequent: FrequentFilter) -> DataFrame:
-    """The relation of the next length: joined phrases that pass the filter.
+def cut_phrases(spark: SparkSession, blocks: DataFrame, found: DataFrame, frequent: list[FrequentFilter]) -> DataFrame:
+    """What the phrases ``found`` (``lang, phrase, a, block``) consist of, as hashes, each from its own block.
 
-    ``parts`` lists the word hashes of each distinct phrase, one phrase after another.
+    ``parts`` are their words, ``heads`` and ``tails`` both sides of every cut, and ``inner`` all
+    shorter phrases of two words or more.  A few other phrases and blocks pass the filter too.
     """
-    shared = spark.sparkContext.broadcast(frequent)
+    shared = spark.sparkContext.broadcast((frequent, frequent_filter(_own(found))))
 
-    def keep(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                lang, found, known = batch.column("lang")[row].as_py(), _unpack(batch, "words", row), _unpack(batch, "known", row)
-                at, hashes = _join_next(batch, row, length)
-                passed = shared.value.holds(hashes ^ _lang_key(lang))
-                at, (distinct, first, codes) = at[passed], np.unique(hashes[passed], return_index=True, return_inverse=True)
-                phrases = np.full(len(found), NOTHING, np.int32)
-                phrases[at] = codes
-                parts = known[found[at[first][:, None] + np.arange(length)]]
-                yield _row(lang, words=found, known=known, phrases=phrases, distinct=distinct,
-                           parts=parts)
-
-    return relation.mapInArrow(keep, f"{_RELATION}, parts binary")
-
-
-def phrase_parts(relation: DataFrame, length: int) -> DataFrame:
-    """``lang, phrase, parts``: each distinct phrase of a relation with the hashes of its words."""
-    def read(batches):
-        seen: dict[str, np.ndarray] = {}
+    def cut(batches):
         for batch in batches:
             for row in range(batch.num_rows):
-                lang, parts = batch.column("lang")[row].as_py(), _unpack(batch, "parts", row).reshape(-1, length)
-                phrases = _phrase_hash(parts)
-                new = _unseen(seen, lang, phrases)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(new), pa.string()), pa.array(phrases[new].view(np.int64)),
-                                                  _lists(parts[new])], ["lang", "phrase", "parts"])
-
-    return relation.select("lang", "parts").mapInArrow(read, "lang string, phrase long, parts array<long>").distinct()
+                filters, owned = shared.value
+                lang, block, key = _read_block(batch, row)
+                for length, (phrases, at, by_place) in enumerate(_find_phrases(batch, row, filters), 2):
+                    own = np.flatnonzero(owned.holds(phrases ^ key ^ np.uint64(block)))
+                    phrases, first = np.unique(phrases[own], return_index=True)
+                    parts = by_place[at[own[first]][:, None] + np.arange(length)]
+                    heads = np.stack([_phrase_hash(parts[:, :k]) for k in range(1, length)], 1)
+                    tails = np.stack([_phrase_hash(parts[:, k:]) for k in range(1, length)], 1)
+                    inner = [_phrase_hash(parts[:, i:i + k]) for k in range(2, length) for i in range(length - k + 1)]
+                    inner = np.stack(inner, 1) if inner else np.zeros((len(parts), 0), np.uint64)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(parts), pa.string()), pa.array([block] * len(parts), pa.int64()),
+                                                      pa.array(phrases.view(np.int64)), *map(_lists, (parts, heads, tails, inner))],
+                                                     ["lang", "block", "phrase", "parts", "heads", "tails", "inner"])
+
+    return blocks.select("lang", "block", "words", "known").mapInArrow(
+        cut, "lang string, block long, phrase long, parts array<long>, heads array<long>, tails array<long>, inner array<long>")
 
 
 def _lists(rows: np.ndarray) -> pa.Array:
@@ -313,20 +307,14 @@ def _lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(at), pa.array(rows.ravel().view(np.int64)))
 
 
-def cut_phrases(phrases: DataFrame, length: int) -> DataFrame:
-    """Adds to phrases of ``length`` words both sides of every cut, and all shorter phrases inside them."""
-    def cut(batches):
-        for batch in batches:
-            parts = batch.column("parts").flatten().to_numpy().view(np.uint64).reshape(-1, length)
-            heads = np.stack([_phrase_hash(parts[:, :k]) for k in range(1, length)], 1)
-            tails = np.stack([_phrase_hash(parts[:, k:]) for k in range(1, length)], 1)
-            inner = [_phrase_hash(parts[:, i:i + k]) for k in range(2, length) for i in range(length - k + 1)]
-            inner = np.stack(inner, 1) if inner else np.zeros((len(parts), 0), np.uint64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, _lists(heads), _lists(tails), _lists(inner)],
-                                             [*batch.schema.names, "heads", "tails", "inner"])
-
-    return phrases.mapInArrow(cut, "lang string, phrase long, parts array<long>, a long, "
-                                   "heads array<long>, tails array<long>, inner array<long>")
+def reach_top(scored: DataFrame, top: int) -> DataFrame:
+    """The rows of each language with fewer than ``top`` better ones by ``score`` and ``a``; equals stay together."""
+    order = [F.desc("score"), F.desc("a")]
+    levels = scored.groupBy("lang", "score", "a").count().withColumn("salt", F.pmod(F.xxhash64("score", "a"), F.lit(SALTS)))
+    first = levels.withColumn("place", F.row_number().over(Window.partitionBy("lang", "salt").orderBy(*order))).filter(F.col("place") <= top)
+    better = F.sum("count").over(Window.partitionBy("lang").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    reached = first.withColumn("better", F.coalesce(better, F.lit(0))).filter(F.col("better") < top)
+    return scored.join(reached.select("lang", "score", "a"), ["lang", "score", "a"])
 
 
 def mine_collocations(spark: SparkSession, documents: DataFrame, support: int = SUPPORT, max_words: int = MAX_WORDS,
@@ -345,23 +333,19 @@ def mine_collocations(spark: SparkSession, documents: DataFrame, support: int =
     work = new_work_dir(spark, "collocations")
 
     def saved(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{work}/{name}")
+        table.write.option("compression", "zstd").parquet(f"{work}/{name}")
         return spark.read.parquet(f"{work}/{name}")
 
     blocks = saved(occurrence_blocks(documents), "words")
-    frequent = saved(count_words(blocks).filter(F.col("a") >= support), "frequent-1")
     sizes = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
-    frequent_words = frequent_filter(frequent)
-    relation = keep_frequent_words(spark, blocks, frequent_words)
-    counts, phrases = frequent, None
+    counted = [saved(count_words(blocks).filter(F.col("a") >= support), "frequent-1")]
+    filters = []
     for length in range(2, max_words + 1):
-        found = saved(count_extended(relation, length).filter(F.col("a") >= support), f"frequent-{length}")
-        relation = keep_frequent(spark, relation, length, frequent_filter(found))
-        relation = saved(relation if length < max_words else relation.select("lang", "parts"), f"relation-{length}")
-        own = cut_phrases(phrase_parts(relation, length).join(found, ["lang", "phrase"]).select("lang", "phrase", "parts", "a"), length)
-        counts = counts.unionByName(found)
-        phrases = own if phrases is None else phrases.unionByName(own)
-    phrases, counts = saved(phrases, "phrases"), saved(counts, "counts")
+        filters.append(frequent_filter(counted[-1]))
+        counted.append(saved(count_phrases(spark, blocks, filters).filter(F.col("a") >= support), f"frequent-{length}"))
+    found = reduce(DataFrame.unionByName, counted[1:])
+    phrases = saved(cut_phrases(spark, blocks, found, filters).join(found, ["lang", "phrase", "block"]).drop("block"), "phrases")
+    counts = reduce(DataFrame.unionByName, counted)
 
     inside = (phrases.select("lang", F.explode("inner").alias("phrase"), F.col("a").alias("longer"))
               .groupBy("lang", "phrase").agg(F.max("longer").alias("longer")))
@@ -369,16 +353,18 @@ def mine_collocations(spark: SparkSession, documents: DataFrame, support: int =
             .filter(F.col("longer").isNull() | (F.lit(100).cast("decimal(20,0)") * F.col("longer") < F.lit(covered).cast("decimal(20,0)") * F.col("a"))))
     cuts = saved(kept.select("lang", "phrase", "a", F.posexplode(F.arrays_zip("heads", "tails")).alias("cut", "side")), "cuts")
     part = lambda name: counts.select("lang", F.col("phrase").alias(name), F.col("a").alias(name[0]))
-    counted = (cuts.select("lang", "phrase", "a", "cut", F.col("side.heads").alias("left"), F.col("side.tails").alias("right"))
-               .join(part("left"), ["lang", "left"]).join(part("right"), ["lang", "right"]))
+    sides = (cuts.select("lang", "phrase", "a", "cut", F.col("side.heads").alias("left"), F.col("side.tails").alias("right"))
+             .join(part("left"), ["lang", "left"]).join(part("right"), ["lang", "right"]))
     score = F.expr("(cast(a as decimal(15,0)) * cast(a as decimal(15,0)) * 1000000) div (cast(l as decimal(18,0)) * cast(r as decimal(18,0)))")
-    scored = (counted.withColumn("score", score).groupBy("lang", "phrase", "a")
-              .agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")).select("lang", "phrase", "a", "best.score", "best.l", "best.r"))
-    texts = saved(spell_words(spark, blocks, frequent_words), "texts").withColumnRenamed("phrase", "word")
-    spelled = (kept.select("lang", "phrase", F.posexplode("parts").alias("at", "word"))
+    scored = saved(sides.withColumn("score", score).groupBy("lang", "phrase", "a")
+                   .agg(F.min(F.struct("score", "cut", "l", "r")).alias("best")).select("lang", "phrase", "a", "best.score", "best.l", "best.r"), "scored")
+    best = saved(reach_top(scored, top).join(phrases.select("lang", "phrase", "parts"), ["lang", "phrase"]), "best")
+    used = best.select("lang", F.explode("parts").alias("phrase")).distinct()
+    texts = spell_words(spark, blocks, saved(counted[0].join(used, ["lang", "phrase"]).select("lang", "phrase", "block"), "used"))
+    spelled = (best.select("lang", "phrase", F.posexplode("parts").alias("at", "word"))
                .join(texts, ["lang", "word"])
                .groupBy("lang", "phrase").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("at", "text"))), lambda x: x["text"]), " ").alias("spelled")))
-    listed = saved(scored.join(spelled, ["lang", "phrase"]).drop("phrase").withColumnRenamed("spelled", "phrase"), "scored")
+    listed = saved(best.drop("parts").join(spelled, ["lang", "phrase"]).drop("phrase").withColumnRenamed("spelled", "phrase"), "listed")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     salted = listed.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(SALTS)))
     first = (salted.withColumn("rank", F.row_number().over(Window.partitionBy("lang", "salt").orderBy(*order)))

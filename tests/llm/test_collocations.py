@@ -58,3 +58,20 @@ def test_filter_holds_every_frequent_phrase(spark):
     found = collocations.frequent_filter(frequent)
     assert found.holds(keys.view(np.uint64) ^ collocations._lang_key("en")).all()
     assert found.holds(keys.view(np.uint64) ^ collocations._lang_key("fr")).mean() < 0.05
+
+
+def test_each_phrase_is_described_by_one_block(spark):
+    rng = random.Random(3)
+    text = " ".join(rng.choice("abcdefghijklmnopqrst") for _ in range(2000))
+    docs = spark.range(0, 12, 1, 12).selectExpr("'en' AS lang", f"'{text}' AS text")
+    blocks = collocations.occurrence_blocks(docs).localCheckpoint()
+    filters = [collocations.frequent_filter(collocations.count_words(blocks))]
+    pairs = collocations.count_phrases(spark, blocks, filters).localCheckpoint()
+    assert blocks.count() == 12
+    assert pairs.count() <= collocations.cut_phrases(spark, blocks, pairs, filters).count() < 1.1 * pairs.count()
+
+
+def test_top_keeps_equals_together(spark):
+    rows = [("en", 9, 5), ("en", 8, 7), ("en", 8, 6), ("en", 8, 6), ("en", 8, 5), ("fr", 1, 1)]
+    scored = spark.createDataFrame(rows, "lang string, score long, a long")
+    assert sorted(map(tuple, collocations.reach_top(scored, 3).collect())) == sorted(rows[:4] + rows[5:])
