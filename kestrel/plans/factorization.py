@@ -48,6 +48,9 @@ DSGD_BLOCKS = 4
 # Bytes of user vectors up to which each measured error broadcasts them.  Beyond, the cells are
 # stored by user, so that only the vectors move.
 USER_BROADCAST_LIMIT = 16 << 20
+# Bytes of vectors of one side that all measured errors of a run may broadcast together, as each
+# broadcast passes through the driver.
+RUN_BROADCAST_LIMIT = 256 << 20
 SWEEP_BLOCK_CELLS = 1_000_000
 
 
@@ -61,6 +64,13 @@ def dsgd_parts(n_ratings: int, n_blocks: int, task_ratings: int = TARGET_BLOCK_R
     return max(1, math.ceil(math.sqrt(n_ratings / task_ratings) / n_blocks))
 
 
+def broadcast_sides(sizes: dict[str, int], iterations: int) -> set[str]:
+    """The sides, of ``sizes`` in bytes, whose vectors each of a run's measured errors may broadcast."""
+    most = {"row": FX.BROADCAST_BYTES_LIMIT, "col": USER_BROADCAST_LIMIT}
+    share = RUN_BROADCAST_LIMIT // max(1, iterations)
+    return {side for side, limit in most.items() if sizes.get(side, 0) <= min(limit, share)}
+
+
 def stratum_seed(seed: int, iteration: int) -> int:
     """A fresh, repeatable seed for an iteration or a cycle of them."""
     return (int(seed) * 1_000_003 + int(iteration)) % (2 ** 31 - 1)
@@ -243,8 +253,7 @@ def fit_dsgd(spark: SparkSession, ratings: DataFrame, work_dir: str, iterations:
     factors = _materialize(sgd.with_counts(start.select("side", "id", "vec"), counts),
                            f"{work_dir}/factors/iter={start_iter}")
     # the factor table's size is fixed for the run: decide the join strategy once
-    sizes = FX.vector_bytes(factors)
-    small = {side for side, most in (("row", FX.BROADCAST_BYTES_LIMIT), ("col", USER_BROADCAST_LIMIT)) if sizes.get(side, 0) <= most}
+    small = broadcast_sides(FX.vector_bytes(factors), iterations)
     cells = observed_cells(build_cells(v), "nonzero")
     if "col" not in small:
         cells = cells.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / 1_000_000)), "col_id")

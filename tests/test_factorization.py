@@ -93,6 +93,18 @@ def test_errors_are_the_same_with_cells_stored_by_user(spark, sf_small, tmp_out,
     assert np.allclose(fit("stored"), sent, rtol=1e-12)
 
 
+def test_a_runs_measured_errors_broadcast_a_bounded_amount(spark, sf_small, tmp_out, monkeypatch):
+    for megabytes in (1, 40, 60, 120, 500):
+        for iterations in (1, 5, 50):
+            if "row" in MF.broadcast_sides({"row": megabytes << 20}, iterations):
+                assert iterations * megabytes <= 256
+    ratings = spark.read.parquet(f"{sf_small}/ratings.parquet")
+    fit = lambda name: MF.fit_dsgd(spark, ratings, f"{tmp_out}/{name}", iterations=2, rank=4).history
+    sent = fit("sent")
+    monkeypatch.setattr(MF, "RUN_BROADCAST_LIMIT", 0)
+    assert np.allclose(fit("joined"), sent, rtol=1e-12)
+
+
 def test_sgd_sweep_equals_sequential_row_major(spark, sf_small, tmp_out):
     lr, reg = 0.0002, 0.02
     cells = {}
