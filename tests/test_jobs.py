@@ -3,7 +3,7 @@
 import duckdb
 import numpy as np
 import pytest
-from conftest import duck, rows_close, sorted_rows
+from table_checks import duck, rows_close, sorted_rows
 
 from kestrel.plans import factorization_jobs, rating_jobs, snapshot_jobs, stream_jobs, svm_jobs
 

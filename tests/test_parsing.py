@@ -1,6 +1,6 @@
 """Parsing delivered rating and point lines."""
 
-from conftest import duck
+from table_checks import duck
 
 from kestrel.plans import file_jobs, svm_jobs
 from kestrel.sources.lines import parse_point_lines, parse_rating_lines

@@ -4,7 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from conftest import duck
+from table_checks import duck
 
 from kestrel.operators import factors as FX
 from kestrel.operators import recommendation

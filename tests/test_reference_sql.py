@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import duck, rows_close, sorted_rows
+from table_checks import duck, rows_close, sorted_rows
 
 from kestrel.plans import file_jobs, rating_jobs, snapshot_jobs, svm_jobs
 
