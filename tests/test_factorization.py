@@ -1,6 +1,7 @@
 """DSGD, constant-step SGD and ALS against hand-worked cases and brute force."""
 
 import re
+import sys
 import tracemalloc
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import factors as FX
+from kestrel.operators import sgd
 from kestrel.operators.sgd import dsgd_block, sgd_block
 from kestrel.plans import factorization as MF
 from kestrel.plans import factorization_jobs as J
@@ -363,3 +365,45 @@ def test_dsgd_block_lists_only_some_ratings_at_a_time():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 110 * n
+
+
+def _made_up_block(n_rows, n_cols, per_row, rank=3):
+    rng = np.random.default_rng(6)
+    cells = pd.DataFrame([(i, int(j), float(rng.integers(1, 6))) for i in range(n_rows) for j in rng.choice(n_cols, per_row(i), replace=False)],
+                         columns=["row_id", "col_id", "rating"])
+    factors = pd.concat([pd.DataFrame({"side": side, "id": np.arange(k), "vec": list(rng.random((k, rank))), "n": 0})
+                         for side, k in (("row", n_rows), ("col", n_cols))])
+    return cells, factors
+
+
+def test_a_block_with_long_and_short_rows_equals_sequential_sweeps(monkeypatch):
+    monkeypatch.setattr(sgd, "LONG_ROW", 20)
+    monkeypatch.setattr(sgd, "RUN_CELLS", 8)
+    lr, reg = 0.01, 0.02
+    cells, factors = _made_up_block(30, 60, lambda i: 53 if i % 7 == 3 else 1 + i % 20)
+    vec = {(r.side, r.id): r.vec for r in factors.itertuples()}
+    for _ in range(3):
+        for i, j, v in cells.sort_values(["row_id", "col_id"]).itertuples(index=False):
+            p, q = vec["row", i], vec["col", j]
+            e = v - p @ q
+            vec["row", i] = p = p + lr * (2 * e * q - reg * p)
+            vec["col", j] = q + lr * (2 * e * p - reg * q)
+    got = sgd_block(cells.sample(frac=1, random_state=1), factors, lr, reg, sweeps=3)
+    assert len(got) == len(vec)
+    assert max(np.abs(r.vec - vec[r.side, r.id]).max() for r in got.itertuples()) < 1e-12
+
+
+def test_a_sweep_updates_independent_cells_together():
+    cells, factors = _made_up_block(1000, 5000, lambda i: 8)
+
+    def calls(sweeps):
+        n = 0
+
+        def count(frame, event, arg):
+            nonlocal n
+            n += event == "c_call"
+        sys.setprofile(count)
+        sgd_block(cells, factors, 0.0002, 0.02, sweeps)
+        sys.setprofile(None)
+        return n
+    assert calls(2) - calls(1) < 1000       # fewer than one for each row
