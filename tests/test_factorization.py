@@ -407,3 +407,11 @@ def test_a_sweep_updates_independent_cells_together():
         sys.setprofile(None)
         return n
     assert calls(2) - calls(1) < 1000       # fewer than one for each row
+
+
+def test_a_step_too_large_for_the_ratings_ends_the_run_at_once(spark, tmp_out):
+    # made-up ratings: one cell so large that no vectors fit it with this step
+    rows = [(i, j, 1e6 if i == j == 4 else 3.0) for i in range(1, 9) for j in range(1, 9)]
+    ratings = spark.createDataFrame(rows, "row_id bigint, col_id bigint, rating double")
+    with pytest.raises(FloatingPointError, match="by sweep 1;"):
+        MF.fit_sgd(spark, ratings, tmp_out, rank=2, lr=0.01, n_blocks=2)
